@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space and control characters trimmed from both ends of a field.
-FIELD_TRIM_PATTERN = r"^[\s\p{Cntrl}\p{Z}]+|[\s\p{Cntrl}\p{Z}]+$"
+FIELD_TRIM_PATTERN = r"^[\s\p{Cntrl}\p{Z}]+|[\s\p{Cntrl}\p{Z}]+\z"
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Spellings of values that parse but are not finite.
-NON_FINITE_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)$"
+NON_FINITE_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)\z"
 
 # Reasons a coordinate line is rejected, in the order they are tested.
 COORDINATE_REASONS = ("null", "field_count", "not_finite", "not_number")
@@ -35,7 +35,7 @@ def parse_coordinate_line(line: Column) -> Column:
     ``reason`` is null for a valid line, else ``null``, ``field_count``, ``not_finite`` (a NaN or
     infinite value) or ``not_number``; ``vec`` is null for an invalid line.
     """
-    fields = F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+    fields = F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
     first, first_ok, first_inf = _field(fields, 0)
     second, second_ok, second_inf = _field(fields, 1)
     reason = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyspace.functions.text import space_tokens
 
 # A record id: optional sign, then decimal digits; leading zeros are allowed.
-RECORD_ID_PATTERN = r"^[+-]?[0-9]+$"
+RECORD_ID_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Reasons a record line is rejected, in the order they are tested.
 RECORD_REASONS = ("null", "no_class", "bad_id")
