@@ -67,7 +67,12 @@ SELECT label, n, (row_number() OVER (ORDER BY label))::INT AS position,
 FROM counts
 """
 
+LOAD_LABELED_RECORDS_SQL = f"WITH {PARSED} SELECT line_id, record_id, label, file_name, arrived_at FROM recs"
+
 REFERENCE_SQL = {
+    "load_labeled_records": LOAD_LABELED_RECORDS_SQL,
+    "class_count_merge": CLASS_COUNT_SQL,
+    "streaming_class_count": CLASS_COUNT_SQL,
     "parse_labeled_records": PARSE_LABELED_RECORDS_SQL,
     "class_count": CLASS_COUNT_SQL,
     "class_count_bucketed": CLASS_COUNT_SQL,

@@ -256,7 +256,20 @@ SELECT (SELECT count(*) FROM pts)::BIGINT AS n_points,
          AS diameter_k_center
 """
 
+LOAD_POINTS_SQL = f"""
+WITH {PARSED_LINES}
+SELECT pr.line_id, [x, y] AS vec, l.file_name, l.arrived_at
+FROM pr JOIN point_lines l USING (line_id) WHERE reason IS NULL
+"""
+
+STREAMING_POINT_LOAD_SQL = f"""
+WITH {PARSED_LINES}
+SELECT pr.line_id, [x, y] AS vec, l.arrived_at FROM pr JOIN point_lines l USING (line_id) WHERE reason IS NULL
+"""
+
 REFERENCE_SQL = {
+    "load_points": LOAD_POINTS_SQL,
+    "streaming_point_load": STREAMING_POINT_LOAD_SQL,
     "parse_points": PARSE_POINTS_SQL,
     "invalid_point_lines": INVALID_POINT_LINES_SQL,
     "point_counts": POINT_COUNTS_SQL,

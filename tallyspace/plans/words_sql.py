@@ -72,7 +72,16 @@ SELECT (SELECT count(*) FROM docs WHERE body IS NOT NULL)::BIGINT AS n_documents
 FROM w
 """
 
+LOAD_DOCUMENTS_SQL = """
+SELECT doc_id, any_value(body) AS text, any_value(file_name) AS file_name, any_value(line_no) AS line_no,
+       any_value(written_at) AS written_at
+FROM doc_lines GROUP BY doc_id HAVING any_value(body) IS NOT NULL
+"""
+
 REFERENCE_SQL = {
+    "load_documents": LOAD_DOCUMENTS_SQL,
+    "word_count_merge": WORD_COUNT_SQL,
+    "streaming_word_count": WORD_COUNT_SQL,
     "document_count": DOCUMENT_COUNT_SQL,
     "tokenize_documents": TOKENIZE_DOCUMENTS_SQL,
     "term_frequencies": TERM_FREQUENCIES_SQL,
