@@ -22,6 +22,9 @@ def _source(spark: SparkSession, folder: str, schema: str, glob: str | None, fil
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    else:
+        # landing folders usually hold one sub-folder per delivery
+        reader = reader.option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
