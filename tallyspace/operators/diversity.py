@@ -18,6 +18,10 @@ from tallyspace.operators.farthest_first import coreset
 from tallyspace.operators.pairs import distance_sums, farthest_partners
 
 
+# Below this many points one tile holds every pair, so the farthest-partners route is cheapest.
+POOL_MIN_POINTS = 2048
+
+
 def greedy_matching(points: DataFrame, k: int = 8, order_col: str = "id") -> DataFrame:
     """``(step, id)``: k points picked by greedy farthest-pair matching.
 
@@ -36,7 +40,11 @@ def greedy_matching(points: DataFrame, k: int = 8, order_col: str = "id") -> Dat
         return keyed.select(F.row_number().over(w).cast("int").alias("step"), F.col("_id").alias("id"))
 
     chosen: list[int] = []
-    if k >= 2:
+    pool_done = False
+    if k >= 2 and n > POOL_MIN_POINTS:
+        chosen, pool_done = _match_from_pool(keyed.select(F.col("_o").alias("id"), "vec"), k, n)
+    if k >= 2 and not pool_done:
+        chosen = []
         partners = farthest_partners(keyed.select(F.col("_o").alias("id"), "vec"), k - 1)
         pairs = (
             partners.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b"), "sqdist")
@@ -44,12 +52,7 @@ def greedy_matching(points: DataFrame, k: int = 8, order_col: str = "id") -> Dat
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         for _ in range(k // 2):
-            free = pairs
-            if chosen:
-                free = pairs.filter(~F.col("a").isin(chosen) & ~F.col("b").isin(chosen))
-            best = free.agg(
-                F.min_by(F.struct("a", "b"), F.struct(-F.col("sqdist"), F.col("a"), F.col("b"))).alias("_p")
-            ).first()["_p"]
+            best = _best_free(pairs, chosen)
             if best is None:
                 break
             chosen += [best["a"], best["b"]]
@@ -63,6 +66,79 @@ def greedy_matching(points: DataFrame, k: int = 8, order_col: str = "id") -> Dat
     return picks.join(keyed.select("_o", "_id"), "_o").select("step", F.col("_id").alias("id"))
 
 
+def _best_free(pairs: DataFrame, chosen: list[int]):
+    free = pairs
+    if chosen:
+        free = pairs.filter(~F.col("a").isin(chosen) & ~F.col("b").isin(chosen))
+    return free.agg(
+        F.min_by(F.struct("a", "b"), F.struct(-F.col("sqdist"), F.col("a"), F.col("b"))).alias("_p")
+    ).first()["_p"]
+
+
+def _seed_threshold(points: DataFrame, k: int, sample: int = 200) -> float:
+    """A guess for the squared distance of the last matched pair, from a seeded sample."""
+    import numpy as np
+
+    from tallyspace.functions.vectors import seeded_rank
+
+    rows = points.orderBy(seeded_rank(7, F.col("id")), "id").limit(sample).select("id", "vec").collect()
+    if len(rows) < 2:
+        return 0.0
+    vecs = np.array([list(r["vec"]) for r in rows], dtype=float)
+    d = np.zeros((len(rows), len(rows)))
+    for j in range(vecs.shape[1]):
+        diff = vecs[:, j, None] - vecs[None, :, j]
+        d += diff * diff
+    used = np.zeros(len(rows), dtype=bool)
+    last = 0.0
+    for _ in range(min(k // 2, len(rows) // 2)):
+        masked = np.where(used[:, None] | used[None, :] | np.eye(len(rows), dtype=bool), -1.0, d)
+        i, j = np.unravel_index(np.argmax(masked), masked.shape)
+        last = float(masked[i, j])
+        used[i] = used[j] = True
+    return last
+
+
+def _match_from_pool(points: DataFrame, k: int, n: int, max_pool_factor: int = 4):
+    """Greedy rounds over the pool of all pairs at or above a threshold, when that certifies.
+
+    Every pair outside the pool is closer than the threshold, so a round whose best free pool
+    pair reaches the threshold picks the true greedy pair. When a round finds no free pool pair
+    the threshold is lowered and the pool rebuilt; the rounds already certified stay. Returns
+    (picked, True) on success and ([], False) when the pool would not be small, in which case
+    the farthest-partners route is used instead.
+    """
+    from tallyspace.operators.pairs import PrunePlan, PruningIneffective, pairs_at_least
+
+    plan = PrunePlan(points)
+    threshold = _seed_threshold(points, k)
+    if threshold <= 0.0:
+        return [], False
+    chosen: list[int] = []
+    limit = max(1_000_000, max_pool_factor * n * max(1, k - 1))
+    while True:
+        try:
+            pool = pairs_at_least(plan, threshold)
+        except PruningIneffective:
+            return [], False
+        if pool is None:
+            threshold /= 4.0
+            continue
+        pool = pool.persist(StorageLevel.MEMORY_AND_DISK)
+        if pool.count() > limit:
+            pool.unpersist()
+            return [], False
+        while len(chosen) < 2 * (k // 2):
+            best = _best_free(pool, chosen)
+            if best is None:
+                break
+            chosen += [best["a"], best["b"]]
+        pool.unpersist()
+        if len(chosen) >= 2 * (k // 2):
+            return chosen, True
+        threshold /= 4.0
+
+
 def maximize_diversity(points: DataFrame, k: int = 8, n_buckets: int = 4, seed: int = 42) -> DataFrame:
     """``(step, id)``: k diverse points from a per-bucket coreset followed by greedy matching.
 

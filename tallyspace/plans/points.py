@@ -112,8 +112,9 @@ def pairwise_distances(spark: SparkSession, data_dir: str, set_name: str = DEFAU
 
 def diameter_of(points: DataFrame) -> DataFrame:
     """``(n_points, diameter)``: the exact diameter, 0 below two points."""
-    n = points.count()
-    far = pairs.farthest_pairs(points)
+    plan = pairs.PrunePlan(points)
+    n = plan.n
+    far = pairs.farthest_pair_pruned(points, plan=plan)
     return far.select(F.sqrt("sqdist").alias("d")).agg(
         F.lit(n).cast("long").alias("n_points"), F.coalesce(F.max("d"), F.lit(0.0)).alias("diameter")
     )
@@ -126,7 +127,7 @@ def diameter_exact(spark: SparkSession, data_dir: str, set_name: str = DEFAULT_S
 
 def farthest_pair(spark: SparkSession, data_dir: str, set_name: str = DEFAULT_SET) -> DataFrame:
     """``(id_a, id_b, dist)``: the pair realizing the diameter, ties to the smallest ids."""
-    far = pairs.farthest_pairs(set_points(spark, data_dir, set_name))
+    far = pairs.farthest_pair_pruned(set_points(spark, data_dir, set_name))
     return far.select("id_a", "id_b", F.sqrt("sqdist").alias("dist"))
 
 
@@ -141,8 +142,15 @@ def mean_pairwise_distance(spark: SparkSession, data_dir: str, set_name: str = D
     )
 
 
+PER_SET_LOOP_LIMIT = 16
+
+
 def diameter_per_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(set_name, n_points, diameter)`` for every stored set, in one job."""
+    """``(set_name, n_points, diameter)`` for every stored set.
+
+    With a handful of sets each set gets its own pruned exact diameter; with many sets one
+    grouped job over hashed blocks computes them all.
+    """
     from tallyspace.functions.vectors import valid_vector
 
     rows = point_sets(spark, data_dir)
@@ -150,7 +158,17 @@ def diameter_per_set(spark: SparkSession, data_dir: str) -> DataFrame:
         "set_name", F.col("vec_id").alias("id"), "vec"
     )
     sets = rows.groupBy("set_name").agg(F.count_if(valid_vector(F.col("vec"), F.col("dim"))).cast("long").alias("n_points"))
-    far = pairs.farthest_pairs(valid, group_cols=["set_name"]).select("set_name", F.sqrt("sqdist").alias("d"))
+    names = [r["set_name"] for r in sets.select("set_name").limit(PER_SET_LOOP_LIMIT + 1).collect()]
+    if len(names) <= PER_SET_LOOP_LIMIT and None not in names:
+        found = []
+        for name in names:
+            one = valid.filter(F.col("set_name") == F.lit(name)).select("id", "vec")
+            best = pairs.farthest_pair_pruned(one).select(F.sqrt("sqdist").alias("d")).collect()
+            if best:
+                found.append((name, best[0]["d"]))
+        far = spark.createDataFrame(found, "set_name string, d double")
+    else:
+        far = pairs.farthest_pairs(valid, group_cols=["set_name"]).select("set_name", F.sqrt("sqdist").alias("d"))
     return sets.join(far, "set_name", "left").select(
         "set_name", "n_points", F.coalesce(F.col("d"), F.lit(0.0)).alias("diameter")
     )

@@ -62,7 +62,7 @@ def test_farthest_partners_match_brute_force(spark, m):
 
 def test_grouped_maximum(spark):
     vecs = random_points(30, 2, seed=9)
-    rows = [(i, v, "g%d" % (i % 3)) for i, v in vecs.items()]
+    rows = [(i, v, "g%d" % (pos % 3)) for pos, (i, v) in enumerate(vecs.items())]
     df = spark.createDataFrame(rows, "id long, vec array<double>, g string")
     got = {r["g"]: r["sqdist"] for r in pairs.farthest_pairs(df, ["g"], block_rows=4).collect()}
     for g in ("g0", "g1", "g2"):

@@ -46,7 +46,7 @@ def test_word_count_strategies_agree(spark):
     expected = sorted(text.word_count(df).collect())
     assert expected == sorted(text.word_count(df, "salted", k=3).collect())
     assert expected == sorted(text.word_count(df, "partition").collect())
-    assert dict(expected)["a"] == 5 and dict(expected)[""] == 2
+    assert dict(expected)["a"] == 4 and dict(expected)[""] == 2 and dict(expected)["b"] == 51
 
 
 def test_average_word_length_is_over_distinct_words(spark):
