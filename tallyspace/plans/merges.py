@@ -1,21 +1,21 @@
 """Daily merge jobs: fold each day's landed lines into a persisted count table.
 
-State lives in a folder with three parts:
-
-* ``counts``: snapshots of the count table, one per applied batch;
-* ``batches``: an append-only log with one entry per applied day naming the snapshot it made;
-  an entry is written last, so it is the commit point of the batch;
-* ``keys`` (word counts only): the doc_ids each applied day contributed.
-
-Applying a day that is already in the log does nothing. A crash before the log entry leaves an
-unreferenced snapshot; the retry starts again from the snapshot named by the last committed day,
-so nothing is counted twice or lost.
+State lives in one append-only log, ``batches``, with one entry per applied day. An entry is
+written by a single job and holds, partitioned by ``kind``, the whole count table after that
+day (``kind=count``) and, for word counts, the doc_ids the day contributed (``kind=key``). The
+finished entry is the commit point of the batch, and the entry of the latest day is the table.
+
+Applying a day that is already in the log does nothing. A crash before a batch entry is
+finished leaves no committed state for that day, so the retry starts from the previous day's
+table and nothing is counted twice or lost.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,23 +34,34 @@ def _committed(spark: SparkSession, state: str) -> dict[str, str]:
 
 def current_counts(spark: SparkSession, state: str, key: str) -> DataFrame:
     """The count table as of the last committed day (empty before the first)."""
+    schema = f"{key} string, n long"
     entries = _committed(spark, state)
     if not entries:
-        return spark.createDataFrame([], f"{key} string, n long")
-    rows = spark.read.parquet(*entries.values()).select("day", "snapshot").collect()
-    latest = max(rows, key=lambda r: r["day"])["snapshot"]
-    return spark.read.parquet(latest)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{entries[max(entries)]}/kind=count")
 
 
-def _upsert(spark: SparkSession, state: str, key: str, delta: DataFrame, day: str) -> str:
-    """Merge ``delta`` into the current counts, write a snapshot and commit the day."""
+def _upsert(spark: SparkSession, state: str, key: str, delta: DataFrame, day: str,
+            doc_ids: DataFrame | None = None) -> str:
+    """Merge ``delta`` into the current counts and commit the result (and doc ids) as the day's entry."""
     current = current_counts(spark, state, key)
     merged = current.join(delta.withColumnRenamed("n", "_d"), key, "full_outer").select(
-        key, (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("_d"), F.lit(0))).cast("long").alias("n")
+        F.lit("count").alias("kind"), key,
+        (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("_d"), F.lit(0))).cast("long").alias("n"),
+        F.lit(None).cast("long").alias("doc_id"),
     )
-    snapshot = sinks.commit_snapshot(merged, f"{state}/counts")
-    entry = spark.createDataFrame([(day, snapshot)], "day string, snapshot string")
-    return sinks.append_entry(entry, f"{state}/batches", day)
+    if doc_ids is not None:
+        merged = merged.unionByName(doc_ids.select(
+            F.lit("key").alias("kind"), F.lit(None).cast("string").alias(key),
+            F.lit(None).cast("long").alias("n"), "doc_id",
+        ))
+    path = f"{state.rstrip('/')}/batches"
+    existing = sinks.log_entries(spark, path)
+    if day in existing:
+        return existing[day]
+    target = f"{path}/key={day}-{uuid.uuid4().hex[:8]}"
+    merged.write.mode("errorifexists").partitionBy("kind").parquet(target)
+    return target
 
 
 def apply_word_batch(spark: SparkSession, lines: DataFrame, state: str, day: str) -> bool:
@@ -59,14 +70,11 @@ def apply_word_batch(spark: SparkSession, lines: DataFrame, state: str, day: str
     if day in committed:
         return False
     docs = lines.select("doc_id", "body").dropDuplicates(["doc_id"])
-    key_entries = sinks.log_entries(spark, f"{state}/keys")
-    done = [path for d, path in key_entries.items() if d in committed]
-    if done:
-        seen = spark.read.parquet(*done).select("doc_id")
+    if committed:
+        seen = spark.read.schema("doc_id long").parquet(*[f"{p}/kind=key" for p in committed.values()])
         docs = docs.join(seen, "doc_id", "left_anti")
     docs = docs.persist()
-    sinks.append_entry(docs.select("doc_id"), f"{state}/keys", day)
-    _upsert(spark, state, "word", word_count(docs), day)
+    _upsert(spark, state, "word", word_count(docs), day, doc_ids=docs.select("doc_id"))
     docs.unpersist()
     return True
 
@@ -80,28 +88,32 @@ def apply_class_batch(spark: SparkSession, lines: DataFrame, state: str, day: st
     return True
 
 
-def _days(lines: DataFrame, ts: str) -> list[str]:
-    days = lines.select(utc_day(F.col(ts)).alias("day")).distinct().collect()
-    return sorted(d["day"].isoformat() for d in days if d["day"] is not None)
+def _days(lines: DataFrame) -> list[str]:
+    days = lines.select("_day").distinct().collect()
+    return sorted(d["_day"].isoformat() for d in days if d["_day"] is not None)
 
 
-def _on(ts: str, day: str):
-    return utc_day(F.col(ts)) == F.lit(dt.date.fromisoformat(day))
+def _on(day: str):
+    return F.col("_day") == F.lit(dt.date.fromisoformat(day))
 
 
 def word_count_merge(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """``(word, n)`` after applying every landing day of ``doc_lines`` in order."""
     state = state or f"{output_dir(spark)}/word_count_merge"
-    lines = doc_lines(spark, data_dir).select("doc_id", "body", "landed_at")
-    for day in _days(lines, "landed_at"):
-        apply_word_batch(spark, lines.filter(_on("landed_at", day)), state, day)
+    lines = doc_lines(spark, data_dir).select("doc_id", "body", utc_day(F.col("landed_at")).alias("_day"))
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    for day in _days(lines):
+        apply_word_batch(spark, lines.filter(_on(day)), state, day)
+    lines.unpersist()
     return current_counts(spark, state, "word")
 
 
 def class_count_merge(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """``(label, n)`` after applying every arrival day of ``record_lines`` in order."""
     state = state or f"{output_dir(spark)}/class_count_merge"
-    lines = record_lines(spark, data_dir).select("line", "arrived_at")
-    for day in _days(lines, "arrived_at"):
-        apply_class_batch(spark, lines.filter(_on("arrived_at", day)), state, day)
+    lines = record_lines(spark, data_dir).select("line", utc_day(F.col("arrived_at")).alias("_day"))
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    for day in _days(lines):
+        apply_class_batch(spark, lines.filter(_on(day)), state, day)
+    lines.unpersist()
     return current_counts(spark, state, "label")

@@ -22,17 +22,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the finished (``_SUCCESS``-marked) sub-folders of ``path``."""
+    """Names of the finished (``_SUCCESS``-marked) sub-folders of ``path``, in one listing."""
     fs, jpath, jvm = _fs(spark, path)
-    if not fs.exists(jpath):
+    pattern = jvm.org.apache.hadoop.fs.Path(jpath, "*/_SUCCESS")
+    found = fs.globStatus(pattern)
+    if found is None:
         return []
-    names = []
-    for status in fs.listStatus(jpath):
-        if status.isDirectory():
-            child = status.getPath()
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
-                names.append(child.getName())
-    return sorted(names)
+    return sorted(status.getPath().getParent().getName() for status in found)
 
 
 def new_version() -> str:
