@@ -33,7 +33,7 @@ def valid_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...
 
 
 def bucket_of(id_col: str, k: int):
-    """The bucket ``id mod k`` taken non-negative, as an INT."""
+    """The bucket ``id mod k`` taken non-negative, as an INT (see ``partitioning.with_bucket``)."""
     if k < 1:
         raise ValueError("k must be at least 1")
     return F.pmod(F.col(id_col), F.lit(k).cast("long")).cast("int")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspace.operators import classes
+from tallyspace.operators.partitioning import rebalance
 from tallyspace.plans.words import utc_day
 from tallyspace.sources.tables import record_lines
 
@@ -39,7 +40,7 @@ def class_count_bucketed(spark: SparkSession, data_dir: str, k: int = DEFAULT_K)
 
 def class_count_partitioned(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``(label, n)`` in two rounds: per (one of k partitions, class), then per class."""
-    lines = record_lines(spark, data_dir).select("line").repartition(k)
+    lines = rebalance(record_lines(spark, data_dir).select("line"), k)
     return classes.class_count(classes.valid_records(lines, keep=()), strategy="partition", k=k)
 
 
@@ -53,7 +54,7 @@ def max_partition_size(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -
 
     Only an empty row per line crosses the round-robin shuffle, since sizes need no columns.
     """
-    spread = record_lines(spark, data_dir).select(F.lit(1).alias("_one")).repartition(k)
+    spread = rebalance(record_lines(spark, data_dir).select(F.lit(1).alias("_one")), k)
     sizes = spread.groupBy(F.spark_partition_id().alias("part")).agg(F.count(F.lit(1)).alias("n"))
     return sizes.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_lines"),
@@ -64,7 +65,7 @@ def max_partition_size(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -
 
 def class_summary(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``(label, n, max_partition_size)``: top class and largest of k partitions, in one pass."""
-    lines = record_lines(spark, data_dir).select("line").repartition(k)
+    lines = rebalance(record_lines(spark, data_dir).select("line"), k)
     return classes.class_summary(lines)
 
 
@@ -122,7 +123,7 @@ def class_count_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -
     one-pass summary (top class and largest partition) are both computed; the bucketed counts
     and the summary's top class must agree with the reported rows or the job fails.
     """
-    lines = record_lines(spark, data_dir).select("line_id", "line").repartition(k)
+    lines = rebalance(record_lines(spark, data_dir).select("line_id", "line"), k)
     parsed = classes.parse_records(lines).persist()
     valid = parsed.filter(F.col("reason").isNull()).select("record_id", "label")
     counts = classes.class_count(valid, strategy="bucket", k=k)

@@ -101,3 +101,14 @@ def test_class_share_adds_up_to_one(spark):
     recs = classes.valid_records(lines_of(spark, ["1 a", "2 a", "3 b"]), keep=())
     shares = classes.class_share(classes.class_count(recs)).agg(F.sum("share")).first()[0]
     assert abs(shares - 1.0) < 1e-12
+
+
+def test_place_by_bucket_gives_bucket_sized_partitions(spark):
+    from tallyspace.operators.partitioning import place_by_bucket, with_bucket
+
+    df = with_bucket(spark.range(-20, 20).withColumnRenamed("id", "rid"), "rid", 4)
+    placed = place_by_bucket(df, 4)
+    sizes = sorted(r["n"] for r in classes.max_partition_size(placed).collect())
+    assert sizes == [10]
+    parts = placed.select(F.spark_partition_id().alias("p"), "bucket").distinct().collect()
+    assert all(r["p"] == r["bucket"] for r in parts)

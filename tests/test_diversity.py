@@ -58,3 +58,16 @@ def test_selection_diversity(spark):
     assert row["n_points"] == 5 and math.isclose(row["avg_distance"], 5.6) and row["min_distance"] == 1.0
     one = diversity.selection_diversity(df, [2]).first()
     assert one["n_points"] == 1 and one["avg_distance"] is None and one["min_distance"] is None
+
+
+@pytest.mark.parametrize("k", [2, 4, 7])
+def test_pooled_rounds_match_brute_force(spark, k):
+    rng = random.Random(10 + k)
+    vecs = {i: [rng.choice([0, 0, 5]) + rng.random(), rng.random() * 3] for i in range(90)}
+    df = frame(spark, vecs)
+    picked, done = diversity._match_from_pool(df, k, len(vecs))
+    expected = greedy_matching(vecs, k)
+    if done:
+        assert picked == expected[: 2 * (k // 2)]
+    full = [r["id"] for r in diversity.greedy_matching(df, k).orderBy("step").collect()]
+    assert full == expected

@@ -68,3 +68,49 @@ def test_grouped_maximum(spark):
     for g in ("g0", "g1", "g2"):
         members = [v for i, v, gg in rows if gg == g]
         assert got[g] == max(sqdist(a, b) for a, b in itertools.combinations(members, 2))
+
+
+def clustered_points(n, dim, seed):
+    """Points in a few tight clusters plus a hot spot holding many copies of one coordinate."""
+    rng = random.Random(seed)
+    centers = [[rng.uniform(-50, 50) for _ in range(dim)] for _ in range(4)]
+    vecs = {}
+    for i in range(n):
+        if i % 4 == 0:
+            vecs[i] = list(centers[0])
+        else:
+            c = centers[i % len(centers)]
+            vecs[i] = [round(x + rng.gauss(0, 1), 3) for x in c]
+    return vecs
+
+
+@pytest.mark.parametrize("n, dim, block", [(2, 1, 4), (50, 1, 4), (120, 2, 8), (90, 3, 5), (40, 16, 4)])
+def test_pruned_farthest_pair_matches_brute_force(spark, n, dim, block):
+    vecs = clustered_points(n, dim, seed=n + dim)
+    df = frame(spark, vecs)
+    best = min(((min(a, b), max(a, b), sqdist(vecs[a], vecs[b])) for a, b in itertools.combinations(vecs, 2)),
+               key=lambda p: (-p[2], p[0], p[1]))
+    got = pairs.farthest_pair_pruned(df, block_rows=block).collect()
+    assert (got[0]["id_a"], got[0]["id_b"], got[0]["sqdist"]) == best
+
+
+def test_pruned_farthest_pair_of_one_point_and_copies(spark):
+    assert pairs.farthest_pair_pruned(frame(spark, {5: [1.0, 2.0]})).collect() == []
+    got = pairs.farthest_pair_pruned(frame(spark, {3: [1.0, 1.0], 1: [1.0, 1.0], 2: [1.0, 1.0]})).collect()
+    assert (got[0]["id_a"], got[0]["id_b"], got[0]["sqdist"]) == (1, 2, 0.0)
+
+
+@pytest.mark.parametrize("quantile", [0.5, 0.9, 0.99])
+def test_pairs_at_least_match_brute_force(spark, quantile):
+    vecs = clustered_points(80, 2, seed=4)
+    all_sq = sorted(sqdist(vecs[a], vecs[b]) for a, b in itertools.combinations(vecs, 2))
+    threshold = all_sq[int(quantile * (len(all_sq) - 1))]
+    plan = pairs.PrunePlan(frame(spark, vecs), block_rows=6)
+    try:
+        found = pairs.pairs_at_least(plan, threshold, max_work=1.0)
+    except pairs.PruningIneffective:
+        pytest.fail("max_work=1.0 never gives up")
+    got = sorted((r["a"], r["b"], r["sqdist"]) for r in found.collect())
+    expected = sorted((min(a, b), max(a, b), sqdist(vecs[a], vecs[b]))
+                      for a, b in itertools.combinations(vecs, 2) if sqdist(vecs[a], vecs[b]) >= threshold)
+    assert got == expected
