@@ -108,7 +108,8 @@ def test_place_by_bucket_gives_bucket_sized_partitions(spark):
 
     df = with_bucket(spark.range(-20, 20).withColumnRenamed("id", "rid"), "rid", 4)
     placed = place_by_bucket(df, 4)
-    sizes = sorted(r["n"] for r in classes.max_partition_size(placed).collect())
-    assert sizes == [10]
+    sizes = sorted(r["count"] for r in placed.groupBy(F.spark_partition_id()).count().collect())
+    assert sizes == [10, 10, 10, 10]
+    assert classes.max_partition_size(placed).first()["max_partition_size"] == 10
     parts = placed.select(F.spark_partition_id().alias("p"), "bucket").distinct().collect()
     assert all(r["p"] == r["bucket"] for r in parts)
