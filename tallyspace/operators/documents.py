@@ -15,10 +15,12 @@ def distinct_documents(
 ) -> DataFrame:
     """One row per document, keeping ``columns`` of one of its copies.
 
-    Lines delivered twice are identical in every column, so any copy stands for the document.
-    Only the requested columns are read and shuffled. With ``n_partitions`` the documents are
-    hash-spread over exactly that many partitions by ``id_col``; the de-duplication reuses that
-    shuffle, so spreading costs nothing extra.
+    Lines delivered twice are identical in every column, so removing equal rows leaves one row
+    per doc_id. The rows are hash-partitioned by ``id_col`` (over exactly ``n_partitions``
+    partitions when given) and equal rows are dropped within each partition by a hash
+    aggregation on the row itself: no sort of the texts, one shuffle, and the result stays
+    partitioned by doc_id for later per-document grouping. Only the requested columns are read
+    and shuffled.
     """
     cols = list(dict.fromkeys([id_col, *columns]))
     df = doc_lines.select(*cols)
@@ -26,4 +28,6 @@ def distinct_documents(
         if n_partitions < 1:
             raise ValueError("n_partitions must be at least 1")
         df = df.repartition(n_partitions, id_col)
-    return df.dropDuplicates([id_col])
+    else:
+        df = df.repartition(id_col)
+    return df.distinct()
