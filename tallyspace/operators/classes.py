@@ -169,3 +169,23 @@ def invalid_lines(parsed: DataFrame, id_col: str = "line_id") -> DataFrame:
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("n"), F.min(id_col).alias("example_line_id"))
     )
+
+
+def label_variants(counts: DataFrame) -> DataFrame:
+    """``(label_key, variants, n)`` for classes written in several ways.
+
+    Labels are grouped under a case- and accent-insensitive Unicode collation (``Kaijū``,
+    ``KAIJU`` and ``kaiju`` are one group); groups with two or more spellings are reported with
+    ``label_key`` = the first spelling in byte order, all spellings in byte order and their total
+    count. Counting itself stays case-sensitive; this is a data-quality report.
+    """
+    return (
+        counts.groupBy(F.collate(F.col("label"), "UNICODE_CI_AI").alias("_k"))
+        .agg(
+            F.min("label").alias("label_key"),
+            F.array_sort(F.collect_list("label")).alias("variants"),
+            F.sum("n").cast("long").alias("n"),
+        )
+        .filter(F.size("variants") >= 2)
+        .select("label_key", "variants", "n")
+    )

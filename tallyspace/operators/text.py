@@ -170,3 +170,14 @@ def token_count(docs: DataFrame, text_col: str = "body") -> DataFrame:
         .cast("long")
         .alias("n_tokens")
     )
+
+
+def word_length_histogram(counts: DataFrame) -> DataFrame:
+    """``(length, n_words, n_occurrences)`` from a word-count table.
+
+    How many distinct words have each length in code points, and how often words of that length
+    occur; the length-weighted mean of ``n_words`` is the exact average word length.
+    """
+    return counts.groupBy(F.length("word").cast("int").alias("length")).agg(
+        F.count(F.lit(1)).alias("n_words"), F.sum("n").cast("long").alias("n_occurrences")
+    )

@@ -101,6 +101,11 @@ def class_count_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return recs.groupBy(utc_day(F.col("arrived_at")).alias("day"), "label").agg(F.count(F.lit(1)).alias("n"))
 
 
+def class_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(label_key, variants, n)``: classes spelled in several ways (case, accents)."""
+    return classes.label_variants(class_count(spark, data_dir))
+
+
 def class_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(label, n, share)``: class counts and their share of all valid lines."""
     return classes.class_share(class_count(spark, data_dir))

@@ -69,7 +69,14 @@ FROM counts
 
 LOAD_LABELED_RECORDS_SQL = f"WITH {PARSED} SELECT line_id, record_id, label, file_name, arrived_at FROM recs"
 
+CLASS_LABEL_VARIANTS_SQL = f"""
+WITH {PARSED}
+SELECT min(label) AS label_key, list_sort(list(label)) AS variants, sum(n)::BIGINT AS n
+FROM counts GROUP BY lower(strip_accents(label)) HAVING count(*) >= 2
+"""
+
 REFERENCE_SQL = {
+    "class_label_variants": CLASS_LABEL_VARIANTS_SQL,
     "load_labeled_records": LOAD_LABELED_RECORDS_SQL,
     "class_count_merge": CLASS_COUNT_SQL,
     "streaming_class_count": CLASS_COUNT_SQL,

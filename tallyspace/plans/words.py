@@ -78,6 +78,11 @@ def top_words(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP) -> DataF
     return text.top_words(word_count(spark, data_dir), k)
 
 
+def word_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(length, n_words, n_occurrences)`` over the distinct tokens."""
+    return text.word_length_histogram(word_count(spark, data_dir))
+
+
 def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(word, n_documents, n)``: documents containing each token and its occurrences."""
     return text.document_frequency(documents(spark, data_dir))

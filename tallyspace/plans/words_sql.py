@@ -78,7 +78,13 @@ SELECT doc_id, any_value(body) AS text, any_value(file_name) AS file_name, any_v
 FROM doc_lines GROUP BY doc_id HAVING any_value(body) IS NOT NULL
 """
 
+WORD_LENGTH_HISTOGRAM_SQL = f"""
+WITH {WORDS}, c AS (SELECT word, count(*) AS n FROM toks GROUP BY word)
+SELECT length(word)::INT AS length, count(*)::BIGINT AS n_words, sum(n)::BIGINT AS n_occurrences FROM c GROUP BY 1
+"""
+
 REFERENCE_SQL = {
+    "word_length_histogram": WORD_LENGTH_HISTOGRAM_SQL,
     "load_documents": LOAD_DOCUMENTS_SQL,
     "word_count_merge": WORD_COUNT_SQL,
     "streaming_word_count": WORD_COUNT_SQL,

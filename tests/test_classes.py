@@ -113,3 +113,10 @@ def test_place_by_bucket_gives_bucket_sized_partitions(spark):
     assert classes.max_partition_size(placed).first()["max_partition_size"] == 10
     parts = placed.select(F.spark_partition_id().alias("p"), "bucket").distinct().collect()
     assert all(r["p"] == r["bucket"] for r in parts)
+
+
+def test_label_variants_group_case_and_accents(spark):
+    raw = ["1 Kaijū", "2 KAIJŪ", "3 kaiju", "4 Drama", "5 drama", "6 drama", "7 War"]
+    counts = classes.class_count(classes.valid_records(lines_of(spark, raw), keep=()))
+    rows = sorted((r["label_key"], r["variants"], r["n"]) for r in classes.label_variants(counts).collect())
+    assert rows == [("Drama", ["Drama", "drama"], 3), ("KAIJŪ", ["KAIJŪ", "Kaijū", "kaiju"], 3)]

@@ -93,3 +93,9 @@ def test_document_frequency_counts_each_document_once(spark):
     df = docs_of(spark, ["a a b", "a"])
     rows = {r["word"]: (r["n_documents"], r["n"]) for r in text.document_frequency(df).collect()}
     assert rows == {"a": (2, 3), "b": (1, 1)}
+
+
+def test_word_length_histogram(spark):
+    df = docs_of(spark, ["a a bb ccc ccc", "dd"])
+    rows = sorted(tuple(r) for r in text.word_length_histogram(text.word_count(df)).collect())
+    assert rows == [(1, 1, 2), (2, 2, 2), (3, 1, 2)]
