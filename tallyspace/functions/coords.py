@@ -1,8 +1,17 @@
-"""Parsing of comma-separated coordinate lines ``<first>,<second>``."""
+"""Parsing of comma-separated coordinate lines ``<first>,<second>``.
+
+A line is split at commas with empty trailing fields dropped and must have exactly two fields,
+each a finite decimal number once white space and control characters are trimmed from its ends
+(so ``" 45.1 , 9.2 "``, ``"45.1,9.2,"`` and a final carriage return are fine). The work is done
+in staged projections: the split, the trimmed fields and the pattern tests are each computed
+once per line and then reused, which keeps every stage inside generated code.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space and control characters trimmed from both ends of a field.
@@ -18,33 +27,39 @@ COORDINATE_REASONS = ("null", "field_count", "not_finite", "not_number")
 _INF = float("inf")
 
 
-def _field(fields: Column, i: int) -> tuple[Column, Column, Column]:
-    text = F.regexp_replace(F.get(fields, i), FIELD_TRIM_PATTERN, "")
-    is_decimal = text.rlike(DECIMAL_PATTERN)
-    value = F.when(is_decimal, text.try_cast("double"))
-    not_finite = text.rlike(NON_FINITE_PATTERN) | (is_decimal & (F.abs(value) == F.lit(_INF)))
-    return value, is_decimal, not_finite
+def trimmed_field(value: Column) -> Column:
+    """A field with white space and control characters removed from both ends."""
+    return F.regexp_replace(value, FIELD_TRIM_PATTERN, "")
 
 
-def parse_coordinate_line(line: Column) -> Column:
-    """Parse a coordinate line into ``struct(vec ARRAY<DOUBLE>, reason STRING)``.
+def parse_coordinates(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns, the line, ``vec ARRAY<DOUBLE>`` and ``reason`` for every line.
 
-    The line is split at commas with empty trailing fields dropped and must have exactly two
-    fields, each a finite decimal number once white space and control characters are trimmed
-    from its ends (so ``" 45.1 , 9.2 "``, ``"45.1,9.2,"`` and a final carriage return are fine).
-    ``reason`` is null for a valid line, else ``null``, ``field_count``, ``not_finite`` (a NaN or
-    infinite value) or ``not_number``; ``vec`` is null for an invalid line.
+    ``reason`` is null for a valid line, else ``null``, ``field_count``, ``not_finite`` (a NaN
+    or infinite value) or ``not_number``; ``vec`` is null for an invalid line.
     """
-    fields = F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
-    first, first_ok, first_inf = _field(fields, 0)
-    second, second_ok, second_inf = _field(fields, 1)
-    reason = (
+    keep = [c for c in keep if c != line_col]
+    line = F.col(line_col)
+    split = lines.select(*keep, line_col, F.split(F.regexp_replace(line, r",+\z", ""), ",", -1).alias("_f"))
+    fields = split.select(
+        *keep, line_col, F.size("_f").alias("_n"),
+        trimmed_field(F.get(F.col("_f"), 0)).alias("_a"), trimmed_field(F.get(F.col("_f"), 1)).alias("_b"),
+    )
+    tested = fields.select(
+        *keep, line_col, "_n",
+        F.when(F.col("_a").rlike(DECIMAL_PATTERN), F.col("_a").try_cast("double")).alias("_x"),
+        F.when(F.col("_b").rlike(DECIMAL_PATTERN), F.col("_b").try_cast("double")).alias("_y"),
+        (F.col("_a").rlike(NON_FINITE_PATTERN) | F.col("_b").rlike(NON_FINITE_PATTERN)).alias("_nf"),
+    )
+    infinite = (F.abs("_x") == F.lit(_INF)) | (F.abs("_y") == F.lit(_INF))
+    reasoned = tested.select(
+        *keep, line_col, "_x", "_y",
         F.when(line.isNull(), F.lit("null"))
-        .when(F.size(fields) != 2, F.lit("field_count"))
-        .when(first_inf | second_inf, F.lit("not_finite"))
-        .when(~first_ok | ~second_ok, F.lit("not_number"))
+        .when(F.col("_n") != 2, F.lit("field_count"))
+        .when(F.col("_nf") | F.coalesce(infinite, F.lit(False)), F.lit("not_finite"))
+        .when(F.col("_x").isNull() | F.col("_y").isNull(), F.lit("not_number"))
+        .alias("reason"),
     )
-    return F.struct(
-        F.when(reason.isNull(), F.array(first, second)).alias("vec"),
-        reason.alias("reason"),
+    return reasoned.select(
+        *keep, line_col, F.when(F.col("reason").isNull(), F.array("_x", "_y")).alias("vec"), "reason"
     )

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspace.functions.records import parse_record_line
+from tallyspace.functions import rows_where
+from tallyspace.functions.records import parse_record_lines
 from tallyspace.operators.ranking import with_position
 
 CLASS_COUNT_STRATEGIES = ("hash", "bucket", "partition")
@@ -18,18 +19,13 @@ CLASS_COUNT_STRATEGIES = ("hash", "bucket", "partition")
 
 def parse_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """All lines with ``record_id``, ``label`` and ``reason`` (null when the line is valid)."""
-    return lines.select(*keep, line_col, parse_record_line(F.col(line_col)).alias("_p")).select(
-        *keep, line_col, "_p.record_id", "_p.label", "_p.reason"
-    )
+    return parse_record_lines(lines, line_col, keep)
 
 
 def valid_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Only the valid lines: ``keep`` columns plus ``record_id`` and ``label``."""
-    return (
-        parse_records(lines, line_col, keep)
-        .filter(F.col("reason").isNull())
-        .select(*keep, "record_id", "label")
-    )
+    parsed = parse_records(lines, line_col, keep)
+    return rows_where(parsed, F.col("reason").isNull(), [*keep, "record_id", "label"])
 
 
 def bucket_of(id_col: str, k: int):
@@ -128,9 +124,8 @@ def class_summary(lines: DataFrame, line_col: str = "line") -> DataFrame:
     One grouping-sets aggregation computes both the class totals (valid lines) and the partition
     sizes (all lines), so no class name is reserved for the sizes. No row when no line is valid.
     """
-    parsed = lines.select(
-        F.spark_partition_id().alias("part"), parse_record_line(F.col(line_col)).alias("_p")
-    ).select("part", F.col("_p.label").alias("label"))
+    parts = lines.select(F.spark_partition_id().alias("part"), line_col)
+    parsed = parse_record_lines(parts, line_col, keep=("part",)).select("part", "label")
     grouped = parsed.groupingSets([["label"], ["part"]], "label", "part").agg(
         F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_g")
     )
@@ -165,7 +160,7 @@ def record_id_conflicts(records: DataFrame) -> DataFrame:
 def invalid_lines(parsed: DataFrame, id_col: str = "line_id") -> DataFrame:
     """``(reason, n, example_line_id)`` for every rejection reason that occurs."""
     return (
-        parsed.filter(F.col("reason").isNotNull())
+        rows_where(parsed, F.col("reason").isNotNull(), [id_col, "reason"])
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("n"), F.min(id_col).alias("example_line_id"))
     )

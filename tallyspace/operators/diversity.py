@@ -139,17 +139,56 @@ def _match_from_pool(points: DataFrame, k: int, n: int, max_pool_factor: int = 4
         threshold /= 4.0
 
 
+def _small_matching(k: int):
+    """Greedy matching of one small group (rows sorted by position) in a single task."""
+    import numpy as np
+    import pyarrow as pa
+
+    def kernel(table: pa.Table) -> pa.Table:
+        order = np.argsort(table.column("_pos").to_numpy(), kind="stable")
+        ids = table.column("id").to_numpy()[order]
+        vecs = np.array(table.column("vec").to_pylist(), dtype=float)[order]
+        m = len(ids)
+        if k >= m:
+            chosen = list(range(m))
+        else:
+            d = np.zeros((m, m))
+            for j in range(vecs.shape[1]):
+                diff = vecs[:, j, None] - vecs[None, :, j]
+                d += diff * diff
+            free = np.ones(m, dtype=bool)
+            upper = np.triu(np.ones((m, m), dtype=bool), 1)
+            chosen = []
+            for _ in range(k // 2):
+                masked = np.where(upper & free[:, None] & free[None, :], d, -1.0)
+                i, j = np.unravel_index(int(np.argmax(masked)), masked.shape)  # first maximum: smallest (i, j)
+                chosen += [int(i), int(j)]
+                free[i] = free[j] = False
+            if k % 2:
+                chosen.append(int(np.flatnonzero(free)[0]))
+        return pa.table({"step": pa.array(range(1, len(chosen) + 1), pa.int32()),
+                         "id": pa.array(ids[chosen], pa.int64())})
+
+    return kernel
+
+
 def maximize_diversity(points: DataFrame, k: int = 8, n_buckets: int = 4, seed: int = 42) -> DataFrame:
     """``(step, id)``: k diverse points from a per-bucket coreset followed by greedy matching.
 
     Round 1 picks k farthest-first centers in each bucket ``id mod n_buckets``; round 2 runs
     greedy matching on those at most k*L points, breaking ties in coreset order (bucket, step).
+    The coreset's size is bounded by the parameters, not the data, so round 2 runs as one Arrow
+    task on an executor instead of floor(k/2) tiny jobs.
     """
+    from tallyspace.session import ship_package
+
     core = coreset(points, k, n_buckets, seed)
     ordered = core.select(
-        F.row_number().over(Window.orderBy("bucket", "step")).cast("long").alias("_pos"), "id", "vec"
+        F.lit(0).alias("_g"),
+        F.row_number().over(Window.orderBy("bucket", "step")).cast("long").alias("_pos"), "id", "vec",
     )
-    return greedy_matching(ordered, k, order_col="_pos")
+    ship_package(points.sparkSession)
+    return ordered.groupBy("_g").applyInArrow(_small_matching(k), "step int, id long")
 
 
 def selection_diversity(points: DataFrame, ids) -> DataFrame:

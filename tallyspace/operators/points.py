@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspace.functions.coords import parse_coordinate_line
+from tallyspace.functions import rows_where
+from tallyspace.functions.coords import parse_coordinates
 from tallyspace.functions.vectors import seeded_rank, sq_distance_to, valid_vector
 
 # Above this many fixed points the distances are folded over an array literal instead of being
@@ -45,20 +46,16 @@ def point_counts(point_sets: DataFrame) -> DataFrame:
 
 def parse_points(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """All coordinate lines with ``vec`` and ``reason`` (null when the line is valid)."""
-    return lines.select(*keep, line_col, parse_coordinate_line(F.col(line_col)).alias("_p")).select(
-        *keep, line_col, "_p.vec", "_p.reason"
-    )
+    return parse_coordinates(lines, line_col, keep)
 
 
 def valid_parsed_points(lines: DataFrame, line_col: str = "line", id_col: str = "line_id",
                         keep: Sequence[str] = ()) -> DataFrame:
     """Valid coordinate lines as points ``(id, vec, *keep)`` with ``id`` the line id."""
     cols = list(dict.fromkeys([id_col, *keep]))
-    return (
-        parse_points(lines, line_col, cols)
-        .filter(F.col("reason").isNull())
-        .select(F.col(id_col).alias("id"), "vec", *[c for c in keep if c != id_col])
-    )
+    parsed = parse_points(lines, line_col, cols)
+    rest = [c for c in keep if c != id_col]
+    return rows_where(parsed, F.col("reason").isNull(), [F.col(id_col).alias("id"), "vec", *rest])
 
 
 def duplicate_points(points: DataFrame) -> DataFrame:

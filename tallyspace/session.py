@@ -38,7 +38,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Unlike a local checkpoint, the data survives the loss of the executor that computed it.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: writing the checkpoint files would otherwise compute the plan a second time.
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

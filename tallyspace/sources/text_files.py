@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspace.functions.coords import parse_coordinate_line
-from tallyspace.functions.records import parse_record_line
+from tallyspace.functions.coords import parse_coordinates
+from tallyspace.functions.records import parse_record_lines
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -41,15 +41,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_labeled(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line_no, line, record_id, label, reason)`` for ``<id> <class>`` lines."""
-    lines = read_lines(spark, path)
-    return lines.select("file_name", "line_no", "line", parse_record_line(F.col("line")).alias("_p")).select(
-        "file_name", "line_no", "line", "_p.record_id", "_p.label", "_p.reason"
-    )
+    return parse_record_lines(read_lines(spark, path), "line", keep=("file_name", "line_no"))
 
 
 def read_points(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line_no, line, vec, reason)`` for ``<first>,<second>`` coordinate lines."""
-    lines = read_lines(spark, path)
-    return lines.select("file_name", "line_no", "line", parse_coordinate_line(F.col("line")).alias("_p")).select(
-        "file_name", "line_no", "line", "_p.vec", "_p.reason"
-    )
+    return parse_coordinates(read_lines(spark, path), "line", keep=("file_name", "line_no"))

@@ -71,3 +71,17 @@ def test_pooled_rounds_match_brute_force(spark, k):
         assert picked == expected[: 2 * (k // 2)]
     full = [r["id"] for r in diversity.greedy_matching(df, k).orderBy("step").collect()]
     assert full == expected
+
+
+@pytest.mark.parametrize("k", [1, 2, 5, 8, 40])
+def test_one_task_matching_equals_distributed_matching(spark, k):
+    from pyspark.sql import functions as F
+
+    from tallyspace.operators.diversity import _small_matching
+
+    rng = random.Random(k)
+    vecs = {i * 3: [rng.randint(0, 4), rng.randint(0, 4)] for i in range(30)}
+    df = frame(spark, vecs).withColumn("_pos", (F.col("id") / 3).cast("long"))
+    one = df.withColumn("_g", F.lit(0)).groupBy("_g").applyInArrow(_small_matching(k), "step int, id long")
+    got = [r["id"] for r in one.orderBy("step").collect()]
+    assert got == [r["id"] for r in diversity.greedy_matching(df, k, order_col="_pos").orderBy("step").collect()]
