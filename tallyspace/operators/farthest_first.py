@@ -18,9 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspace.functions.vectors import seeded_rank, sq_distance
+from tallyspace.functions.vectors import seeded_rank, sq_distance, sq_distance_to
 from tallyspace.session import cut_lineage
 
+# Up to this many groups the round's centers are compiled into the projection; beyond it they
+# are joined by broadcast (one row per group).
+INLINE_GROUPS = 64
+
 _CENTER_SCHEMA = T.StructType([
     T.StructField("_g", T.LongType()),
     T.StructField("_cvec", T.ArrayType(T.DoubleType())),
@@ -77,13 +81,21 @@ def farthest_first(
         newest = [(g, last[g][2]) for g in sorted(active)]
         if not newest:
             break
-        centers = spark.createDataFrame(newest, _CENTER_SCHEMA)
-        state = (
-            state.join(F.broadcast(centers), "_g", "left")
-            .withColumn("_sq", F.when(F.col("_cvec").isNull(), F.col("_sq"))
-                        .otherwise(F.least("_sq", sq_distance(F.col("vec"), F.col("_cvec"), dim))))
-            .drop("_cvec")
-        )
+        if len(newest) <= INLINE_GROUPS:
+            # A few groups: the newest centers go into the projection as literals.
+            nearest = None
+            for g, cvec in newest:
+                nearest = (F.when(F.col("_g") == F.lit(g), sq_distance_to(F.col("vec"), cvec)) if nearest is None
+                           else nearest.when(F.col("_g") == F.lit(g), sq_distance_to(F.col("vec"), cvec)))
+            state = state.withColumn("_sq", F.coalesce(F.least("_sq", nearest), F.col("_sq")))
+        else:
+            centers = spark.createDataFrame(newest, _CENTER_SCHEMA)
+            state = (
+                state.join(F.broadcast(centers), "_g", "left")
+                .withColumn("_sq", F.when(F.col("_cvec").isNull(), F.col("_sq"))
+                            .otherwise(F.least("_sq", sq_distance(F.col("vec"), F.col("_cvec"), dim))))
+                .drop("_cvec")
+            )
         if (step - 1) % checkpoint_every == 0:
             state = cut_lineage(state)
         else:
