@@ -7,12 +7,9 @@ vector is present, has the declared dimension and only finite coordinates. Jobs
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspace.functions.vectors import seeded_rank
 from tallyspace.operators import diversity, farthest_first, pairs, points as pts
 from tallyspace.sources.tables import point_lines, point_sets
 

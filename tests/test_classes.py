@@ -1,4 +1,7 @@
-"""Record parsing and class statistics on lines built here, including malformed ones."""
+"""Record parsing and class statistics on lines built here, including malformed ones.
+
+All record lines and class names in this module are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Coordinate parsing, vector validity and distances to a few fixed points."""
+"""Coordinate parsing, vector validity and distances to a few fixed points.
+
+All coordinate lines and vectors in this module are made up for the tests.
+"""
 
 from __future__ import annotations
 

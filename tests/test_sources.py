@@ -1,4 +1,7 @@
-"""Raw text exports read back with their per-file line numbers."""
+"""Raw text exports read back with their per-file line numbers.
+
+The exported files are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Tokenizer and word statistics on small documents built here, including odd rows."""
+"""Tokenizer and word statistics on small documents built here, including odd rows.
+
+All document texts in this module are made up for the tests.
+"""
 
 from __future__ import annotations
 
