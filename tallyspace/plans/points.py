@@ -260,6 +260,25 @@ def coreset(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, n_buckets: i
     return core.select("bucket", "step", "id")
 
 
+def coreset_radius(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, n_buckets: int = DEFAULT_L,
+                   seed: int = DEFAULT_SEED, set_name: str = DEFAULT_SET) -> DataFrame:
+    """``(bucket, n_points, n_centers, radius)``: how well each bucket's coreset covers it.
+
+    ``radius`` is the largest distance from a point of the bucket to its nearest coreset point
+    of the same bucket; it bounds the error of any estimate made from the coreset.
+    """
+    points = set_points(spark, data_dir, set_name)
+    core, radius = farthest_first.coreset(points, k, n_buckets, seed, with_radius=True)
+    sizes = points.groupBy(F.pmod(F.col("id"), F.lit(n_buckets).cast("long")).cast("int").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n_points")
+    )
+    centers = core.groupBy("bucket").agg(F.count(F.lit(1)).alias("n_centers"))
+    return sizes.join(centers, "bucket").join(radius, "bucket").select(
+        "bucket", F.col("n_points").cast("long").alias("n_points"),
+        F.col("n_centers").cast("long").alias("n_centers"), "radius",
+    )
+
+
 def coreset_diameter(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, n_buckets: int = DEFAULT_L,
                      seed: int = DEFAULT_SEED, set_name: str = DEFAULT_SET) -> DataFrame:
     """``(diameter_estimate, max_radius)``: diameter of the coreset and its covering radius.

@@ -234,6 +234,16 @@ SELECT coalesce((SELECT sqrt(max({sq('a.vec', 'b.vec')})) FROM cv a JOIN cv b ON
        coalesce(sqrt(max(d)), 0.0) AS max_radius FROM near
 """
 
+CORESET_RADIUS_SQL = f"""
+WITH RECURSIVE {coreset_walk(SET_POINTS)},
+cv AS (SELECT c.bucket, c.id, p.vec FROM core c JOIN pts p ON p.id = c.id),
+near AS (SELECT p.bucket, p.id, min({sq('p.vec', 'c.vec')}) AS d FROM bp p JOIN cv c ON c.bucket = p.bucket
+         GROUP BY p.bucket, p.id)
+SELECT n.bucket, count(*)::BIGINT AS n_points, (SELECT count(*) FROM core c WHERE c.bucket = n.bucket)::BIGINT AS n_centers,
+       sqrt(max(d)) AS radius
+FROM near n GROUP BY n.bucket
+"""
+
 GREEDY_MATCHING_SQL = f"WITH RECURSIVE {greedy(SET_POINTS)} SELECT step, id FROM picked"
 
 # Greedy matching over the coreset, in coreset order: positions stand in for ids.
@@ -291,6 +301,7 @@ REFERENCE_SQL = {
     "k_center_assignment": K_CENTER_ASSIGNMENT_SQL,
     "coreset": CORESET_SQL,
     "coreset_diameter": CORESET_DIAMETER_SQL,
+    "coreset_radius": CORESET_RADIUS_SQL,
     "greedy_matching": GREEDY_MATCHING_SQL,
     "maximize_diversity": MAXIMIZE_DIVERSITY_SQL,
     "diameter_report": DIAMETER_REPORT_SQL,

@@ -85,3 +85,19 @@ def test_one_task_matching_equals_distributed_matching(spark, k):
     one = df.withColumn("_g", F.lit(0)).groupBy("_g").applyInArrow(_small_matching(k), "step int, id long")
     got = [r["id"] for r in one.orderBy("step").collect()]
     assert got == [r["id"] for r in diversity.greedy_matching(df, k, order_col="_pos").orderBy("step").collect()]
+
+
+@pytest.mark.parametrize("k", [3, 4])
+def test_matching_reaches_half_the_optimum(spark, k):
+    import itertools
+
+    rng = random.Random(20 + k)
+    vecs = {i: [rng.random() * 10, rng.random() * 10] for i in range(9)}
+
+    def score(ids):
+        pairs = list(itertools.combinations(ids, 2))
+        return sum(math.dist(vecs[a], vecs[b]) for a, b in pairs) / len(pairs)
+
+    best = max(score(c) for c in itertools.combinations(vecs, k))
+    picked = [r["id"] for r in diversity.greedy_matching(frame(spark, vecs), k).collect()]
+    assert score(picked) >= best / 2

@@ -102,3 +102,18 @@ def test_word_length_histogram(spark):
     df = docs_of(spark, ["a a bb ccc ccc", "dd"])
     rows = sorted(tuple(r) for r in text.word_length_histogram(text.word_count(df)).collect())
     assert rows == [(1, 1, 2), (2, 2, 2), (3, 1, 2)]
+
+
+def test_results_do_not_depend_on_layout(spark, sf0001):
+    import os
+
+    from tallyspace.operators import classes
+
+    lines = spark.read.parquet(os.path.join(sf0001, "doc_lines.parquet"))
+    base = sorted(text.word_count(distinct_documents(lines)).collect())
+    assert sorted(text.word_count(distinct_documents(lines.repartition(5))).collect()) == base
+    assert sorted(text.word_count(distinct_documents(lines, n_partitions=3), "partition").collect()) == base
+    records = spark.read.parquet(os.path.join(sf0001, "record_lines.parquet"))
+    one = sorted(classes.class_count(classes.valid_records(records, keep=())).collect())
+    spread = classes.valid_records(records.repartition(6), keep=())
+    assert sorted(classes.class_count(spread, "partition").collect()) == one
