@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspace.operators.text import words
+from tallyspace.operators.text import token_count, words
 from tallyspace.session import ship_package
 
 
@@ -37,21 +37,15 @@ def _misra_gries(capacity: int):
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
-        total = 0
         for batch in batches:
             col = batch["word"]
-            total += len(col)
             if len(col) == 0:
                 continue
             summary = summary.add(col.value_counts(), fill_value=0).astype("int64")
             if len(summary) > capacity:
                 cut = summary.nlargest(capacity + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        out = pd.DataFrame(
-            {"word": summary.index.astype(object), "n": summary.values.astype("int64"), "is_total": False}
-        )
-        tail = pd.DataFrame({"word": [None], "n": [total], "is_total": [True]})
-        yield pd.concat([out, tail], ignore_index=True)
+        yield pd.DataFrame({"word": summary.index.astype(object), "n": summary.values.astype("int64")})
 
     return summarize
 
@@ -72,16 +66,13 @@ def frequent_words(
         raise ValueError("need 0 < eps < phi <= 1")
     capacity = math.ceil(1.0 / eps)
     ship_package(docs.sparkSession)
+    # The exact token total comes from array sizes in the JVM, without exploding.
+    n_tokens = token_count(docs, text_col).first()[0] or 0
+    threshold = (phi - eps) * n_tokens
     summaries = (
         words(docs, text_col)
-        .mapInPandas(_misra_gries(capacity), "word string, n long, is_total boolean")
-        .groupBy("is_total", "word")
+        .mapInPandas(_misra_gries(capacity), "word string, n long")
+        .groupBy("word")
         .agg(F.sum("n").cast("long").alias("n"))
-        .persist()
-    )
-    n_tokens = summaries.filter("is_total").agg(F.sum("n")).first()[0] or 0
-    threshold = (phi - eps) * n_tokens
-    result = summaries.filter(~F.col("is_total") & (F.col("n") >= F.lit(threshold))).select(
-        "word", F.col("n").alias("n_estimate")
     )
-    return result
+    return summaries.filter(F.col("n") >= F.lit(threshold)).select("word", F.col("n").alias("n_estimate"))

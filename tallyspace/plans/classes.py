@@ -129,7 +129,7 @@ def class_count_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -
     and the summary's top class must agree with the reported rows or the job fails.
     """
     lines = rebalance(record_lines(spark, data_dir).select("line_id", "line"), k)
-    parsed = classes.parse_records(lines).persist()
+    parsed = classes.parse_records(lines)
     valid = parsed.filter(F.col("reason").isNull()).select("record_id", "label")
     counts = classes.class_count(valid, strategy="bucket", k=k)
     summary = classes.class_summary(parsed.select("line"))

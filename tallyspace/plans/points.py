@@ -360,8 +360,11 @@ def diversity_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, n_b
 
     points = cut_lineage(line_points(spark, data_dir))
     chosen = diversity.maximize_diversity(points, k, n_buckets, seed)
-    picked = chosen.join(points, "id").select("step", F.col("id").alias("point_id"), "vec").persist()
-    score = diversity.selection_diversity(points, [r["point_id"] for r in picked.select("point_id").collect()])
+    rows = chosen.join(points, "id").select("step", "id", "vec").collect()  # at most k rows
+    picked = spark.createDataFrame(
+        [(r["step"], r["id"], list(r["vec"])) for r in rows], "step int, point_id long, vec array<double>"
+    )
+    score = diversity.selection_diversity(points, [r["id"] for r in rows])
     avg = score.select("avg_distance").scalar()
     return picked.select(
         "step", "point_id", F.col("vec")[0].alias("lat"), F.col("vec")[1].alias("lon"), avg.alias("avg_distance")
