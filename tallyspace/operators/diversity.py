@@ -75,24 +75,30 @@ def _best_free(pairs: DataFrame, chosen: list[int]):
     ).first()["_p"]
 
 
-def _seed_threshold(points: DataFrame, k: int, sample: int = 200) -> float:
-    """A guess for the squared distance of the last matched pair, from a seeded sample."""
+def _seed_threshold(points: DataFrame, k: int, extremes=(), sample: int = 200) -> float:
+    """A guess for the squared distance of the last matched pair.
+
+    Greedy matching on a seeded sample plus the points extreme along the axes (far points are
+    the ones greedy matching takes); a guess that is too high only costs a second pool.
+    """
     import numpy as np
 
     from tallyspace.functions.vectors import seeded_rank
 
-    rows = points.orderBy(seeded_rank(7, F.col("id")), "id").limit(sample).select("id", "vec").collect()
-    if len(rows) < 2:
+    rows = points.orderBy(seeded_rank(7, F.col("id")), "id").limit(sample).select("vec").collect()
+    seen = {tuple(r["vec"]) for r in rows} | {tuple(v) for v in extremes}
+    if len(seen) < 2:
         return 0.0
-    vecs = np.array([list(r["vec"]) for r in rows], dtype=float)
-    d = np.zeros((len(rows), len(rows)))
+    vecs = np.array(sorted(seen), dtype=float)
+    m = len(vecs)
+    d = np.zeros((m, m))
     for j in range(vecs.shape[1]):
         diff = vecs[:, j, None] - vecs[None, :, j]
         d += diff * diff
-    used = np.zeros(len(rows), dtype=bool)
+    used = np.zeros(m, dtype=bool)
     last = 0.0
-    for _ in range(min(k // 2, len(rows) // 2)):
-        masked = np.where(used[:, None] | used[None, :] | np.eye(len(rows), dtype=bool), -1.0, d)
+    for _ in range(min(k // 2, m // 2)):
+        masked = np.where(used[:, None] | used[None, :] | np.eye(m, dtype=bool), -1.0, d)
         i, j = np.unravel_index(np.argmax(masked), masked.shape)
         last = float(masked[i, j])
         used[i] = used[j] = True
@@ -111,7 +117,7 @@ def _match_from_pool(points: DataFrame, k: int, n: int, max_pool_factor: int = 4
     from tallyspace.operators.pairs import PrunePlan, PruningIneffective, pairs_at_least
 
     plan = PrunePlan(points)
-    threshold = _seed_threshold(points, k)
+    threshold = _seed_threshold(points, k, plan.extremes)
     if threshold <= 0.0:
         return [], False
     chosen: list[int] = []
