@@ -15,6 +15,7 @@ __all__ = [
     "distance",
     "parse_coordinates",
     "parse_record_lines",
+    "rows_where",
     "seeded_rank",
     "space_tokens",
     "sq_distance",
