@@ -46,10 +46,12 @@ def _upsert(spark: SparkSession, state: str, key: str, delta: DataFrame, day: st
             doc_ids: DataFrame | None = None) -> str:
     """Merge ``delta`` into the current counts and commit the result (and doc ids) as the day's entry."""
     current = current_counts(spark, state, key)
-    merged = current.join(delta.withColumnRenamed("n", "_d"), key, "full_outer").select(
-        F.lit("count").alias("kind"), key,
-        (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("_d"), F.lit(0))).cast("long").alias("n"),
-        F.lit(None).cast("long").alias("doc_id"),
+    # Upsert as a union and one hash aggregation: new keys are inserted, existing ones summed.
+    merged = (
+        current.select(key, "n").unionByName(delta.select(key, F.col("n").cast("long").alias("n")))
+        .groupBy(key)
+        .agg(F.sum("n").cast("long").alias("n"))
+        .select(F.lit("count").alias("kind"), key, "n", F.lit(None).cast("long").alias("doc_id"))
     )
     if doc_ids is not None:
         merged = merged.unionByName(doc_ids.select(
