@@ -31,7 +31,7 @@ def sq_distance(a: Column, b: Column, dim: int | None = None) -> Column:
     if dim is not None:
         total = None
         for i in range(dim):
-            d = a.getItem(i) - b.getItem(i)
+            d = F.get(a, i) - F.get(b, i)
             total = d * d if total is None else total + d * d
         return total if total is not None else F.lit(0.0)
     return F.aggregate(
@@ -45,7 +45,7 @@ def sq_distance_to(vec: Column, point: Sequence[float]) -> Column:
     """Squared Euclidean distance from an array column to a fixed point given as literals."""
     total = None
     for i, c in enumerate(point):
-        d = vec.getItem(i) - F.lit(float(c))
+        d = F.get(vec, i) - F.lit(float(c))
         total = d * d if total is None else total + d * d
     return total if total is not None else F.lit(0.0)
 

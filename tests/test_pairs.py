@@ -114,3 +114,31 @@ def test_pairs_at_least_match_brute_force(spark, quantile):
     expected = sorted((min(a, b), max(a, b), sqdist(vecs[a], vecs[b]))
                       for a, b in itertools.combinations(vecs, 2) if sqdist(vecs[a], vecs[b]) >= threshold)
     assert got == expected
+
+
+def test_restriction_keeps_every_far_pair(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "RESTRICT_ABOVE_BLOCKS", 0)
+    vecs = clustered_points(150, 2, seed=12)
+    df = frame(spark, vecs)
+    plan = pairs.PrunePlan(df, block_rows=5)
+    small = plan.restrict(plan.lower_sq)
+    assert small.n < plan.n
+    best = min(((min(a, b), max(a, b), sqdist(vecs[a], vecs[b])) for a, b in itertools.combinations(vecs, 2)),
+               key=lambda p: (-p[2], p[0], p[1]))
+    got = pairs.farthest_pair_pruned(df, block_rows=5).collect()
+    assert (got[0]["id_a"], got[0]["id_b"], got[0]["sqdist"]) == best
+    threshold = sorted(sqdist(vecs[a], vecs[b]) for a, b in itertools.combinations(vecs, 2))[-40]
+    found = sorted((r["a"], r["b"]) for r in pairs.pairs_at_least(plan, threshold, max_work=1.0).collect())
+    expected = sorted((min(a, b), max(a, b)) for a, b in itertools.combinations(vecs, 2)
+                      if sqdist(vecs[a], vecs[b]) >= threshold)
+    assert found == expected
+
+
+def test_set_with_short_vectors_does_not_fail(spark):
+    rows = [(i, "s", 3, [float(i), float(i % 5), 1.0]) for i in range(30)] + [(99, "s", 3, [1.0, 2.0])]
+    df = spark.createDataFrame(rows, "vec_id long, set_name string, dim int, vec array<double>")
+    from tallyspace.operators.points import set_points
+
+    points = set_points(df, "s")
+    got = pairs.farthest_pair_pruned(points, block_rows=4).collect()
+    assert got[0]["sqdist"] == max(sqdist(a[3], b[3]) for a, b in itertools.combinations(rows[:30], 2))
