@@ -134,15 +134,17 @@ def class_count_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -
     counts = classes.class_count(valid, strategy="bucket", k=k)
     summary = classes.class_summary(parsed.select("line"))
     ranked = classes.sorted_counts(counts)
-    top = summary.select("label").scalar()
-    top_n = summary.select("n").scalar()
+    best = summary.first()  # one row: the top class, its count and the largest partition
+    if best is None:
+        return ranked.select("label", "n", "position", F.lit(False).alias("is_most_frequent"))
+    top = F.lit(best["label"])
     checked = ranked.select(
         "label",
-        F.when(~((F.col("label") == top) & (F.col("n") != top_n)), F.col("n"))
+        F.when(~((F.col("label") == top) & (F.col("n") != F.lit(best["n"]))), F.col("n"))
         .otherwise(F.raise_error(F.lit("class counts disagree with the one-pass summary")))
         .cast("long")
         .alias("n"),
         "position",
-        F.coalesce(F.col("label") == top, F.lit(False)).alias("is_most_frequent"),
+        (F.col("label") == top).alias("is_most_frequent"),
     )
     return checked

@@ -123,3 +123,21 @@ def test_label_variants_group_case_and_accents(spark):
     counts = classes.class_count(classes.valid_records(lines_of(spark, raw), keep=()))
     rows = sorted((r["label_key"], r["variants"], r["n"]) for r in classes.label_variants(counts).collect())
     assert rows == [("Drama", ["Drama", "drama"], 3), ("KAIJŪ", ["KAIJŪ", "Kaijū", "kaiju"], 3)]
+
+
+def test_report_with_no_valid_line_has_no_rows(spark):
+    import datetime as dt
+    import tempfile
+
+    from tallyspace.plans import classes as jobs
+
+    folder = tempfile.mkdtemp(prefix="tallyspace-records-")
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(1, "f", 1, "id class", t0), (2, "f", 2, None, t0), (3, "f", 3, "7", t0)]
+    spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string, arrived_at timestamp") \
+        .write.parquet(folder + "/record_lines.parquet")
+    assert jobs.class_count_report(spark, folder).count() == 0
+    assert jobs.class_summary(spark, folder).count() == 0
+    assert jobs.most_frequent_class(spark, folder).count() == 0
+    sizes = {r["bucket"]: r["n"] for r in jobs.bucket_sizes(spark, folder).collect()}
+    assert sizes == {0: 0, 1: 0, 2: 0, 3: 0}
