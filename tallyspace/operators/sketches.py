@@ -66,13 +66,14 @@ def frequent_words(
         raise ValueError("need 0 < eps < phi <= 1")
     capacity = math.ceil(1.0 / eps)
     ship_package(docs.sparkSession)
-    # The exact token total comes from array sizes in the JVM, without exploding.
-    n_tokens = token_count(docs, text_col).first()[0] or 0
-    threshold = (phi - eps) * n_tokens
+    # The exact token total comes from array sizes, as a scalar subquery of the same query, so
+    # the shuffle that produced ``docs`` is shared rather than run a second time.
+    n_tokens = F.coalesce(token_count(docs, text_col).scalar(), F.lit(0))
+    threshold = F.lit(phi - eps) * n_tokens
     summaries = (
         words(docs, text_col)
         .mapInPandas(_misra_gries(capacity), "word string, n long")
         .groupBy("word")
         .agg(F.sum("n").cast("long").alias("n"))
     )
-    return summaries.filter(F.col("n") >= F.lit(threshold)).select("word", F.col("n").alias("n_estimate"))
+    return summaries.filter(F.col("n") >= threshold).select("word", F.col("n").alias("n_estimate"))
