@@ -8,10 +8,12 @@ uncompressed and of equal length, any sequence is one slice of a memory-mapped f
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,26 +27,36 @@ from tallyspace.sources.tables import read_table
 SEQUENCE_LENGTH = 2048
 END_ID = 0
 _BATCH_SEQUENCES = 256
-_GROUP_CHARS = 1 << 20
+_GROUP_CHARS = 1 << 22
 _CACHE_CHARS = 1 << 23
 
 # The characters that regular expressions of the tokenizers library call white space.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# Latin letters up to the next character that is neither letter nor digit, else all up to white space.
+_LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+_CHUNK = re.compile(rf"[{_SPACE}]*[{_LETTERS}]++(?!\w)|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_PLAIN = re.compile(rf" ?[^{_SPACE}]+")
+
+
+class _Numbers(dict):
+    """Numbers new keys in the order they come."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
 
 
 class Encoder:
     """Encode texts with a tokenizer file, remembering the ids of recurring chunks.
 
-    A byte-level tokenizer never joins a character with white space after it, so the ids of a text
-    are those of its chunks (white space, then other characters) in a row. Any other tokenizer gets
-    whole texts. Strings of special tokens count as ordinary text.
+    A byte-level tokenizer never joins a character with white space after it, nor a letter with
+    punctuation after it, so the ids of a text are those of its chunks in a row. New chunks are
+    encoded as the lines of one text. Any other tokenizer gets whole texts. Strings of special tokens
+    count as ordinary text.
     """
 
     def __init__(self, path: str):
-        import json
-
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, models
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -55,24 +67,53 @@ class Encoder:
             splits.get("type") == "ByteLevel" and splits.get("use_regex", True)
             and not splits.get("add_prefix_space") and not spec.get("normalizer")
         )
-        self.known: dict[str, bytes] = {}
-        self.held = 0
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as bytes of ``dtype``."""
+        if self.chunked and spec["model"].pop("type") == "BPE":  # its own cache only costs time here
+            merges = [tuple(pair) for pair in spec["model"].pop("merges")]
+            options = {k: v for k, v in spec["model"].items() if v is not None}
+            self.tokenizer.model = models.BPE(merges=merges, cache_capacity=0, **options)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers, self.held = _Numbers(), 0
+        self.ids, self.ends = np.zeros(0, self.dtype), np.zeros(1, np.int64)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
         if not self.chunked:
-            return self._ids(texts)
+            return self._whole(texts)
         if self.held > _CACHE_CHARS:
-            self.known, self.held = {}, 0
-        split = [_CHUNK.findall(t) for t in texts]
-        fresh = list(set().union(*split).difference(self.known))
-        self.known.update(zip(fresh, self._ids(fresh)))
-        self.held += sum(map(len, fresh))
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in found]
+            self._forget()
+        known, split = len(self.numbers), []
+        for text in texts:
+            chunks = _CHUNK.findall(text)
+            split.append(np.fromiter(map(self.numbers.__getitem__, chunks), np.int64, len(chunks)))
+        self._learn(list(islice(self.numbers, known, None)))
+        numbers = np.concatenate(split)
+        first, sizes = self.ends[numbers], np.diff(self.ends)[numbers]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])]
+        return np.split(ids, ends[np.cumsum([len(s) for s in split])[:-1]])
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Append the ids of new chunks. A line break between two plain chunks is an id of its own."""
+        plain = np.array([bool(_PLAIN.fullmatch(c)) for c in chunks], bool)
+        found: list[np.ndarray] = [self.ids[:0]] * len(chunks)
+        if plain.any():
+            places = np.flatnonzero(plain).tolist()
+            ids, line_break = self._whole(["\n".join(chunks[i] for i in places), "\n"])
+            breaks = np.flatnonzero(ids == line_break[0]).tolist()
+            for i, start, end in zip(places, [0, *(b + 1 for b in breaks)], [*breaks, len(ids)]):
+                found[i] = ids[start:end]
+        places = np.flatnonzero(~plain).tolist()
+        for i, ids in zip(places, self._whole([chunks[i] for i in places])):
+            found[i] = ids
+        self.ids = np.concatenate([self.ids, *found])
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(f) for f in found], dtype=np.int64))
+        self.held += sum(map(len, chunks))
+
+    def _whole(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False) if texts else []
+        return [np.array(e.ids, self.dtype) for e in found]
 
 
 _ENCODERS: dict[str, Encoder] = {}
@@ -164,14 +205,14 @@ def write_token_files(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, first, count, tokens = None, None, 0, 0
         own = encoder(tokenizer)
-        end, width = np.array([end_id], own.dtype).tobytes(), np.dtype(own.dtype).itemsize
+        end = np.array([end_id], own.dtype).tobytes()
         for ids, texts in _groups(batches):
             if writer is None:
                 path, first = new_file(folder, ".arrow"), ids[0]
                 writer = _SequenceWriter(path, length, own.dtype)
             for doc, encoded in zip(ids, own.encode(texts)):
-                writer.add(doc, encoded + end)
-                tokens += len(encoded) // width + 1
+                writer.add(doc, encoded.tobytes() + end)
+                tokens += len(encoded) + 1
             count += len(ids)
         if writer is not None:
             writer.close()
