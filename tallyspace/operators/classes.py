@@ -40,8 +40,8 @@ def class_count(records: DataFrame, strategy: str = "hash", k: int = 4) -> DataF
 
     * ``hash``: one aggregation by label.
     * ``bucket``: counts per (``record_id mod k``, label), then per label.
-    * ``partition``: counts per (Spark partition, label), then per label; the caller decides
-      the layout, e.g. with ``records.repartition(k)``.
+    * ``partition``: counts per (share of the rows, label), then per label. The share is the
+      column ``part`` if there is one, else the Spark partition.
     """
     if strategy not in CLASS_COUNT_STRATEGIES:
         raise ValueError(f"strategy must be one of {CLASS_COUNT_STRATEGIES}")
@@ -52,7 +52,8 @@ def class_count(records: DataFrame, strategy: str = "hash", k: int = 4) -> DataF
         partial = records.select(bucket_of("record_id", k).alias("bucket"), "label")
         partial = partial.groupBy("bucket", "label").agg(one)
     else:
-        partial = records.select(F.spark_partition_id().alias("part"), "label")
+        part = F.col("part") if "part" in records.columns else F.spark_partition_id()
+        partial = records.select(part.alias("part"), "label")
         partial = partial.groupBy("part", "label").agg(one)
     return partial.groupBy("label").agg(F.sum("n").cast("long").alias("n"))
 
@@ -119,12 +120,15 @@ def max_partition_size(lines: DataFrame) -> DataFrame:
 
 
 def class_summary(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """``(label, n, max_partition_size)`` from one pass over ``lines`` as laid out now.
+    """``(label, n, max_partition_size)`` from one pass over ``lines``.
+
+    The partition of a line is its column ``part`` if there is one, else the Spark partition.
 
     One grouping-sets aggregation computes both the class totals (valid lines) and the partition
     sizes (all lines), so no class name is reserved for the sizes. No row when no line is valid.
     """
-    parts = lines.select(F.spark_partition_id().alias("part"), line_col)
+    part = F.col("part") if "part" in lines.columns else F.spark_partition_id()
+    parts = lines.select(part.alias("part"), line_col)
     parsed = parse_record_lines(parts, line_col, keep=("part",)).select("part", "label")
     grouped = parsed.groupingSets([["label"], ["part"]], "label", "part").agg(
         F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_g")

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from tallyspace.operators.farthest_first import coreset
 from tallyspace.operators.pairs import distance_sums, farthest_partners
+from tallyspace.session import cut_lineage
 
 
 # Below this many points one tile holds every pair, so the farthest-partners route is cheapest.
 POOL_MIN_POINTS = 2048
+# After so many lower thresholds the free pairs left are close to each other, and pools don't help.
+MAX_POOLS = 12
 
 
 def greedy_matching(points: DataFrame, k: int = 8, order_col: str = "id") -> DataFrame:
@@ -39,6 +42,11 @@ def greedy_matching(points: DataFrame, k: int = 8, order_col: str = "id") -> Dat
         w = Window.orderBy("_o")  # at most k rows
         return keyed.select(F.row_number().over(w).cast("int").alias("step"), F.col("_id").alias("id"))
 
+    # At most k points are taken in all, so of equal points only the first k can be among them.
+    copies = Window.partitionBy("vec").orderBy("_o")
+    distinct = keyed.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k).drop("_copy")
+    everything, keyed = keyed, cut_lineage(distinct)
+    n = keyed.count()
     chosen: list[int] = []
     pool_done = False
     if k >= 2 and n > POOL_MIN_POINTS:
@@ -58,12 +66,12 @@ def greedy_matching(points: DataFrame, k: int = 8, order_col: str = "id") -> Dat
             chosen += [best["a"], best["b"]]
         pairs.unpersist()
     if k % 2 == 1:
-        rest = keyed.filter(~F.col("_o").isin(chosen)) if chosen else keyed
+        rest = everything.filter(~F.col("_o").isin(chosen)) if chosen else everything
         extra = rest.agg(F.min("_o")).first()[0]
         if extra is not None:
             chosen.append(extra)
     picks = spark.createDataFrame([(i + 1, o) for i, o in enumerate(chosen)], "step int, _o long")
-    return picks.join(keyed.select("_o", "_id"), "_o").select("step", F.col("_id").alias("id"))
+    return picks.join(everything.select("_o", "_id"), "_o").select("step", F.col("_id").alias("id"))
 
 
 def _best_free(pairs: DataFrame, chosen: list[int]):
@@ -122,7 +130,7 @@ def _match_from_pool(points: DataFrame, k: int, n: int, max_pool_factor: int = 4
         return [], False
     chosen: list[int] = []
     limit = max(1_000_000, max_pool_factor * n * max(1, k - 1))
-    while True:
+    for _ in range(MAX_POOLS):
         try:
             pool = pairs_at_least(plan, threshold)
         except PruningIneffective:
@@ -143,6 +151,7 @@ def _match_from_pool(points: DataFrame, k: int, n: int, max_pool_factor: int = 4
         if len(chosen) >= 2 * (k // 2):
             return chosen, True
         threshold /= 4.0
+    return [], False
 
 
 def _small_matching(k: int):

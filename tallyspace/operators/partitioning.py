@@ -15,6 +15,16 @@ def rebalance(df: DataFrame, n: int, cache: bool = False) -> DataFrame:
     return out.persist(StorageLevel.MEMORY_AND_DISK) if cache else out
 
 
+def share_of(id_col: str, k: int):
+    """Which of ``k`` equal shares a row belongs to, by a hash of its id.
+
+    Counting per share needs no shuffle into ``k`` partitions, so ``k`` never limits the tasks.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    return F.pmod(F.xxhash64(id_col), F.lit(k)).cast("int")
+
+
 def with_bucket(df: DataFrame, id_col: str, k: int, name: str = "bucket") -> DataFrame:
     """Add ``name`` = ``id_col`` mod k, taken non-negative (id -7 with k 4 is bucket 1)."""
     if k < 1:

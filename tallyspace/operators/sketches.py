@@ -21,8 +21,9 @@ def approx_vocabulary_size(docs: DataFrame, text_col: str = "body", lg_k: int =
     standard error is about 0.4%. Repeated lines and repeated tokens do not change a distinct
     count, so the landed lines need no de-duplication shuffle first.
     """
+    token = F.concat(F.lit("="), "word")  # the sketch ignores an empty string, but '' is a token
     return words(docs, text_col).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("n_words_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg(token, lg_k)).cast("double").alias("n_words_estimate")
     )
 
 

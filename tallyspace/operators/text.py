@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspace.operators.partitioning import share_of
 from tallyspace.functions.text import space_tokens
 
 WORD_COUNT_STRATEGIES = ("hash", "salted", "partition")
@@ -65,8 +66,8 @@ def word_count(
     * ``hash``: one aggregation by word.
     * ``salted``: each (document, word) pair draws a salt in ``[0, k)`` from a hash, counts are
       summed per (salt, word) and then per word; the hash makes the salt stable under retries.
-    * ``partition``: counts per (Spark partition, word), then per word. The caller decides the
-      layout, e.g. with ``distinct_documents(..., n_partitions=k)``.
+    * ``partition``: documents fall into k shares by a hash of their id; counts per (share, word),
+      then per word. The shares are logical, so k doesn't limit the number of tasks.
     """
     if strategy not in WORD_COUNT_STRATEGIES:
         raise ValueError(f"strategy must be one of {WORD_COUNT_STRATEGIES}")
@@ -82,12 +83,8 @@ def word_count(
         salt = F.pmod(F.xxhash64(F.col("_doc"), F.col("word"), F.lit(seed)), F.lit(k))
         partial = tokens.groupBy(salt.cast("int").alias("salt"), "word").agg(one)
     else:
-        partial = (
-            words(docs, text_col)
-            .select(F.spark_partition_id().alias("part"), "word")
-            .groupBy("part", "word")
-            .agg(one)
-        )
+        tokens = docs.select(share_of(id_col, k).alias("part"), F.explode(space_tokens(F.col(text_col))).alias("word"))
+        partial = tokens.groupBy("part", "word").agg(one)
     return partial.groupBy("word").agg(F.sum("n").cast("long").alias("n"))
 
 

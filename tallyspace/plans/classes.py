@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspace.operators import classes
-from tallyspace.operators.partitioning import rebalance
+from tallyspace.operators.partitioning import share_of
 from tallyspace.plans.words import utc_day
+from tallyspace.plans.settings import output_dir
+from tallyspace.session import cut_lineage
+from tallyspace.sources import sinks
 from tallyspace.sources.tables import record_lines
 
 DEFAULT_K = 4
@@ -40,8 +43,8 @@ def class_count_bucketed(spark: SparkSession, data_dir: str, k: int = DEFAULT_K)
 
 def class_count_partitioned(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``(label, n)`` in two rounds: per (one of k partitions, class), then per class."""
-    lines = rebalance(record_lines(spark, data_dir).select("line"), k)
-    return classes.class_count(classes.valid_records(lines, keep=()), strategy="partition", k=k)
+    lines = record_lines(spark, data_dir).select(share_of("line_id", k).alias("part"), "line")
+    return classes.class_count(classes.valid_records(lines, keep=("part",)), strategy="partition", k=k)
 
 
 def bucket_sizes(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
@@ -50,12 +53,8 @@ def bucket_sizes(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> Data
 
 
 def max_partition_size(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """``(n_lines, n_partitions, max_partition_size)`` once all lines are spread over k partitions.
-
-    Only an empty row per line crosses the round-robin shuffle, since sizes need no columns.
-    """
-    spread = rebalance(record_lines(spark, data_dir).select(F.lit(1).alias("_one")), k)
-    sizes = spread.groupBy(F.spark_partition_id().alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    """``(n_lines, n_partitions, max_partition_size)`` with all lines in k shares by their id."""
+    sizes = record_lines(spark, data_dir).groupBy(share_of("line_id", k)).agg(F.count(F.lit(1)).alias("n"))
     return sizes.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_lines"),
         F.lit(k).cast("long").alias("n_partitions"),
@@ -65,7 +64,7 @@ def max_partition_size(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -
 
 def class_summary(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``(label, n, max_partition_size)``: top class and largest of k partitions, in one pass."""
-    lines = rebalance(record_lines(spark, data_dir).select("line"), k)
+    lines = record_lines(spark, data_dir).select(share_of("line_id", k).alias("part"), "line")
     return classes.class_summary(lines)
 
 
@@ -124,27 +123,32 @@ def invalid_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_count_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """The whole class-count job: ``(label, n, position, is_most_frequent)`` per class.
 
-    Lines are spread over k partitions once. Counts by ``record_id mod k`` buckets and the
-    one-pass summary (top class and largest partition) are both computed; the bucketed counts
-    and the summary's top class must agree with the reported rows or the job fails.
+    One pass over the lines counts classes in ``record_id mod k`` buckets, the lines of each of k
+    shares and the invalid lines. What isn't in the result is written beside it, see
+    :func:`class_count_totals`.
     """
-    lines = rebalance(record_lines(spark, data_dir).select("line_id", "line"), k)
-    parsed = classes.parse_records(lines)
-    valid = parsed.filter(F.col("reason").isNull()).select("record_id", "label")
-    counts = classes.class_count(valid, strategy="bucket", k=k)
-    summary = classes.class_summary(parsed.select("line"))
-    ranked = classes.sorted_counts(counts)
-    best = summary.first()  # one row: the top class, its count and the largest partition
-    if best is None:
-        return ranked.select("label", "n", "position", F.lit(False).alias("is_most_frequent"))
-    top = F.lit(best["label"])
-    checked = ranked.select(
-        "label",
-        F.when(~((F.col("label") == top) & (F.col("n") != F.lit(best["n"]))), F.col("n"))
-        .otherwise(F.raise_error(F.lit("class counts disagree with the one-pass summary")))
-        .cast("long")
-        .alias("n"),
-        "position",
-        (F.col("label") == top).alias("is_most_frequent"),
+    lines = record_lines(spark, data_dir).select("line", share_of("line_id", k).alias("part"))
+    parsed = classes.parse_records(lines, keep=("part",)).select(
+        "part", "label", F.col("reason").isNull().alias("valid"), classes.bucket_of("record_id", k).alias("bucket")
+    )
+    counts = cut_lineage(
+        parsed.groupingSets([["valid", "bucket", "label"], ["part"]], "valid", "bucket", "label", "part").agg(
+            F.grouping("part").alias("by_class"), F.count(F.lit(1)).alias("n")
+        )
     )
-    return checked
+    classed = counts.where("by_class = 1 and valid").groupBy("label").agg(F.sum("n").cast("long").alias("n"))
+    total = lambda value: F.coalesce(value, F.lit(0)).cast("long")
+    sinks.commit_snapshot(
+        counts.agg(
+            total(F.sum(F.when(F.expr("by_class = 1 and not valid"), F.col("n")))).alias("n_invalid"),
+            total(F.max(F.when(F.col("by_class") == 0, F.col("n")))).alias("max_partition_size"),
+        ),
+        f"{output_dir(spark)}/class_count_totals",
+    )
+    top = classed.agg(F.min_by("label", F.struct(-F.col("n"), "label"))).scalar()
+    return classes.sorted_counts(classed).select("label", "n", "position", (F.col("label") == top).alias("is_most_frequent"))
+
+
+def class_count_totals(spark: SparkSession) -> DataFrame:
+    """``(n_invalid, max_partition_size)`` of the latest class-count report."""
+    return sinks.read_snapshot(spark, f"{output_dir(spark)}/class_count_totals", "n_invalid long, max_partition_size long")

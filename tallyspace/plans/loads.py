@@ -16,7 +16,7 @@ from tallyspace.operators.documents import distinct_documents
 from tallyspace.operators.points import parse_points
 from tallyspace.plans.settings import output_dir
 from tallyspace.sources import sinks
-from tallyspace.sources.tables import doc_lines, point_lines, record_lines
+from tallyspace.sources.tables import doc_lines, point_lines, read_table, record_lines
 
 OK = "ok"
 QUARANTINE = "quarantine"
@@ -85,6 +85,15 @@ def load_points(spark: SparkSession, data_dir: str, table_path: str | None = Non
     return read_loaded(spark, table_path).select("line_id", "vec", "file_name", "arrived_at")
 
 
+def _landing(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A pattern that matches just the table's path, be it one file or a folder of files.
+
+    A stream over a pattern that matches nothing reads no rows, so a missing table is an error here.
+    """
+    read_table(spark, data_dir, name)
+    return f"{data_dir.rstrip('/')}/{name}.{{parquet}}"
+
+
 def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
     from tallyspace.session import checkpoint_dir
 
@@ -97,7 +106,7 @@ def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     from tallyspace.streaming import word_counts
 
     ckpt, out = _stream_folders(spark, "word_counts")
-    return word_counts(spark, data_dir, ckpt, out, glob="doc_lines*.parquet")
+    return word_counts(spark, _landing(spark, data_dir, "doc_lines"), ckpt, out)
 
 
 def streaming_class_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +114,7 @@ def streaming_class_count(spark: SparkSession, data_dir: str) -> DataFrame:
     from tallyspace.streaming import class_counts
 
     ckpt, out = _stream_folders(spark, "class_counts")
-    return class_counts(spark, data_dir, ckpt, out, glob="record_lines*.parquet")
+    return class_counts(spark, _landing(spark, data_dir, "record_lines"), ckpt, out)
 
 
 def streaming_point_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,4 +122,4 @@ def streaming_point_load(spark: SparkSession, data_dir: str) -> DataFrame:
     from tallyspace.streaming import point_load
 
     ckpt, out = _stream_folders(spark, "point_load")
-    return point_load(spark, data_dir, ckpt, out, glob="point_lines*.parquet")
+    return point_load(spark, _landing(spark, data_dir, "point_lines"), ckpt, out)

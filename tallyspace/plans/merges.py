@@ -13,6 +13,7 @@ table and nothing is counted twice or lost.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark import StorageLevel
@@ -33,13 +34,18 @@ def _committed(spark: SparkSession, state: str) -> dict[str, str]:
     return sinks.log_entries(spark, f"{state}/batches")
 
 
+def _rows(spark: SparkSession, state: str, entries: list[str], columns: str) -> DataFrame:
+    """Rows of log entries with their ``kind``; an entry without rows of a kind has no folder for it."""
+    return sinks.read_entries(spark, f"{state}/batches", entries, f"{columns}, kind string")
+
+
 def current_counts(spark: SparkSession, state: str, key: str) -> DataFrame:
     """The count table as of the last committed day (empty before the first)."""
-    schema = f"{key} string, n long"
     entries = _committed(spark, state)
     if not entries:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{entries[max(entries)]}/kind=count")
+        return spark.createDataFrame([], f"{key} string, n long")
+    rows = _rows(spark, state, [entries[max(entries)]], f"{key} string, n long")
+    return rows.where("kind = 'count'").select(key, "n")
 
 
 def _upsert(spark: SparkSession, state: str, key: str, delta: DataFrame, day: str,
@@ -67,14 +73,26 @@ def _upsert(spark: SparkSession, state: str, key: str, delta: DataFrame, day: st
     return target
 
 
+def _is_applied(committed: dict[str, str], day: str) -> bool:
+    """Whether the day is in the log; days must come in order, as the latest entry is the table."""
+    if committed and day not in committed and day < max(committed):
+        raise ValueError(f"day {day} comes after {max(committed)} was applied")
+    return day in committed
+
+
+def _state_of(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The state folder of a job for one input, so that inputs never share a count table."""
+    return f"{output_dir(spark)}/{job}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def apply_word_batch(spark: SparkSession, lines: DataFrame, state: str, day: str) -> bool:
     """Apply one day's document lines to the word counts; False when the day was applied."""
     committed = _committed(spark, state)
-    if day in committed:
+    if _is_applied(committed, day):
         return False
     docs = distinct_documents(lines)
     if committed:
-        seen = spark.read.schema("doc_id long").parquet(*[f"{p}/kind=key" for p in committed.values()])
+        seen = _rows(spark, state, list(committed.values()), "doc_id long").where("kind = 'key'").select("doc_id")
         docs = docs.join(seen, "doc_id", "left_anti")
     docs = docs.persist()
     _upsert(spark, state, "word", word_count(docs), day, doc_ids=docs.select("doc_id"))
@@ -84,7 +102,7 @@ def apply_word_batch(spark: SparkSession, lines: DataFrame, state: str, day: str
 
 def apply_class_batch(spark: SparkSession, lines: DataFrame, state: str, day: str) -> bool:
     """Apply one day's record lines to the class counts; False when the day was applied."""
-    if day in _committed(spark, state):
+    if _is_applied(_committed(spark, state), day):
         return False
     delta = valid_records(lines, keep=()).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     _upsert(spark, state, "label", delta, day)
@@ -102,7 +120,7 @@ def _on(day: str):
 
 def word_count_merge(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """``(word, n)`` after applying every landing day of ``doc_lines`` in order."""
-    state = state or f"{output_dir(spark)}/word_count_merge"
+    state = state or _state_of(spark, "word_count_merge", data_dir)
     lines = doc_lines(spark, data_dir).select("doc_id", "body", utc_day(F.col("landed_at")).alias("_day"))
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     for day in _days(lines):
@@ -113,7 +131,7 @@ def word_count_merge(spark: SparkSession, data_dir: str, state: str | None = Non
 
 def class_count_merge(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """``(label, n)`` after applying every arrival day of ``record_lines`` in order."""
-    state = state or f"{output_dir(spark)}/class_count_merge"
+    state = state or _state_of(spark, "class_count_merge", data_dir)
     lines = record_lines(spark, data_dir).select("line", utc_day(F.col("arrived_at")).alias("_day"))
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     for day in _days(lines):

@@ -7,9 +7,14 @@ vector is present, has the declared dimension and only finite coordinates. Jobs
 
 from __future__ import annotations
 
+import math
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspace.session import cut_lineage
+from tallyspace.operators.hull import outermost
 from tallyspace.operators import diversity, farthest_first, pairs, points as pts
 from tallyspace.sources.tables import point_lines, point_sets
 
@@ -109,9 +114,8 @@ def pairwise_distances(spark: SparkSession, data_dir: str, set_name: str = DEFAU
 
 def diameter_of(points: DataFrame) -> DataFrame:
     """``(n_points, diameter)``: the exact diameter, 0 below two points."""
-    plan = pairs.PrunePlan(points)
-    n = plan.n
-    far = pairs.farthest_pair_pruned(points, plan=plan)
+    n = points.count()
+    far = pairs.farthest_pair_pruned(cut_lineage(outermost(points)))
     return far.select(F.sqrt("sqdist").alias("d")).agg(
         F.lit(n).cast("long").alias("n_points"), F.coalesce(F.max("d"), F.lit(0.0)).alias("diameter")
     )
@@ -124,7 +128,7 @@ def diameter_exact(spark: SparkSession, data_dir: str, set_name: str = DEFAULT_S
 
 def farthest_pair(spark: SparkSession, data_dir: str, set_name: str = DEFAULT_SET) -> DataFrame:
     """``(id_a, id_b, dist)``: the pair realizing the diameter, ties to the smallest ids."""
-    far = pairs.farthest_pair_pruned(set_points(spark, data_dir, set_name))
+    far = pairs.farthest_pair_pruned(cut_lineage(outermost(set_points(spark, data_dir, set_name))))
     return far.select("id_a", "id_b", F.sqrt("sqdist").alias("dist"))
 
 
@@ -210,12 +214,14 @@ def diameter_sampled(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, see
 def k_center_diameter_of(points: DataFrame, k: int, seed: int) -> DataFrame:
     """``(n_centers, diameter_estimate)``: exact diameter of the k farthest-first centers."""
     centers, _ = farthest_first.farthest_first(points, k, seed)
-    n = centers.count()
-    far = pairs.farthest_pairs(centers.select("id", "vec"))
-    return far.agg(
-        F.lit(n).cast("long").alias("n_centers"),
-        F.coalesce(F.sqrt(F.max("sqdist")), F.lit(0.0)).alias("diameter_estimate"),
-    )
+    picks = [row.vec for row in centers.select("vec").collect()]  # k rows
+    row = (len(picks), max(_distances(picks), default=0.0))
+    return points.sparkSession.createDataFrame([row], "n_centers long, diameter_estimate double")
+
+
+def _distances(picks: list[list[float]]) -> list[float]:
+    """Distances of all pairs of a small selection, squares summed from left to right."""
+    return [math.sqrt(sum((x - y) ** 2 for x, y in zip(a, b))) for a, b in combinations(picks, 2)]
 
 
 def diameter_k_center(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED,
@@ -340,8 +346,6 @@ def approx_mean_pairwise_distance(spark: SparkSession, data_dir: str, sample_siz
 
 def diameter_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
     """``(n_points, diameter, diameter_sampled, diameter_k_center)`` of the parsed lines."""
-    from tallyspace.session import cut_lineage
-
     points = cut_lineage(line_points(spark, data_dir))
     exact = diameter_of(points)
     sampled = sampled_diameter_of(points, k, seed)
@@ -356,16 +360,14 @@ def diameter_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed
 def diversity_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, n_buckets: int = DEFAULT_L,
                      seed: int = DEFAULT_SEED) -> DataFrame:
     """``(step, point_id, lat, lon, avg_distance)``: the diverse selection of the parsed lines."""
-    from tallyspace.session import cut_lineage
-
     points = cut_lineage(line_points(spark, data_dir))
     chosen = diversity.maximize_diversity(points, k, n_buckets, seed)
     rows = chosen.join(points, "id").select("step", "id", "vec").collect()  # at most k rows
     picked = spark.createDataFrame(
         [(r["step"], r["id"], list(r["vec"])) for r in rows], "step int, point_id long, vec array<double>"
     )
-    score = diversity.selection_diversity(points, [r["id"] for r in rows])
-    avg = score.select("avg_distance").scalar()
+    distances = _distances([r["vec"] for r in sorted(rows, key=lambda r: r["id"])])
+    avg = F.lit(sum(distances) / len(distances) if distances else None).cast("double")
     return picked.select(
         "step", "point_id", F.col("vec")[0].alias("lat"), F.col("vec")[1].alias("lon"), avg.alias("avg_distance")
     )

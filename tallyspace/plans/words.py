@@ -59,8 +59,7 @@ def word_count_salted(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) ->
 
 def word_count_partitioned(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``(word, n)`` in two rounds: per (one of k partitions, word), then per word."""
-    docs = documents(spark, data_dir, n_partitions=k)
-    return text.word_count(docs, strategy="partition", k=k)
+    return text.word_count(documents(spark, data_dir), strategy="partition", k=k)
 
 
 def vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,34 +121,35 @@ def approx_frequent_words(
 def corpus_word_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """The whole word-statistics job in one row.
 
-    Documents are spread over k partitions by the de-duplication shuffle, then counted in one
-    round, with k salts and per partition. The three vocabulary sizes must agree; the row fails
-    with an error if they do not. Columns: ``n_documents, n_tokens, vocabulary_size,
+    Documents are counted in one round, with k salts and in k shares. Vocabulary size, token total
+    and a checksum of all counts must agree; the row fails with an error if they do not. Columns: ``n_documents, n_tokens, vocabulary_size,
     avg_word_length, avg_word_length_exact``.
     """
-    docs = documents(spark, data_dir, n_partitions=k)
+    docs = documents(spark, data_dir)
     plain = text.word_count(docs, "hash")
     salted = text.word_count(docs, "salted", k=k)
     parted = text.word_count(docs, "partition", k=k)
-    sizes = [c.agg(F.count(F.lit(1))).scalar() for c in (plain, salted, parted)]
+    count = F.col("n").cast("long")
+    proof = F.struct(F.count("*").alias("words"), F.sum(count).alias("tokens"), F.bit_xor(F.xxhash64("word", count)).alias("sum"))
+    proofs = [c.agg(proof).scalar() for c in (plain, salted, parted)]
     lengths = text.average_word_length(plain)
     row = spark.range(1).select(
         text.document_count(docs).scalar().cast("long").alias("n_documents"),
         text.token_count(docs).scalar().cast("long").alias("n_tokens"),
-        sizes[0].cast("long").alias("vocabulary_size"),
-        sizes[1].alias("_salted"),
-        sizes[2].alias("_parted"),
+        proofs[0].alias("_plain"),
+        proofs[1].alias("_salted"),
+        proofs[2].alias("_parted"),
         lengths.select("avg_len").scalar().alias("avg_word_length"),
         lengths.select("avg_len_exact").scalar().alias("avg_word_length_exact"),
     )
-    agree = (F.col("vocabulary_size") == F.col("_salted")) & (F.col("vocabulary_size") == F.col("_parted"))
+    agree = F.col("_plain").eqNullSafe(F.col("_salted")) & F.col("_plain").eqNullSafe(F.col("_parted"))
     return row.select(
         F.when(agree, F.col("n_documents"))
         .otherwise(F.raise_error(F.lit("word counts by different routes disagree")))
         .cast("long")
         .alias("n_documents"),
-        "n_tokens",
-        "vocabulary_size",
+        F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens"),
+        F.col("_plain.words").cast("long").alias("vocabulary_size"),
         F.col("avg_word_length").cast("long").alias("avg_word_length"),
         F.col("avg_word_length_exact").cast("double").alias("avg_word_length_exact"),
     )

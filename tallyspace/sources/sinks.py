@@ -67,11 +67,17 @@ def log_entries(spark: SparkSession, log_path: str) -> dict[str, str]:
     return entries
 
 
-def append_entry(df: DataFrame, log_path: str, key: str) -> str:
+def append_entry(df: DataFrame, log_path: str, key: str, partition_by: str | None = None) -> str:
     """Write one log entry for ``key`` unless a finished one exists; returns its folder."""
     existing = log_entries(df.sparkSession, log_path)
     if key in existing:
         return existing[key]
     path = f"{log_path.rstrip('/')}/key={key}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
     return path
+
+
+def read_entries(spark: SparkSession, log_path: str, folders: list[str], schema: str) -> DataFrame:
+    """Rows of log entries whose files may be partitioned by a column of ``schema``."""
+    return spark.read.schema(schema).option("basePath", log_path).parquet(*folders)

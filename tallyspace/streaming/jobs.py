@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyspace.operators.classes import parse_records
+from tallyspace.operators.documents import distinct_documents
 from tallyspace.operators.points import parse_points
 from tallyspace.operators.text import words
 from tallyspace.sources import sinks
@@ -20,11 +21,10 @@ POINT_LINES_SCHEMA = "line_id long, file_name string, line_no long, line string,
 
 def _source(spark: SparkSession, folder: str, schema: str, glob: str | None, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
+    # landing folders usually hold one sub-folder per delivery
+    reader = reader.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    else:
-        # landing folders usually hold one sub-folder per delivery
-        reader = reader.option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -38,32 +38,47 @@ def _trigger(writer, available_now: bool):
 
 def start_word_counts(
     spark: SparkSession, source: str, checkpoint: str, output: str, glob: str | None = None,
-    files_per_batch: int | None = None, replay_horizon: str = "3 days", available_now: bool = True,
+    files_per_batch: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Start the streaming word count over landing files of ``doc_lines`` rows.
 
-    A doc_id seen before adds nothing: copies of a line are identical, landing time included, so
-    de-duplicating within a watermark on ``landed_at`` drops every replay while keeping the state
-    bounded; a replay older than the watermark is dropped as late. Each micro-batch writes its
-    word counts once under its batch id.
+    A doc_id seen before adds nothing, however much later it comes again: each micro-batch leaves
+    out the ids of earlier ones and writes its own ids and word counts once, in one entry under its
+    batch id. A batch that runs again after a failure finds its entry and writes nothing.
     """
     lines = _source(spark, source, DOC_LINES_SCHEMA, glob, files_per_batch)
-    docs = lines.withWatermark("landed_at", replay_horizon).dropDuplicatesWithinWatermark(["doc_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = words(batch.select("body")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-        sinks.append_entry(counts, f"{output}/deltas", str(batch_id))
+        entries = sinks.log_entries(spark, f"{output}/deltas")
+        if str(batch_id) in entries:
+            return
+        docs = distinct_documents(batch)
+        if entries:
+            docs = docs.join(_entry_rows(spark, f"{output}/deltas", entries).where("kind = 'key'").select("doc_id"), "doc_id", "left_anti")
+        docs = docs.persist()
+        counts = words(docs).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        rows = counts.selectExpr("'count' as kind", "word", "n", "cast(null as long) as doc_id").union(
+            docs.selectExpr("'key' as kind", "cast(null as string) as word", "cast(null as long) as n", "doc_id")
+        )
+        sinks.append_entry(rows, f"{output}/deltas", str(batch_id), partition_by="kind")
+        docs.unpersist()
 
-    writer = docs.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
+def _entry_rows(spark: SparkSession, log: str, entries: dict[str, str]) -> DataFrame:
+    """Rows of all entries: word counts (``count``) and the ids of counted documents (``key``)."""
+    return sinks.read_entries(spark, log, list(entries.values()), "word string, n long, doc_id long, kind string")
+
+
 def read_word_counts(spark: SparkSession, output: str) -> DataFrame:
     """``(word, n)``: the counts so far, summed over the committed batches."""
     entries = sinks.log_entries(spark, f"{output}/deltas")
     if not entries:
         return spark.createDataFrame([], "word string, n long")
-    return spark.read.parquet(*entries.values()).groupBy("word").agg(F.sum("n").cast("long").alias("n"))
+    counts = _entry_rows(spark, f"{output}/deltas", entries).where("kind = 'count'")
+    return counts.groupBy("word").agg(F.sum("n").cast("long").alias("n"))
 
 
 def word_counts(spark: SparkSession, source: str, checkpoint: str, output: str, **options) -> DataFrame:
