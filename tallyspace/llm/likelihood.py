@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,7 @@ class Vocabulary:
 
     places: dict[bytes, int]  # words with a count in the table, those with a symbol of their own first
     counts: np.ndarray
+    shares: np.ndarray  # their endings
     own: int  # symbols of single words; then the end, then the endings
     tokens: int
     words: int
@@ -105,12 +107,14 @@ def build_vocabulary(counts: DataFrame, documents: int, own: int = OWN_SYMBOLS,
     n = listed.column("n").to_numpy()
     order = np.lexsort((np.arange(len(n)), -n))
     words = listed.column("word").to_pylist()
+    words = [words[i] for i in order.tolist()]
     shared = counts.where((F.col("n") < own_least) | ~fits).groupBy("ending")
     endings = np.zeros((ENDINGS, 2))
     for row in shared.agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).collect():
         endings[row.ending] = row.tokens, row.words
     return Vocabulary(
-        {words[i]: k for k, i in enumerate(order.tolist())}, n[order].astype(float), int(np.count_nonzero(n >= own_least)),
+        {w: k for k, w in enumerate(words)}, n[order].astype(float), np.array([ending(w) for w in words], np.int64),
+        int(np.count_nonzero(n >= own_least)),
         sum(r.tokens for r in levels) + documents, sum(r.words for r in levels) + (documents > 0), endings, least,
     )
 
@@ -127,21 +131,23 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         get, every, own = v.places.get, np.log10(v.tokens + v.words + 1), v.own
         gain = np.log10(v.counts + 1)
         room = np.log10(v.endings.sum(axis=1) + 1)
-        end_gain = np.log10(v.symbol_counts[own] + 1)
+        ends = v.symbol_counts[own]
+        end_gain, has_end = np.log10(ends + 1), int(ends > 0)
         for batch in batches:
             rows = []
             for text in batch.column("text").cast(pa.binary()):
                 words = (text.as_py() or b"").lower().split()
-                place = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
+                place = np.fromiter(map(get, words, repeat(-1)), np.int64, len(words))
                 symbols = np.append(place, own)
-                known = place >= 0
-                base = gain[place[known]].sum() + end_gain - every * (len(words) + 1)
-                loose = np.flatnonzero((place < 0) | (place >= own))
-                shares = np.fromiter((ending(words[i]) for i in loose), np.int64, len(loose))
-                symbols[loose] = own + 1 + shares
-                within = gain[place[place >= own]].sum() - room[shares].sum()
-                rare = [words[i] for i in np.flatnonzero(~known)]
-                n_known = np.count_nonzero(known) + (v.symbol_counts[own] > 0)
+                listed = place[place >= 0]
+                base = gain[listed].sum() + end_gain - every * (len(words) + 1)
+                outside = np.flatnonzero(place < 0)
+                rare = [words[i] for i in outside.tolist()]
+                symbols[outside] = own + 1 + np.fromiter(map(ending, rare), np.int64, len(rare))
+                shared_symbol = np.flatnonzero(place >= own)
+                symbols[shared_symbol] = own + 1 + v.shares[place[shared_symbol]]
+                within = gain[listed[listed >= own]].sum() - room[symbols[symbols > own] - own - 1].sum()
+                n_known = len(listed) + has_end
                 rows.append((len(words) + 1, n_known, base, within, symbols.astype(np.uint16).tobytes(), rare))
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.binary())]
             columns = [pa.array(list(c), k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)]
