@@ -26,6 +26,7 @@ from tallyspace.sources.tables import read_table
 
 BLOCK_LINES = 3000
 LOOKUP_ROWS = 1000
+TASK_CAPTURES = 5000
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -193,20 +194,17 @@ def read_captures(archive: Archive, wanted: DataFrame, payloads: bool = True) ->
     """
     index = archive.index
     firsts = [row[0] for row in index]
+    tasks = wanted.count() // TASK_CAPTURES + 1
     ship_package(wanted.sparkSession)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [max(0, bisect_right(firsts, k) - 1) for k in batch.column("key").to_pylist()]
-            yield pa.record_batch([batch.column("key"), pa.array(parts, pa.int32())], ["key", "part"])
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, file = None, None
         for batch in batches:
-            keys, parts = batch.column("key").to_pylist(), batch.column("part").to_pylist()
+            keys = batch.column("key").to_pylist()
             for start in range(0, len(keys), LOOKUP_ROWS):
                 found = []
-                for key, number in zip(keys[start : start + LOOKUP_ROWS], parts[start : start + LOOKUP_ROWS]):
+                for key in keys[start : start + LOOKUP_ROWS]:
+                    number = max(0, bisect_right(firsts, key) - 1)
                     if number != part:
                         part, file = number, _IndexFile(*index[number][1:])
                     if place := file.find(key):
@@ -217,8 +215,7 @@ def read_captures(archive: Archive, wanted: DataFrame, payloads: bool = True) ->
     schema = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
     if not index:
         return wanted.sparkSession.createDataFrame([], schema)
-    placed = keys.mapInArrow(place, "key string, part int")
-    return placed.repartition("part").sortWithinPartitions("part", "key").mapInArrow(read, schema)
+    return keys.repartitionByRange(tasks, "key").sortWithinPartitions("key").mapInArrow(read, schema)
 
 
 def _read_ranges(found: list[tuple[str, int, int]], payloads: bool) -> pa.RecordBatch:
