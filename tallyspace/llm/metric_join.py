@@ -24,7 +24,8 @@ from tallyspace.sources.tables import read_table
 CHUNK_ROWS = 8192
 MAX_PIVOTS = 4096
 STREAM_ROWS = 1 << 20
-_STRIP = 1024
+_STRIP = 512
+_FOUND = "node long, root long, others long"
 _SLACK = 1e-4  # single precision finds candidates, double precision decides
 
 
@@ -46,17 +47,21 @@ def _angles(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(vectors @ pivots.T, -1, 1))
 
 
-def close_pairs(vectors: DataFrame, min_cosine: float, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """``(a, b)``: every pair of nodes with a cosine of at least ``min_cosine``, once.
+def range_join(vectors: DataFrame, min_cosine: float, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """``(node, root, others)``: what each compared block of vectors tells of a node with links.
 
-    ``vectors`` holds usable vectors of one length: a unique ``node`` and the array ``vector``.
+    ``others`` sums the ``copies`` of the nodes it is linked with; ``root`` is the smallest node it
+    reaches within the block. Over all blocks every link counts once for each of its ends, and the
+    roots connect what the links connect, in a row per node and block instead of one per link.
+    ``vectors`` holds usable vectors of one length: a unique ``node``, its ``copies`` and the array
+    ``vector``.
     """
     spark, reach = vectors.sparkSession, float(np.arccos(min_cosine))
     ship_package(spark)
     total = vectors.count()
     sample = vectors.orderBy(F.xxhash64("node")).limit(min(MAX_PIVOTS, total // chunk_rows + 1)).collect()
     if not sample:
-        return spark.createDataFrame([], "a long, b long")
+        return spark.createDataFrame([], _FOUND)
     pivots = spark.sparkContext.broadcast(_unit(pa.array([r.vector for r in sample], pa.list_(pa.float64()))))
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,57 +95,77 @@ def close_pairs(vectors: DataFrame, min_cosine: float, chunk_rows: int = CHUNK_R
             for stream in range(lanes):
                 yield _copies(batch, np.arange(len(home)), home, chunk, np.full(len(home), stream), False)
 
-    schema = "cell int, chunk int, lane int, visits boolean, node long, vector array<double>"
-    routed = vectors.select("node", F.col("vector").cast("array<double>")).mapInArrow(route, schema)
+    schema = "cell int, chunk int, lane int, visits boolean, node long, copies long, vector array<double>"
+    routed = vectors.select("node", "copies", F.col("vector").cast("array<double>")).mapInArrow(route, schema)
     tiles = routed.repartition("cell", "chunk", "lane").sortWithinPartitions("cell", "chunk", "lane", "visits")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, resident, ids, settled = None, [], [], None
+        tile, resident, settled = None, [], None
         for batch in filter(len, batches):
             keys = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("cell", "chunk", "lane", "visits")])
             starts = np.flatnonzero(np.any(np.diff(keys, axis=0), axis=1)) + 1
             for start, end in zip([0, *starts], [*starts, len(keys)]):
                 part, key = batch.slice(start, end - start), tuple(keys[start, :3])
-                units, nodes = _unit(part.column("vector")), part.column("node").to_numpy()
+                rows = _unit(part.column("vector")), part.column("node").to_numpy(), part.column("copies").to_numpy()
                 if key != tile:
-                    tile, resident, ids, settled = key, [], [], None
+                    tile, resident, settled = key, [], None
                 if not keys[start, 3]:
-                    resident.append(units)
-                    ids.append(nodes)
+                    resident.append(rows)
                 elif resident:
-                    if settled is None:
-                        whole = np.concatenate(resident)
-                        settled = whole, whole.astype(np.float32), np.concatenate(ids)
-                    yield from _matches(settled, units, nodes, min_cosine)
+                    settled = settled or tuple(map(np.concatenate, zip(*resident)))
+                    yield from _matches(settled, rows, min_cosine)
 
-    return tiles.mapInArrow(compare, "a long, b long")
+    return tiles.mapInArrow(compare, _FOUND)
 
 
 def _copies(batch, rows, cell, chunk, lane, visits: bool) -> pa.RecordBatch:
     full = lambda v, kind: pa.array(np.broadcast_to(v, len(rows)).astype(kind))
     taken = batch.take(pa.array(rows))
     columns = [full(cell, np.int32), full(chunk, np.int32), full(lane, np.int32), full(visits, bool)]
-    names = ["cell", "chunk", "lane", "visits", "node", "vector"]
-    return pa.record_batch([*columns, taken.column("node"), taken.column("vector")], names)
+    names = ["node", "copies", "vector"]
+    return pa.record_batch([*columns, *(taken.column(n) for n in names)], ["cell", "chunk", "lane", "visits", *names])
 
 
-def _matches(resident, units: np.ndarray, nodes: np.ndarray, min_cosine: float) -> Iterator[pa.RecordBatch]:
-    """Links between a chunk's vectors and some that visit it.
+def _matches(resident: tuple, visiting: tuple, min_cosine: float) -> Iterator[pa.RecordBatch]:
+    """Links between a chunk's vectors and some that visit it, summed up per node.
 
     A chunk's own vectors visit it too; of each such pair only one order counts.
     """
-    whole, single, ids = resident
-    at = {int(n): i for i, n in enumerate(ids)}
-    own = np.array([at.get(int(n), -1) for n in nodes])
+    (whole, ids, copies), (units, nodes, weights) = resident, visiting
+    single = whole.astype(np.float32)
+    order = np.argsort(ids)
+    own = order[np.minimum(np.searchsorted(ids, nodes, sorter=order), len(ids) - 1)]
+    own = np.where(ids[own] == nodes, own, -1)
     for start in range(0, len(nodes), _STRIP):
         strip = slice(start, start + _STRIP)
-        i, j = np.nonzero(units[strip].astype(np.float32) @ single.T >= min_cosine - _SLACK)
+        cosine = units[strip].astype(np.float32) @ single.T
+        i, j = np.nonzero(cosine >= min_cosine - _SLACK)
+        sure = cosine[i, j] >= min_cosine + _SLACK
         i += start
-        keep = (own[i] < 0) | (own[i] < j)
+        for part in np.array_split(np.flatnonzero(~sure), np.count_nonzero(~sure) // 50_000 + 1):
+            sure[part] = np.einsum("ij,ij->i", units[i[part]], whole[j[part]]) >= min_cosine
+        keep = sure & ((own[i] < 0) | (own[i] < j))
         i, j = i[keep], j[keep]
-        exact = np.einsum("ij,ij->i", units[i], whole[j]) >= min_cosine
-        if exact.any():
-            yield pa.record_batch([pa.array(nodes[i[exact]]), pa.array(ids[j[exact]])], ["a", "b"])
+        if len(i):
+            ends = np.concatenate([nodes[i], ids[j]])
+            known, place = np.unique(ends, return_inverse=True)
+            left, right = place[: len(i)], place[len(i) :]
+            others = np.bincount(left, copies[j], len(known)) + np.bincount(right, weights[i], len(known))
+            roots = known[_roots(left, right, len(known))]
+            yield pa.record_batch([pa.array(known), pa.array(roots), pa.array(others.astype(np.int64))], ["node", "root", "others"])
+
+
+def _roots(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
+    """The smallest index that each index reaches over the links ``left[k]`` to ``right[k]``."""
+    root = np.arange(count)
+    while True:
+        new = root.copy()
+        np.minimum.at(new, left, root[right])
+        np.minimum.at(new, right, new[left])
+        new = new[new]
+        if np.array_equal(new, root):
+            return root
+        root = new
 
 
 def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
@@ -162,19 +187,17 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
     links = None
     for (length,) in groups.select("length").distinct().orderBy("length").collect():
         firsts = vectors.where(F.size("embedding") == length).join(
-            groups.where(F.col("length") == length).select(F.col("node").alias("vec_id")), "vec_id"
+            groups.where(F.col("length") == length).select(F.col("node").alias("vec_id"), F.col("n").alias("copies")), "vec_id"
         )
-        firsts = materialize(firsts.select(F.col("vec_id").alias("node"), F.col("embedding").alias("vector")), "vectors")
-        found = close_pairs(firsts, min_cosine)
+        firsts = firsts.select(F.col("vec_id").alias("node"), "copies", F.col("embedding").alias("vector"))
+        found = range_join(materialize(firsts, "vectors"), min_cosine)
         links = found if links is None else links.union(found)
     if links is None:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     links = materialize(links, "vector-links")
-    ends = links.union(links.select("b", "a")).toDF("node", "other")
-    sizes = groups.select(F.col("node").alias("other"), "n")
-    linked = ends.join(sizes, "other").groupBy("node").agg(F.sum("n").alias("others"))
+    linked = links.groupBy("node").agg(F.sum("others").alias("others"))
     known = (
-        groups.join(linked, "node", "left").join(connected_components(links), "node", "left")
+        groups.join(linked, "node", "left").join(connected_components(links, "node", "root"), "node", "left")
         .select(
             "h1", "h2", (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
             F.coalesce("component", "node").alias("component_id"),
