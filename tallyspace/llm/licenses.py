@@ -103,6 +103,7 @@ def scan_licenses(files: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
         "folder", "depth", F.array_join(F.slice("parts", 1, F.col("depth")), "/").alias("above")
     )
     nearest = above.join(folders, "above").groupBy("folder").agg(F.max_by("inherited", "depth").alias("inherited"))
+    nearest = materialize(nearest, "folder-licences")  # so that a folder of very many files can be split in the join
     own = notices.select("path", F.struct("license", "similarity", F.col("path").alias("license_path")).alias("own"))
     chosen = F.coalesce("own", "inherited")
     origin = F.when(F.col("own").isNotNull(), "own").when(F.col("inherited").isNotNull(), "inherited")
