@@ -22,13 +22,19 @@ _LOADS = ["bytes", "tokens", "rows"]
 
 
 def pack(loads: np.ndarray, shards: int) -> np.ndarray:
-    """Shard of each row of ``loads`` (items by resources), balancing all resources jointly."""
+    """Shard of each row of ``loads`` (items by resources), balancing all resources jointly.
+
+    Only shards with room left for the item's first resource compete while there are any, so that
+    resource is even whatever the others are like.
+    """
     total = loads.sum(axis=0)
     share = loads / np.where(total > 0, total, 1) * shards
     residual = np.ones((shards, loads.shape[1]))
     chosen = np.zeros(len(loads), np.int64)
     for i in np.argsort(-share.max(axis=1), kind="stable"):
-        best = int(np.argmax(residual @ share[i]))
+        fit = residual @ share[i]
+        room = residual[:, 0] >= share[i, 0]
+        best = int(np.argmax(np.where(room, fit, -np.inf) if room.any() else residual[:, 0]))
         residual[best] -= share[i]
         chosen[i] = best
     return chosen
