@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +78,7 @@ class _Shard:
         self.lengths.append(len(words))
         if not self.shortest or len(words) < self.shortest:
             return
-        ids = np.fromiter((lookup(w, 0) for w in words), np.int64, len(words))
+        ids = np.fromiter(map(lookup, words, repeat(0)), np.int64, len(words))
         edges = np.flatnonzero(np.diff(np.concatenate([[False], ids > 0, [False]]).astype(np.int8)))
         for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
             if end - start >= self.shortest:

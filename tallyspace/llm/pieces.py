@@ -24,7 +24,7 @@ MARKER = "▁"
 _UNKNOWN_PENALTY = 10.0
 _CELLS = 1 << 20
 _GROUP_CHARS = 1 << 20
-_CACHE_CHARS = 1 << 23
+_CACHE_CHARS = 1 << 22
 
 
 class PieceModel:
