@@ -63,3 +63,20 @@ def parse_coordinates(lines: DataFrame, line_col: str = "line", keep: Sequence[s
     return reasoned.select(
         *keep, line_col, F.when(F.col("reason").isNull(), F.array("_x", "_y")).alias("vec"), "reason"
     )
+
+
+def parse_vectors(lines: DataFrame, line_col: str = "line", dim_col: str = "dim", keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns, the line, its dimension and ``vec``, null for an invalid line.
+
+    A line is valid if it has exactly as many fields as ``dim_col`` says, each a finite decimal
+    number by the rules of :func:`parse_coordinates`.
+    """
+    keep = [c for c in keep if c not in (line_col, dim_col)]
+    split = F.split(F.regexp_replace(line_col, r",+\z", ""), ",", -1)
+    fields = lines.select(*keep, line_col, dim_col, F.transform(split, trimmed_field).alias("_f"))
+    number = lambda field: F.when(field.rlike(DECIMAL_PATTERN), field.try_cast("double"))
+    parsed = fields.select(*keep, line_col, dim_col, F.transform("_f", number).alias("_v"))
+    finite = F.forall("_v", lambda x: x.isNotNull() & (F.abs(x) < _INF))
+    return parsed.select(
+        *keep, line_col, dim_col, F.when((F.size("_v") == F.col(dim_col)) & finite, F.col("_v")).alias("vec")
+    )
