@@ -18,7 +18,6 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyspace.llm.storage import materialize, new_file, open_for_read, open_for_write
 from tallyspace.session import scratch_path, ship_package
