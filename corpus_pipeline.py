@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyspace.llm.decontamination import cut_passages
 from tallyspace.llm.pieces import default_model, encode_texts
-from tallyspace.llm.simhash import near_duplicates
-from tallyspace.llm.storage import materialize
+from tallyspace.llm.simhash import drop_copies
+from tallyspace.llm.storage import free_name, materialize
 from tallyspace.llm.toxicity import REJECT_SCORE, learn_toxicity, score_texts
 from tallyspace.sources.tables import read_table
 
@@ -21,14 +21,13 @@ from tallyspace.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the limit, learned from the labels table."""
     model = learn_toxicity(docs, read_table(spark, data_dir, "labels"))
-    scored = score_texts(docs, model, "toxicity score")
-    return scored.where(F.col("toxicity score") < REJECT_SCORE).drop("toxicity score")
+    score = free_name(docs, "toxicity")
+    return score_texts(docs, model, score).where(F.col(score) < REJECT_SCORE).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: that with the smallest id."""
-    copies = near_duplicates(docs, width=3, max_bits=2).where("doc_id <> component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return drop_copies(docs, width=3, max_bits=2)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

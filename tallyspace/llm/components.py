@@ -16,7 +16,7 @@ from tallyspace.llm.storage import materialize
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``(node, component)`` for every node that has a link; ``component`` is its smallest node.
 
-    ``links`` holds one undirected link of two non-negative 64-bit ids per row; repeated links,
+    ``links`` holds one undirected link of two 64-bit ids per row; repeated links,
     both directions and links of a node with itself are allowed. Nodes whose only link is with
     themselves, like nodes without links, get no row.
     """

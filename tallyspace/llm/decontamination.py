@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspace.llm.phrase_index import PhraseIndex
+from tallyspace.llm.storage import materialize
 from tallyspace.session import ship_package
 from tallyspace.sources.tables import read_table
 
@@ -148,13 +149,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
     ``spans`` are the merged word ranges (``first``, ``end`` excluded) inside any occurrence of
     ``window`` consecutive words of an item, or of a whole shorter item; ``items`` are the sorted
-    ids of the items found. Null and empty texts have no words. ``docs`` needs ``doc_id`` (unique)
-    and ``text``.
+    ids of the items found. Null and empty texts have no words. ``docs`` needs ``doc_id`` and
+    ``text``; rows may repeat an id or have none.
     """
     ship_package(docs.sparkSession)
     schema = "doc_id long, n_words long, spans array<struct<first:long,end:long>>, items array<string>"
 
-    def scan(block: Broadcast) -> DataFrame:
+    def scan(texts: DataFrame, block: Broadcast) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kind = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
             for rows, shard in _shards(batches, block.value):
@@ -164,10 +165,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
                 columns.append(pa.array(items, pa.list_(pa.string())))
                 yield pa.record_batch(columns, ["doc_id", "n_words", "spans", "items"])
 
-        return docs.select("doc_id", "text").mapInArrow(run, schema)
+        return texts.select("doc_id", "text").mapInArrow(run, schema)
 
-    found = [scan(block) for block in passage_blocks(benchmark, window)]
-    return found[0] if len(found) == 1 else _merge_blocks(found)
+    blocks = passage_blocks(benchmark, window)
+    if len(blocks) == 1:
+        return scan(docs, blocks[0])
+    rows = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
+    rows = materialize(rows, "numbered-texts")
+    found = _merge_blocks([scan(rows.select(F.col("row").alias("doc_id"), "text"), block) for block in blocks])
+    return rows.select("doc_id", "row").join(found.withColumnRenamed("doc_id", "row"), "row").drop("row")
 
 
 def _merge_blocks(found: list[DataFrame]) -> DataFrame:

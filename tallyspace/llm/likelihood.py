@@ -43,8 +43,11 @@ def ending(word: bytes) -> int:
 
 
 def held_out(column: str = "doc_id") -> Column:
-    """One in seven documents never teaches: crc32 of its id as text leaves remainder 2."""
-    return F.crc32(F.col(column).cast("string").cast("binary")) % 7 == 2
+    """One in seven documents never teaches: crc32 of its id as text leaves remainder 2.
+
+    Neither does a document without an id.
+    """
+    return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % 7 == 2, F.lit(True))
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -164,9 +167,9 @@ def _groups(batches: Iterator[pa.RecordBatch], stretch: int | None) -> Iterator[
     """Symbol sequences, a bounded number of tokens at a time; ``stretch`` cuts long ones."""
     ids, sequences, held = [], [], 0
     for batch in batches:
-        for doc, raw in zip(batch.column("doc_id").to_pylist(), batch.column("symbols")):
+        for row, raw in zip(batch.column("row").to_pylist(), batch.column("symbols")):
             symbols = np.frombuffer(raw.as_py(), np.uint16)
-            ids.append(doc)
+            ids.append(row)
             sequences += [symbols[i : i + stretch] for i in range(0, len(symbols), stretch)] if stretch else [symbols]
             held += len(symbols)
             if held >= _GROUP_TOKENS:
@@ -222,7 +225,7 @@ def _summed_counts(encoded: DataFrame, chain: Chain) -> Chain:
         yield pa.record_batch(rows, ["slice", "counts"])
 
     schema = "slice int, counts binary"
-    parts = encoded.select("doc_id", "symbols").mapInArrow(count, schema)
+    parts = encoded.select("row", "symbols").mapInArrow(count, schema)
     rows = parts.repartition(_SLICES, "slice").mapInArrow(add, schema).collect()
     shared.unpersist()
     if not rows:
@@ -232,15 +235,15 @@ def _summed_counts(encoded: DataFrame, chain: Chain) -> Chain:
 
 
 def sequence_scores(encoded: DataFrame, chain: Chain) -> DataFrame:
-    """``(doc_id, chain)``: log10 probability of each whole symbol sequence."""
+    """``(row, chain)``: log10 probability of each whole symbol sequence."""
     shared = encoded.sparkSession.sparkContext.broadcast(chain)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sequences in _groups(batches, None):
             scores = log_likelihoods(shared.value, sequences) / np.log(10)
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(scores)], ["doc_id", "chain"])
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(scores)], ["row", "chain"])
 
-    return encoded.select("doc_id", "symbols").mapInArrow(run, "doc_id long, chain double")
+    return encoded.select("row", "symbols").mapInArrow(run, "row long, chain double")
 
 
 def score_texts(docs: DataFrame, learns: Column, states: int = STATES, rounds: int = ROUNDS,
@@ -249,21 +252,22 @@ def score_texts(docs: DataFrame, learns: Column, states: int = STATES, rounds: i
 
     The model learns from the rows where ``learns`` holds. A text's tokens are its words and one
     end; null is an empty text. ``base_score`` is the log10 probability under single-word counts,
-    each raised by one, ``score`` that under the hidden Markov model. ``docs`` needs ``doc_id``
-    (unique) and ``text``.
+    each raised by one, ``score`` that under the hidden Markov model. ``docs`` needs ``doc_id`` and
+    ``text``; rows that repeat an id or have none are scored like any other.
     """
     ship_package(docs.sparkSession)
     teaching = docs.where(learns)
     counts = materialize(count_words(teaching), "word-counts")
     vocabulary = build_vocabulary(counts, teaching.count(), own, table)
-    encoded = materialize(encode(docs, vocabulary).withColumn("learns", learns), "encoded-texts")
+    encoded = encode(docs, vocabulary).withColumn("learns", learns).withColumn("row", F.monotonically_increasing_id())
+    encoded = materialize(encoded, "encoded-texts")
     chain = train(encoded.where("learns"), vocabulary.symbol_counts, states, rounds)
 
     outside = counts.where((F.col("n") < vocabulary.least) | (F.octet_length("word") > _LONGEST_WORD))
-    rare = encoded.select("doc_id", F.explode("rare").alias("word")).join(outside, "word")
-    rare = rare.groupBy("doc_id").agg(F.sum(F.log10(F.col("n") + 1)).alias("gain"), F.count("*").alias("more"))
+    rare = encoded.select("row", F.explode("rare").alias("word")).join(outside, "word")
+    rare = rare.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("gain"), F.count("*").alias("more"))
     gain, more = F.coalesce("gain", F.lit(0.0)), F.coalesce("more", F.lit(0))
-    return encoded.drop("symbols", "rare").join(sequence_scores(encoded, chain), "doc_id").join(rare, "doc_id", "left").select(
+    return encoded.drop("symbols", "rare").join(sequence_scores(encoded, chain), "row").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + more).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
         (F.col("base") + gain).alias("base_score"), (F.col("chain") + F.col("within") + gain).alias("score"),

@@ -174,23 +174,20 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
     ``n_links`` counts the other vectors with a cosine of at least ``min_cosine`` in double
     precision; ``component_id`` is the smallest ``vec_id`` reachable over links. Vectors that are
     null, empty or zero, or hold a null or non-finite component, and vectors of different lengths
-    have no links. ``vectors`` needs ``vec_id`` (unique, non-negative) and ``embedding``; other
-    columns are ignored. Equal vectors are joined as one, and count as many.
+    have no links. ``vectors`` needs ``vec_id`` and ``embedding``; other columns are ignored. Equal
+    vectors are joined as one, and count as many. Every row is a vector of its own, also when rows
+    repeat an id or have none; a group in which no row has an id has a null ``component_id``.
     """
     fine = usable("embedding")
     keys = [F.when(fine, F.xxhash64("embedding")), F.when(fine, F.xxhash64(F.lit(1), "embedding"))]
-    rows = vectors.select("vec_id", keys[0].alias("h1"), keys[1].alias("h2"), F.size("embedding").alias("length"))
-    groups = materialize(
-        rows.where("h1 is not null").groupBy("h1", "h2", "length").agg(F.min("vec_id").alias("node"), F.count("*").alias("n")),
-        "distinct-vectors",
+    rows = vectors.select("vec_id", keys[0].alias("h1"), keys[1].alias("h2"), F.size("embedding").alias("length"), "embedding")
+    groups = rows.where("h1 is not null").groupBy("h1", "h2", "length").agg(
+        F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.any_value("embedding").alias("vector")
     )
+    groups = materialize(groups.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
     links = None
     for (length,) in groups.select("length").distinct().orderBy("length").collect():
-        firsts = vectors.where(F.size("embedding") == length).join(
-            groups.where(F.col("length") == length).select(F.col("node").alias("vec_id"), F.col("n").alias("copies")), "vec_id"
-        )
-        firsts = firsts.select(F.col("vec_id").alias("node"), "copies", F.col("embedding").alias("vector"))
-        found = range_join(materialize(firsts, "vectors"), min_cosine)
+        found = range_join(groups.where(F.col("length") == length).select("node", "copies", "vector"), min_cosine)
         links = found if links is None else links.union(found)
     if links is None:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
@@ -199,10 +196,11 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
     known = (
         groups.join(linked, "node", "left").join(connected_components(links, "node", "root"), "node", "left")
         .select(
-            "h1", "h2", (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-            F.coalesce("component", "node").alias("component_id"),
+            "h1", "h2", "first", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
+            F.coalesce("component", "node").alias("root"),
         )
     )
+    known = known.join(known.groupBy("root").agg(F.min("first").alias("component_id")), "root").drop("root", "first")
     return rows.join(known, ["h1", "h2"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     )
@@ -211,4 +209,4 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole embeddings table; ``kept`` marks one vector of each."""
     found = near_duplicates(read_table(spark, data_dir, "embeddings"))
-    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

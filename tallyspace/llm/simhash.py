@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspace.llm.components import connected_components
-from tallyspace.llm.storage import materialize
+from tallyspace.llm.storage import free_name, materialize
 from tallyspace.session import ship_package
 from tallyspace.sources.tables import read_table
 
@@ -124,18 +124,37 @@ def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataF
 
     ``component_id`` is the smallest ``doc_id`` reachable over links between fingerprints that
     differ in at most ``max_bits`` bits. Null and empty texts have fingerprint 0 and link like any
-    other. ``docs`` needs ``doc_id`` (unique, non-negative) and ``text``; an empty table gives an
-    empty result.
+    other. ``docs`` needs ``doc_id`` and ``text``. Rows may repeat an id or have none; a group in
+    which no row has an id has a null ``component_id``. An empty table gives an empty result.
     """
     prints = materialize(with_fingerprints(docs, width), "fingerprints")
-    nodes = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    found = connected_components(close_pairs(nodes, max_bits))
-    groups = nodes.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
+    nodes = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    found = connected_components(close_pairs(nodes.select("bits", F.col("bits").alias("node")), max_bits))
+    rooted = nodes.join(found.withColumnRenamed("node", "bits"), "bits", "left").select(
+        "bits", "first", F.coalesce("component", "bits").alias("root")
+    )
+    groups = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").drop("root", "first")
     return prints.join(groups, "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
+def drop_copies(docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataFrame:
+    """One row of each near-duplicate group of ``docs``, with all its columns.
+
+    The row with the smallest ``doc_id`` stays; rows without an id come last, and of rows that repeat
+    an id any one can stay.
+    """
+    row = free_name(docs, "row_number")
+    rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-texts")
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), width, max_bits)
+    groups = materialize(groups.select(F.col("doc_id").alias(row), "component_id"), "numbered-groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    kept = groups.join(rows.select("doc_id", row), row).groupBy("component_id").agg(F.min_by(row, order).alias("kept"))
+    copies = groups.join(kept, "component_id").where(F.col(row) != F.col("kept")).select(row)
+    return rows.join(copies, row, "left_anti").select(docs.columns)
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole documents table."""
     return near_duplicates(read_table(spark, data_dir, "documents"))

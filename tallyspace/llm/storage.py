@@ -24,6 +24,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def new_file(folder: str, suffix: str) -> str:
     """A file name in ``folder`` that no other task attempt uses."""
     return f"{folder.rstrip('/')}/{uuid.uuid4().hex}{suffix}"

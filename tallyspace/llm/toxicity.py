@@ -161,8 +161,11 @@ def score_texts(docs: DataFrame, classifier: Classifier, name: str = "score") ->
 
 
 def held_out(column: str = "doc_id") -> Column:
-    """One in three documents never teaches: crc32 of its id as text leaves remainder 1."""
-    return F.crc32(F.col(column).cast("string").cast("binary")) % 3 == 1
+    """One in three documents never teaches: crc32 of its id as text leaves remainder 1.
+
+    Neither does a document without an id.
+    """
+    return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % 3 == 1, F.lit(True))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Classifier:

@@ -11,10 +11,11 @@ from __future__ import annotations
 import base64
 import hashlib
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,22 +34,31 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 def capture_key(url: str, page_id: str) -> Column:
     """Sort key of a capture: ``com,example,www)/path`` and the zero-padded page id.
 
-    Scheme, port, user and fragment are left out; white space is escaped. A null URL sorts first.
+    Scheme, port, user and fragment are left out; white space is escaped. A null URL sorts first. A
+    null id shows as a dash.
     """
     clean = F.regexp_replace(F.coalesce(url, F.lit("")), r"\s", "%20")
     parts = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:]*)(?::\d*)?([^#]*)"
     host = F.array_join(F.reverse(F.split(F.lower(F.regexp_extract(clean, parts, 1)), r"\.")), ",")
-    return F.concat(host, F.lit(")"), F.regexp_extract(clean, parts, 2), F.lit(" "), F.lpad(F.col(page_id).cast("string"), 20, "0"))
+    return F.concat(host, F.lit(")"), F.regexp_extract(clean, parts, 2), F.lit(" "), F.lpad(F.coalesce(F.col(page_id).cast("string"), F.lit("-")), 20, "0"))
 
 
-def _record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def _page_urn(page_id: int | None) -> str:
+    return f"<urn:page:{'' if page_id is None else page_id}>"
+
+
+def _page_of(urn: str) -> int | None:
+    return int(urn[10:-1]) if urn[10:-1] else None
+
+
+def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One WARC record. A revisit keeps the HTTP header, which tells the payload's length."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http if refers_to is not None else http + payload
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Record-ID: {_page_urn(page_id)}",
         f"WARC-Date: {date}",
         f"WARC-Target-URI: {'%20'.join((url or '').split())}",
         f"WARC-Payload-Digest: sha1:{digest}",
@@ -56,7 +66,7 @@ def _record(page_id: int, url: str | None, payload: bytes, digest: str, refers_t
         f"Content-Length: {len(body)}",
     ]
     if refers_to is not None:
-        lines += [f"WARC-Profile: {_PROFILE}", f"WARC-Refers-To: <urn:page:{refers_to}>"]
+        lines += [f"WARC-Profile: {_PROFILE}", f"WARC-Refers-To: {_page_urn(refers_to)}"]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
 
@@ -84,6 +94,7 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, the one with the smallest
     ``page_id`` becomes the response and the others revisit it. A null ``html`` is an empty payload.
+    Rows that repeat a ``page_id`` each get a record; pages without an id are always responses.
     """
     ship_package(pages.sparkSession)
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -168,28 +179,27 @@ class _IndexFile:
         self.firsts, self.ranges = [r[0] for r in rows], [(int(r[1]), int(r[2])) for r in rows]
         self.file, self.open_block, self.lines, self.keys = open_for_read(path), None, [], []
 
-    def find(self, key: str) -> tuple[str, int, int] | None:
-        block = bisect_right(self.firsts, key) - 1
-        if block < 0:
-            return None
+    def find(self, key: str) -> Iterator[tuple[str, int, int]]:
+        """Places of all captures with a key; they can go on over several blocks."""
+        for block in range(max(0, bisect_left(self.firsts, key) - 1), bisect_right(self.firsts, key)):
+            self._open(block)
+            for _, path, offset, length in self.lines[bisect_left(self.keys, key) : bisect_right(self.keys, key)]:
+                yield path, int(offset), int(length)
+
+    def _open(self, block: int) -> None:
         if block != self.open_block:
             offset, length = self.ranges[block]
             self.file.seek(offset)
             text = zlib.decompress(self.file.read(length), 31).decode()
             self.lines = [line.split("\t") for line in text.split("\n")]
             self.keys, self.open_block = [line[0] for line in self.lines], block
-        at = bisect_right(self.keys, key) - 1
-        if at < 0 or self.keys[at] != key:
-            return None
-        _, path, offset, length = self.lines[at]
-        return path, int(offset), int(length)
 
 
 def read_captures(archive: Archive, wanted: DataFrame, payloads: bool = True) -> DataFrame:
     """Look up captures by ``(url, page_id)`` and read their records.
 
     Returns ``(page_id, record_type, refers_to, payload_bytes, payload_digest, payload)`` for those
-    that the archive has. Length and digest of a response are taken from the payload read; those of
+    that the archive has, one row per record. Length and digest of a response are taken from the payload read; those of
     a revisit from its record, and its payload is null. ``payloads=False`` leaves the payload null.
     """
     index = archive.index
@@ -197,19 +207,19 @@ def read_captures(archive: Archive, wanted: DataFrame, payloads: bool = True) ->
     tasks = wanted.count() // TASK_CAPTURES + 1
     ship_package(wanted.sparkSession)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int]]:
         part, file = None, None
         for batch in batches:
-            keys = batch.column("key").to_pylist()
-            for start in range(0, len(keys), LOOKUP_ROWS):
-                found = []
-                for key in keys[start : start + LOOKUP_ROWS]:
-                    number = max(0, bisect_right(firsts, key) - 1)
-                    if number != part:
-                        part, file = number, _IndexFile(*index[number][1:])
-                    if place := file.find(key):
-                        found.append(place)
-                yield _read_ranges(found, payloads)
+            for key in batch.column("key").to_pylist():
+                number = max(0, bisect_right(firsts, key) - 1)
+                if number != part:
+                    part, file = number, _IndexFile(*index[number][1:])
+                yield from file.find(key)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = places(batches)
+        while some := list(islice(found, LOOKUP_ROWS)):
+            yield _read_ranges(some, payloads)
 
     keys = wanted.select(capture_key("url", "page_id").alias("key")).distinct()
     schema = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
@@ -225,12 +235,12 @@ def _read_ranges(found: list[tuple[str, int, int]], payloads: bool) -> pa.Record
             path, file = name, open_for_read(name)
         file.seek(offset)
         fields, http, payload = parse_record(zlib.decompress(file.read(length), 31))
-        page, kind = int(fields["WARC-Record-ID"][10:-1]), fields["WARC-Type"]
+        page, kind = _page_of(fields["WARC-Record-ID"]), fields["WARC-Type"]
         if kind == "response":
             rows.append((page, kind, None, len(payload), base32_digest(payload), payload if payloads else None))
         else:
             digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-            rows.append((page, kind, int(fields["WARC-Refers-To"][10:-1]), int(http["Content-Length"]), digest, None))
+            rows.append((page, kind, _page_of(fields["WARC-Refers-To"]), int(http["Content-Length"]), digest, None))
     kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
     names = ["page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
     columns = zip(*rows) if rows else [[]] * len(kinds)
