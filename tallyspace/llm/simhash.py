@@ -151,7 +151,7 @@ def drop_copies(docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataFrame
     groups = materialize(groups.select(F.col("doc_id").alias(row), "component_id"), "numbered-groups")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
     kept = groups.join(rows.select("doc_id", row), row).groupBy("component_id").agg(F.min_by(row, order).alias("kept"))
-    copies = groups.join(kept, "component_id").where(F.col(row) != F.col("kept")).select(row)
+    copies = groups.join(kept.select(F.col("kept").alias(row)), row, "left_anti").select(row)
     return rows.join(copies, row, "left_anti").select(docs.columns)
 
 
