@@ -7,7 +7,7 @@ binary (UTF-8 byte) order, the default string order of Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspace.functions import rows_where
@@ -188,3 +188,22 @@ def label_variants(counts: DataFrame) -> DataFrame:
         .filter(F.size("variants") >= 2)
         .select("label_key", "variants", "n")
     )
+
+
+def class_history(records: DataFrame, at: str = "arrived_at", line_id: str = "line_id") -> DataFrame:
+    """``(record_id, version, label, valid_from, valid_to, is_current, n_lines)``.
+
+    A record's lines are taken in order of ``at``, then ``line_id``. A line with another class than
+    the line before opens a version; a line that repeats the class only confirms it. Everything is
+    grouped by record, so the rows are shuffled and sorted once.
+    """
+    lines = Window.partitionBy("record_id").orderBy(at, line_id)
+    opens = F.when(F.col("label") == F.lag("label").over(lines), 0).otherwise(1)
+    numbered = records.withColumn("_opens", opens).withColumn("version", F.sum("_opens").over(lines).cast("int"))
+    versions = numbered.groupBy("record_id", "version").agg(
+        F.min("label").alias("label"), F.min(at).alias("valid_from"), F.count(F.lit(1)).alias("n_lines")
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("record_id").orderBy("version"))
+    return versions.withColumn("valid_to", following).select(
+        "record_id", "version", "label", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "n_lines"
+    )

@@ -8,7 +8,7 @@ occurrence, on its way through the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspace.operators.partitioning import share_of
@@ -178,3 +178,49 @@ def word_length_histogram(counts: DataFrame) -> DataFrame:
     return counts.groupBy(F.length("word").cast("int").alias("length")).agg(
         F.count(F.lit(1)).alias("n_words"), F.sum("n").cast("long").alias("n_occurrences")
     )
+
+
+def _documents_with_tokens(docs: DataFrame, text_col: str) -> Column:
+    """The number of documents with at least one token, as a scalar subquery."""
+    return docs.agg(F.count_if(F.size(space_tokens(F.col(text_col))) > 0)).scalar()
+
+
+def document_keywords(docs: DataFrame, k: int = 5, id_col: str = "doc_id", text_col: str = "body") -> DataFrame:
+    """``(doc_id, rank, word, n, score)``: the k words that set each document apart.
+
+    The score is the word's occurrences in the document times ``ln(N / df)``, with N documents that
+    have tokens and df of them containing the word, rounded to 9 decimals; ties go to the smaller
+    word. Documents keep only their best k rows on the way into the final shuffle.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    terms = term_frequencies(docs, id_col, text_col)
+    spread = terms.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
+    rarity = F.ln(_documents_with_tokens(docs, text_col) / F.col("_df"))
+    scored = terms.join(spread, "word").withColumn("score", F.round(F.col("n") * rarity, 9))
+    best = Window.partitionBy("doc_id").orderBy(F.desc("score"), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("doc_id", "rank", "word", "n", "score")
+
+
+def word_associations(docs: DataFrame, share: float = 0.02, id_col: str = "doc_id", text_col: str = "body") -> DataFrame:
+    """``(word_a, word_b, n_both, n_a, n_b, lift)`` for words that share at least ``share`` of the documents.
+
+    Both words of such a pair are in that many documents themselves, so all other words are dropped
+    before pairs are formed. At most (distinct words per document) / ``share`` words remain however
+    many documents there are, and pairs are counted in every map task before they are shuffled.
+    """
+    if not 0 < share <= 1:
+        raise ValueError("share must be in (0, 1]")
+    total = _documents_with_tokens(docs, text_col)
+    terms = docs.select(F.col(id_col).alias("doc_id"), F.explode(F.array_distinct(space_tokens(F.col(text_col)))).alias("word"))
+    common = terms.groupBy("word").agg(F.count(F.lit(1)).alias("_df")).where(F.col("_df") / total >= share)
+    held = terms.join(common, "word").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("word", "_df"))).alias("_w"))
+    firsts = held.select("_w", F.posexplode("_w").alias("_i", "_a"))
+    pairs = firsts.select("_a", F.explode(F.slice("_w", F.col("_i") + 2, F.size("_w"))).alias("_b"))
+    met = pairs.groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") / total >= share)
+    lift = F.col("n_both") * total / (F.col("n_a").cast("double") * F.col("n_b"))
+    return met.select(
+        F.col("_a.word").alias("word_a"), F.col("_b.word").alias("word_b"), "n_both",
+        F.col("_a._df").alias("n_a"), F.col("_b._df").alias("n_b"),
+    ).withColumn("lift", lift)

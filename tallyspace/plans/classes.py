@@ -68,6 +68,11 @@ def class_summary(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> Dat
     return classes.class_summary(lines)
 
 
+def record_class_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(record_id, version, label, valid_from, valid_to, is_current, n_lines)``: each record's classes over time."""
+    return classes.class_history(records(spark, data_dir, keep=("line_id", "arrived_at")))
+
+
 def class_count_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(position, label, n)``: class counts in ascending byte order of the class."""
     return classes.sorted_counts(class_count(spark, data_dir))

@@ -75,6 +75,17 @@ SELECT min(label) AS label_key, list_sort(list(label)) AS variants, sum(n)::BIGI
 FROM counts GROUP BY lower(strip_accents(label)) HAVING count(*) >= 2
 """
 
+RECORD_CLASS_HISTORY_SQL = f"""
+WITH {PARSED}, o AS (
+  SELECT *, (label IS DISTINCT FROM lag(label) OVER w)::INT AS opens FROM recs
+  WINDOW w AS (PARTITION BY record_id ORDER BY arrived_at, line_id)
+),
+v AS (SELECT *, (sum(opens) OVER (PARTITION BY record_id ORDER BY arrived_at, line_id))::INT AS version FROM o),
+g AS (SELECT record_id, version, any_value(label) AS label, min(arrived_at) AS valid_from, count(*)::BIGINT AS n_lines FROM v GROUP BY ALL)
+SELECT record_id, version, label, valid_from, lead(valid_from) OVER r AS valid_to, lead(version) OVER r IS NULL AS is_current, n_lines
+FROM g WINDOW r AS (PARTITION BY record_id ORDER BY version)
+"""
+
 REFERENCE_SQL = {
     "class_label_variants": CLASS_LABEL_VARIANTS_SQL,
     "load_labeled_records": LOAD_LABELED_RECORDS_SQL,
@@ -95,4 +106,5 @@ REFERENCE_SQL = {
     "record_id_conflicts": RECORD_ID_CONFLICTS_SQL,
     "invalid_record_lines": INVALID_RECORD_LINES_SQL,
     "class_count_report": CLASS_COUNT_REPORT_SQL,
+    "record_class_history": RECORD_CLASS_HISTORY_SQL,
 }

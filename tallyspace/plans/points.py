@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyspace.session import cut_lineage
 from tallyspace.operators.hull import outermost
-from tallyspace.operators import diversity, farthest_first, pairs, points as pts
+from tallyspace.operators import areas, clusters, diversity, farthest_first, pairs, points as pts
 from tallyspace.sources.tables import point_lines, point_sets
 
 DEFAULT_SET = "pickups"
@@ -259,6 +259,18 @@ def k_center_assignment(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
     )
 
 
+def k_means_clusters(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED,
+                     set_name: str = DEFAULT_SET) -> DataFrame:
+    """``(cluster, center, n_points, cost)``: clusters around their means with small squared distances."""
+    return clusters.k_means(set_points(spark, data_dir, set_name), k, seed)
+
+
+def dense_areas(spark: SparkSession, data_dir: str, radius: float = 0.00205, share: float = 0.001) -> DataFrame:
+    """``(area_id, n_points, lat, lon)``: busy areas of any shape among the coordinate lines."""
+    found = areas.dense_areas(line_points(spark, data_dir), radius, share)
+    return found.withColumnsRenamed({"x": "lat", "y": "lon"})
+
+
 def coreset(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, n_buckets: int = DEFAULT_L,
             seed: int = DEFAULT_SEED, set_name: str = DEFAULT_SET) -> DataFrame:
     """``(bucket, step, id)``: k farthest-first centers in each bucket vec_id mod L."""

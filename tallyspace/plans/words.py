@@ -92,6 +92,16 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.document_token_counts(documents(spark, data_dir))
 
 
+def document_keywords(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """``(doc_id, rank, word, n, score)``: the k words that characterize each document most."""
+    return text.document_keywords(documents(spark, data_dir), k)
+
+
+def word_associations(spark: SparkSession, data_dir: str, share: float = 0.02) -> DataFrame:
+    """``(word_a, word_b, n_both, n_a, n_b, lift)``: words that often occur in the same documents."""
+    return text.word_associations(documents(spark, data_dir), share)
+
+
 def word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(file_name, word, n)``: word counts within each source file."""
     docs = documents(spark, data_dir, columns=("doc_id", "body", "file_name"))

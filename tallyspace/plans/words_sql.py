@@ -83,6 +83,24 @@ WITH {WORDS}, c AS (SELECT word, count(*) AS n FROM toks GROUP BY word)
 SELECT length(word)::INT AS length, count(*)::BIGINT AS n_words, sum(n)::BIGINT AS n_occurrences FROM c GROUP BY 1
 """
 
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH {WORDS}, tf AS (SELECT doc_id, word, count(*)::BIGINT AS n FROM toks GROUP BY ALL),
+df AS (SELECT word, count(*) AS df FROM tf GROUP BY word),
+scored AS (SELECT doc_id, word, n, round(n * ln((SELECT count(DISTINCT doc_id) FROM tf) / df), 9) AS score FROM tf JOIN df USING (word))
+SELECT doc_id, (row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word))::INT AS rank, word, n, score
+FROM scored QUALIFY rank <= 5
+"""
+
+WORD_ASSOCIATIONS_SQL = f"""
+WITH {WORDS}, t AS (SELECT DISTINCT doc_id, word FROM toks), total AS (SELECT count(DISTINCT doc_id) AS docs FROM t),
+df AS (SELECT word, count(*)::BIGINT AS n FROM t GROUP BY word HAVING n >= (SELECT docs / 50 FROM total)),
+f AS (SELECT doc_id, word, n FROM t JOIN df USING (word))
+SELECT a.word AS word_a, b.word AS word_b, count(*)::BIGINT AS n_both, a.n AS n_a, b.n AS n_b,
+       count(*) * (SELECT docs FROM total) / (a.n::DOUBLE * b.n) AS lift
+FROM f a JOIN f b ON a.doc_id = b.doc_id AND a.word < b.word
+GROUP BY a.word, b.word, a.n, b.n HAVING count(*) >= (SELECT docs / 50 FROM total)
+"""
+
 REFERENCE_SQL = {
     "word_length_histogram": WORD_LENGTH_HISTOGRAM_SQL,
     "load_documents": LOAD_DOCUMENTS_SQL,
@@ -102,4 +120,6 @@ REFERENCE_SQL = {
     "word_count_per_file": WORD_COUNT_PER_FILE_SQL,
     "word_count_per_day": WORD_COUNT_PER_DAY_SQL,
     "corpus_word_report": CORPUS_WORD_REPORT_SQL,
+    "document_keywords": DOCUMENT_KEYWORDS_SQL,
+    "word_associations": WORD_ASSOCIATIONS_SQL,
 }
