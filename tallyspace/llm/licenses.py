@@ -1,7 +1,8 @@
 """Licence scan of a file tree.
 
 Notices are found by the cosine of sparse TF-IDF vectors: each line, paragraph and whole text that
-mentions a licence is compared with known notices. A file without a notice of its own takes the
+mentions a licence is compared with known notices, and so is each run of words as long as a notice
+around the words that mark it, whatever stands before, after or between its lines. A file without a notice of its own takes the
 licence of the nearest directory above it that has a licence file, through joins on paths.
 """
 
@@ -19,6 +20,8 @@ from tallyspace.llm.storage import materialize
 
 MIN_SIMILARITY = 0.8
 _CUE = r"(?i)licen[cs]e|copyright|spdx|permission is hereby|redistribut"
+# Frequent in prose (``mit`` in German), so a notice is looked for by its other words where these suffice.
+_COMMON = set("a an and any are as at be by for from in is it mit not of on or that the this to under with you".split())
 _TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
 _LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)([-_.].*)?$"
 
@@ -35,6 +38,40 @@ def _template_terms() -> tuple[list[tuple[int, str, str, float]], dict[str, floa
     return rows, rarity, math.log(1 + len(texts)) + 1
 
 
+def _places(min_similarity: float) -> dict[str, set[tuple[int, int]]]:
+    """Terms that mark a notice: ``(words before the term, words of the notice)`` for each.
+
+    Every notice has enough of them that a text without any can't reach ``min_similarity``.
+    """
+    rows, _, _ = _template_terms()
+    weights = [{} for _ in templates()]
+    for number, _, term, weight in rows:
+        weights[number][term] = weight
+    places = {}
+    for (_, text), terms in zip(templates(), weights):
+        words, rest = re.findall(_TERM, text.lower()), 1.0
+        for term in sorted(terms, key=lambda t: (t in _COMMON, -terms[t], t)):
+            places.setdefault(term, set()).add((words.index(term), len(words)))
+            rest -= terms[term] ** 2
+            if rest < min_similarity**2 - 1e-9:
+                break
+    return places
+
+
+def _windows(words: str, places: dict[str, set[tuple[int, int]]]) -> Column:
+    """The runs of a column of words that have a marking term where a notice has it."""
+    known = ", ".join(f"'{t}', array({', '.join(f'struct({a}, {n})' for a, n in sorted(p))})" for t, p in places.items())
+    known = F.expr(f"map({known})")
+    marks = F.transform(words, lambda w, i: F.when(w.isin(*places), F.struct(w.alias("term"), i.alias("at"))))
+
+    def around(mark: Column) -> Column:
+        start = lambda place: F.greatest(mark["at"] - place["col1"], F.lit(0)) + 1
+        run = lambda place: F.array_join(F.slice(words, start(place), place["col2"]), " ")
+        return F.transform(F.element_at(known, mark["term"]), run)
+
+    return F.flatten(F.transform(F.filter(marks, lambda m: m.isNotNull()), around))
+
+
 def find_notices(files: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``(path, license, similarity)`` of the best notice in each file that has one.
 
@@ -43,9 +80,10 @@ def find_notices(files: DataFrame, min_similarity: float = MIN_SIMILARITY) -> Da
     spark = files.sparkSession
     text = F.col("text")
     pieces = F.concat(F.split(text, r"\r?\n"), F.split(text, r"\r?\n[ \t]*\r?\n"), F.array(text))
-    passages = files.where(text.rlike(_CUE)).select(
-        "path", F.explode(F.array_distinct(F.filter(pieces, lambda p: p.rlike(_CUE)))).alias("passage")
-    )
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)
+    texts = files.where(text.rlike(_CUE)).select("path", "text", words.alias("words"))
+    found = F.concat(F.filter(pieces, lambda p: p.rlike(_CUE)), _windows("words", _places(min_similarity)))
+    passages = texts.select("path", F.explode(F.array_distinct(found)).alias("passage"))
     passages = passages.select("path", F.sha2("passage", 256).alias("digest"), "passage")
     passages = materialize(passages, "licence-passages")
 

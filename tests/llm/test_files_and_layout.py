@@ -134,3 +134,26 @@ def test_licences_are_found_and_inherited(spark):
         "other/e.py": ("MIT", "own", "other/e.py"),
     }
     assert licenses.scan_licenses(df.limit(0)).collect() == []
+
+
+def licences_of(spark, texts):
+    """The licence found in each text; the texts are made up for the tests."""
+    files = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "path string, text string")
+    found = {r.path: r.license for r in licenses.find_notices(files).collect()}
+    return [found.get(str(i)) for i in range(len(texts))]
+
+
+def test_notices_are_found_among_other_words(spark):
+    header = [
+        "Frobnicator, a tool for made-up tests", "Copyright (C) 2020 Foo Bar", "",
+        "This program is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by",
+        "the Free Software Foundation, either version 3 of the License, or", "(at your option) any later version.", "",
+        "This program is distributed in the hope that it will be useful.",
+    ]
+    texts = [
+        "Copyright 2020 Foo. Licensed under the MIT License.",
+        "This file is part of Foo and is released under the MIT License, see the folder above for details and thanks",
+        "/*\n" + "\n".join(f" * {line}" for line in header) + "\n */\nint x;", "\n".join(f"# {line}" for line in header) + "\nx = 1",
+        "Copyright 2020 Foo. A license to walk with the general public, mit Hut.",
+    ]
+    assert licences_of(spark, texts) == ["MIT", "MIT", "GPL-3.0", "GPL-3.0", None]
