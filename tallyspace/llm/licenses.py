@@ -1,7 +1,7 @@
 """Licence scan of a file tree.
 
-Notices are found by the cosine of sparse TF-IDF vectors: each line, paragraph and whole text that
-mentions a licence is compared with known notices, and so is each run of words as long as a notice
+Notices are found by the cosine of sparse TF-IDF vectors: each line, paragraph and whole text with
+a word that marks a known notice is compared with the notices, and so is each run of words as long as a notice
 around the words that mark it, whatever stands before, after or between its lines. A file without a notice of its own takes the
 licence of the nearest directory above it that has a licence file, through joins on paths.
 """
@@ -19,7 +19,6 @@ from tallyspace.llm.license_templates import templates
 from tallyspace.llm.storage import materialize
 
 MIN_SIMILARITY = 0.8
-_CUE = r"(?i)licen[cs]e|copyright|spdx|permission is hereby|redistribut"
 # Frequent in prose (``mit`` in German), so a notice is looked for by its other words where these suffice.
 _COMMON = set("a an and any are as at be by for from in is it mit not of on or that the this to under with you".split())
 _TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
@@ -78,11 +77,13 @@ def find_notices(files: DataFrame, min_similarity: float = MIN_SIMILARITY) -> Da
     Equal passages of different files are compared once. Ties go to the first licence by name.
     """
     spark = files.sparkSession
+    places = _places(min_similarity)
+    marked = f"(?i)(?<![a-z0-9])(?:{'|'.join(re.escape(t) for t in sorted(places))})(?![a-z0-9])"
     text = F.col("text")
     pieces = F.concat(F.split(text, r"\r?\n"), F.split(text, r"\r?\n[ \t]*\r?\n"), F.array(text))
     words = F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)
-    texts = files.where(text.rlike(_CUE)).select("path", "text", words.alias("words"))
-    found = F.concat(F.filter(pieces, lambda p: p.rlike(_CUE)), _windows("words", _places(min_similarity)))
+    texts = files.where(text.rlike(marked)).select("path", "text", words.alias("words"))
+    found = F.concat(F.filter(pieces, lambda p: p.rlike(marked)), _windows("words", places))
     passages = texts.select("path", F.explode(F.array_distinct(found)).alias("passage"))
     passages = passages.select("path", F.sha2("passage", 256).alias("digest"), "passage")
     passages = materialize(passages, "licence-passages")

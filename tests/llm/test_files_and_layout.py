@@ -11,7 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
-from tallyspace.llm import licenses, pieces, sharding, token_files, warc
+from tallyspace.llm import license_templates, licenses, pieces, sharding, token_files, warc
 
 # Made-up texts with odd white space, scripts and characters.
 TEXTS = ["The cat's hat.\n\n  Two  spaces\t", None, "", " ", "日本語 🙂 naïve ▁x", "a" * 5000, "b c " * 40_000, "<|endoftext|> x_y a²3", "q\r\n"]
@@ -157,3 +157,8 @@ def test_notices_are_found_among_other_words(spark):
         "Copyright 2020 Foo. A license to walk with the general public, mit Hut.",
     ]
     assert licences_of(spark, texts) == ["MIT", "MIT", "GPL-3.0", "GPL-3.0", None]
+
+
+def test_every_notice_is_found_alone(spark):
+    names, texts = zip(*license_templates.templates())
+    assert licences_of(spark, texts) == list(names)
