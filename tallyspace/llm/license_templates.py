@@ -4,6 +4,7 @@ from __future__ import annotations
 
 # Short names by SPDX identifier, as they stand in one-line notices.
 NAMES = {
+    "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the AGPLv3"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 license"],
     "BSD-2-Clause": ["the BSD 2-Clause License", "the Simplified BSD License"],
     "BSD-3-Clause": ["the BSD 3-Clause License", "the New BSD License"],
@@ -13,6 +14,7 @@ NAMES = {
     "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
     "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
     "ISC": ["the ISC License"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "the LGPLv2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "the LGPLv3"],
     "MIT": ["the MIT License"],
     "MPL-2.0": ["the Mozilla Public License, v. 2.0"],
@@ -21,18 +23,25 @@ NAMES = {
 # How one-line notices introduce the name.
 OPENINGS = ["Licensed under", "Released under", "This work is licensed under", "SPDX-License-Identifier:"]
 
-# Standard headers and the first paragraph of licence files.
+# Standard headers and the first paragraph of licence files. The BSD licences share theirs; the longer one is told by
+# the clause that only it has.
 NOTICES = {
     "Apache-2.0": [
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, "
+        "REPRODUCTION, AND DISTRIBUTION",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
     "GPL-3.0": [
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc. "
+        "Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version.",
     ],
     "GPL-2.0": [
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991 Copyright (C) 1989, 1991 Free Software Foundation, Inc. "
+        "Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.",
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
         "option) any later version.",
@@ -44,11 +53,61 @@ NOTICES = {
         "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     ],
     "MPL-2.0": [
+        'Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each individual or legal entity that '
+        "creates, contributes to the creation of, or owns Covered Software.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ],
+    "AGPL-3.0": [
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007 Copyright (C) 2007 Free Software Foundation, Inc. "
+        "Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc. "
+        "Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ],
+    "LGPL-2.1": [
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999 Copyright (C) 1991, 1999 Free Software Foundation, Inc. "
+        "Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+        "option) any later version.",
+    ],
+    "BSD-2-Clause": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met:",
+    ],
+    "BSD-3-Clause": [
+        "nor the names of its contributors may be used to endorse or promote products derived from this software "
+        "without specific prior written permission.",
+    ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "CC-BY-4.0": [
+        "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of "
+        'this Creative Commons Attribution 4.0 International Public License ("Public License").',
+    ],
+    "CC-BY-NC-4.0": [
+        "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of "
+        'this Creative Commons Attribution-NonCommercial 4.0 International Public License ("Public License").',
+    ],
+    "CC-BY-SA-4.0": [
+        "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of "
+        'this Creative Commons Attribution-ShareAlike 4.0 International Public License ("Public License").',
+    ],
 }
 
+# Licences whose text holds all of another's: a text with notices of both is under the longer one.
+EXTENDED = {"BSD-2-Clause": "BSD-3-Clause"}
+
 
 def templates() -> list[tuple[str, str]]:
     """``(license, text)`` of every notice: each name after each opening, and the longer notices."""

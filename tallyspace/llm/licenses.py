@@ -15,7 +15,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspace.llm.license_templates import templates
+from tallyspace.llm.license_templates import EXTENDED, templates
 from tallyspace.llm.storage import materialize
 
 MIN_SIMILARITY = 0.8
@@ -74,7 +74,8 @@ def _windows(words: str, places: dict[str, set[tuple[int, int]]]) -> Column:
 def find_notices(files: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``(path, license, similarity)`` of the best notice in each file that has one.
 
-    Equal passages of different files are compared once. Ties go to the first licence by name.
+    Equal passages of different files are compared once. Ties go to the first licence by name,
+    but a text with notices of a licence and of one that extends it is under the latter.
     """
     spark = files.sparkSession
     places = _places(min_similarity)
@@ -100,20 +101,25 @@ def find_notices(files: DataFrame, min_similarity: float = MIN_SIMILARITY) -> Da
     norms = terms.groupBy("digest").agg(F.sqrt(F.sum(F.col("size") ** 2)).alias("norm"))
     products = terms.join(F.broadcast(known), "term").groupBy("digest", "template", "license")
     best = (
-        products.agg(F.sum(F.col("size") * F.col("weight")).alias("product"))
+        products.agg(F.sum(F.col("size") * F.col("weight")).alias("product"), F.count("*").alias("shared"))
+        .where("shared > 1")  # one word said again and again isn't a notice
         .join(norms, "digest")
         .withColumn("similarity", F.round(F.col("product") / F.col("norm"), 6))
         .where(F.col("similarity") >= min_similarity)
         .groupBy("digest")
         .agg(_best(F.struct("license", "similarity")).alias("best"))
     )
-    return passages.join(best, "digest").groupBy("path").agg(_best(F.col("best")).alias("best")).select("path", "best.*")
+    found = passages.join(best, "digest").groupBy("path")
+    longer = {short: _best(F.when(F.col("best.license") == long, F.col("best"))) for short, long in EXTENDED.items()}
+    found = found.agg(_best(F.col("best")).alias("best"), *[c.alias(short) for short, c in longer.items()])
+    extended = [F.when(F.col("best.license") == short, F.col(f"`{short}`")) for short in longer]
+    return found.select("path", F.coalesce(*extended, "best").alias("best")).select("path", "best.*")
 
 
 def _best(notice: Column) -> Column:
-    """The most similar notice of a group, of equals the first by name."""
+    """The most similar notice of a group, of equals the first by name; nulls don't count."""
     order = F.struct((-notice["similarity"]).alias("s"), notice["license"].alias("l"))
-    return F.min_by(notice, order)
+    return F.min_by(notice, F.when(notice.isNotNull(), order))
 
 
 def _folder(path: str) -> Column:

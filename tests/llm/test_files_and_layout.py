@@ -154,11 +154,25 @@ def test_notices_are_found_among_other_words(spark):
         "Copyright 2020 Foo. Licensed under the MIT License.",
         "This file is part of Foo and is released under the MIT License, see the folder above for details and thanks",
         "/*\n" + "\n".join(f" * {line}" for line in header) + "\n */\nint x;", "\n".join(f"# {line}" for line in header) + "\nx = 1",
-        "Copyright 2020 Foo. A license to walk with the general public, mit Hut.",
+        "Copyright 2020 Foo. A license to walk with the general public, mit Hut.", "mit " * 9,
     ]
-    assert licences_of(spark, texts) == ["MIT", "MIT", "GPL-3.0", "GPL-3.0", None]
+    assert licences_of(spark, texts) == ["MIT", "MIT", "GPL-3.0", "GPL-3.0", None, None]
 
 
 def test_every_notice_is_found_alone(spark):
     names, texts = zip(*license_templates.templates())
     assert licences_of(spark, texts) == list(names)
+
+
+def test_licence_files_without_a_heading(spark):
+    owner = "Copyright (c) 2020, Foo Bar\nAll rights reserved.\n\n"
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n"
+        "1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.\n\n"
+        "2. Redistributions in binary form must reproduce the above copyright notice,\n   this list of conditions and the following disclaimer in the documentation\n"
+        "   and/or other materials provided with the distribution.\n\n"
+    )
+    third = "3. Neither the name of Foo Bar nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission.\n"
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.\n"
+    affero = "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007\n\nCopyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>\nEveryone is permitted to copy and distribute verbatim copies\nof this license document, but changing it is not allowed.\n"
+    assert licences_of(spark, [owner + bsd, owner + bsd + third, owner + isc, affero]) == ["BSD-2-Clause", "BSD-3-Clause", "ISC", "AGPL-3.0"]
