@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspace.llm.phrase_index import PhraseIndex
-from tallyspace.llm.storage import materialize
+from tallyspace.llm.storage import free_name, materialize
 from tallyspace.session import ship_package
 from tallyspace.sources.tables import read_table
 
@@ -153,29 +154,31 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     ``text``; rows may repeat an id or have none.
     """
     ship_package(docs.sparkSession)
-    schema = "doc_id long, n_words long, spans array<struct<first:long,end:long>>, items array<string>"
-
-    def scan(texts: DataFrame, block: Broadcast) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            kind = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
-            for rows, shard in _shards(batches, block.value):
-                spans, items = shard.hits()
-                spans = [[{"first": a, "end": b} for a, b in s] for s in spans]
-                columns = [rows.column("doc_id"), pa.array(shard.lengths, pa.int64()), pa.array(spans, kind)]
-                columns.append(pa.array(items, pa.list_(pa.string())))
-                yield pa.record_batch(columns, ["doc_id", "n_words", "spans", "items"])
-
-        return texts.select("doc_id", "text").mapInArrow(run, schema)
-
     blocks = passage_blocks(benchmark, window)
     if len(blocks) == 1:
-        return scan(docs, blocks[0])
+        return _scan(docs, blocks[0])
     rows = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
     rows = materialize(rows, "numbered-texts")
-    found = _merge_blocks([scan(rows.select(F.col("row").alias("doc_id"), "text"), block) for block in blocks])
+    found = _merge_blocks([_scan(rows.select(F.col("row").alias("doc_id"), "text"), block) for block in blocks])
     return rows.select("doc_id", "row").join(found.withColumnRenamed("doc_id", "row"), "row").drop("row")
 
 
+def _scan(texts: DataFrame, block: Broadcast) -> DataFrame:
+    """What ``find_passages`` returns, for one block of passages."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
+        for rows, shard in _shards(batches, block.value):
+            spans, items = shard.hits()
+            spans = [[{"first": a, "end": b} for a, b in s] for s in spans]
+            columns = [rows.column("doc_id"), pa.array(shard.lengths, pa.int64()), pa.array(spans, kind)]
+            columns.append(pa.array(items, pa.list_(pa.string())))
+            yield pa.record_batch(columns, ["doc_id", "n_words", "spans", "items"])
+
+    schema = "doc_id long, n_words long, spans array<struct<first:long,end:long>>, items array<string>"
+    return texts.select("doc_id", "text").mapInArrow(run, schema)
+
+
 def _merge_blocks(found: list[DataFrame]) -> DataFrame:
     """One row per document from one row per document and block of passages."""
     union = found[0]
@@ -200,9 +203,32 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
     without a passage, null included, stays as it is.
     """
     ship_package(docs.sparkSession)
-    for block in passage_blocks(benchmark, window):
-        docs = docs.mapInArrow(_cutter(block), docs.schema)
-    return docs
+    blocks = passage_blocks(benchmark, window)
+    if len(blocks) == 1:
+        return docs.mapInArrow(_cutter(blocks[0]), docs.schema)
+    row = free_name(docs, "row")
+    rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    texts, rounds = rows.select(F.col(row).alias("doc_id"), "text"), []
+    while True:  # words that a cut brings together can complete another passage, of any block
+        found = _merge_blocks([_scan(texts, block).where("size(spans) > 0") for block in blocks])
+        cut = texts.join(found.select("doc_id", "spans"), "doc_id").mapInArrow(_remove_found, "doc_id long, text string")
+        texts = materialize(cut, "cut-texts")
+        if texts.isEmpty():
+            break
+        rounds.append(texts.withColumn("round", F.lit(len(rounds))))
+    if not rounds:
+        return rows.drop(row)
+    last = reduce(DataFrame.union, rounds).groupBy(F.col("doc_id").alias(row)).agg(F.max_by("text", "round").alias("cut"))
+    last = last.select(row, F.struct("cut").alias(kept := free_name(rows, "kept")))
+    text = F.coalesce(F.col(kept)["cut"], "text").alias("text")
+    return rows.join(last, row, "left").select(*[text if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+
+
+def _remove_found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        pairs = zip(rows.column("text"), rows.column("spans"))
+        texts = [remove_spans(t.as_py(), [(s["first"], s["end"]) for s in spans.as_py()]) for t, spans in pairs]
+        yield pa.record_batch([rows.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 
 
 def _cutter(block: Broadcast):

@@ -134,3 +134,20 @@ def test_words_that_a_cut_joins_are_cut_too(spark):
     bench = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
     text = " ".join(["keep", *head, *ITEM.split(), *tail, "this"])
     assert decontamination.cut_passages(docs(spark, [text]), bench).first().text.split() == ["keep", "this"]
+
+
+def test_blocks_of_passages_cut_the_same_words(spark, monkeypatch):
+    shared = [f"s{i}" for i in range(12)]
+    items = [" ".join([*shared, *(f"q{k}x{i}" for i in range(6))]) for k in range(12)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    inside = [" ".join(["keep", *a.split()[:9], b, *a.split()[9:], "this"]) for a, b in zip(items, items[5:])]
+    table = docs(spark, [f"keep {item} this" for item in items] + inside + [None, "", "keep this"])
+    whole = sorted(decontamination.cut_passages(table, bench).collect(), key=lambda r: r.doc_id)
+    assert all(r.text.split() == ["keep", "this"] for r in whole if r.text)
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 500)
+    assert len(decontamination.passage_blocks(bench)) > 2
+    several = decontamination.cut_passages(table, bench)
+    assert several.columns == table.columns
+    assert sorted(several.collect(), key=lambda r: r.doc_id) == whole
+    clean = table.where("text = 'keep this'")
+    assert decontamination.cut_passages(clean, bench).collect() == clean.collect()
