@@ -71,6 +71,21 @@ def _windows(words: str, places: dict[str, set[tuple[int, int]]]) -> Column:
     return F.flatten(F.transform(F.filter(marks, lambda m: m.isNotNull()), around))
 
 
+def _can_match(
+    passage: Column, known: list[str], places: dict[str, set[tuple[int, int]]], min_similarity: float
+) -> Column:
+    """Whether a passage can reach ``min_similarity``, by its number of words that notices have.
+
+    No word weighs more than one that no notice has, which bounds the cosine. A passage of more than
+    twice the words of the longest notice could only repeat it, and its runs of words show that.
+    """
+    words = F.regexp_extract_all(F.lower(passage), F.lit(_TERM), 0)
+    longest = max(length for found in places.values() for _, length in found)
+    shared = F.size(F.filter(words, lambda w: w.isin(known))).cast("double")
+    room = shared * shared * (1 - min_similarity**2) + 1e-6
+    return (F.size(words) <= 2 * longest) & ((F.size(words) - shared) * min_similarity**2 <= room)
+
+
 def find_notices(files: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``(path, license, similarity)`` of the best notice in each file that has one.
 
@@ -86,10 +101,11 @@ def find_notices(files: DataFrame, min_similarity: float = MIN_SIMILARITY) -> Da
     texts = files.where(text.rlike(marked)).select("path", "text", words.alias("words"))
     found = F.concat(F.filter(pieces, lambda p: p.rlike(marked)), _windows("words", places))
     passages = texts.select("path", F.explode(F.array_distinct(found)).alias("passage"))
+    rows, rarity, other = _template_terms()
+    passages = passages.where(_can_match(F.col("passage"), list(rarity), places, min_similarity))
     passages = passages.select("path", F.sha2("passage", 256).alias("digest"), "passage")
     passages = materialize(passages, "licence-passages")
 
-    rows, rarity, other = _template_terms()
     known = spark.createDataFrame(rows, "template int, license string, term string, weight double")
     weights = spark.createDataFrame(list(rarity.items()), "term string, rarity double")
     terms = passages.groupBy("digest").agg(F.min("passage").alias("passage")).select(
