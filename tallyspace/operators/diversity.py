@@ -1,28 +1,26 @@
 """Diversity maximization: greedy farthest-pair matching and its two-round coreset version.
 
-Greedy matching (Hassin, Rubinstein and Tamir) repeatedly takes the farthest pair of unused
-points. Before its last round at most k-2 points are used, so the pair it takes is always among
-the k-1 farthest partners of one of its ends. The all-pairs pass therefore keeps only each
-point's k-1 farthest partners (n(k-1) rows instead of n^2/2), and the floor(k/2) rounds each scan
-that small table once. The two-round version (Ceccarello, Pietracaprina, Pucci and Upfal) first
-shrinks the input to a per-bucket farthest-first coreset of at most k*L points.
+Greedy matching (Hassin, Rubinstein and Tamir) repeatedly takes the farthest pair of unused points.
+In the plane that pair lies on the hull of the unused points, and as at most k - 2 points are used before
+the last round, only the first k - 1 layers of the points can ever be on it. In other dimensions the pair
+of a round is among the k - 1 farthest partners of one of its ends, so one pass over all pairs keeps
+those. The two-round version (Ceccarello, Pietracaprina, Pucci and Upfal) first shrinks the input to a
+per-bucket farthest-first coreset of at most k*L points.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspace.operators.farthest_first import coreset
-from tallyspace.operators.pairs import distance_sums, farthest_partners
-from tallyspace.session import cut_lineage
-
-
-# Below this many points one tile holds every pair, so the farthest-partners route is cheapest.
-POOL_MIN_POINTS = 2048
-# After so many lower thresholds the free pairs left are close to each other, and pools don't help.
-MAX_POOLS = 12
+from tallyspace.operators.hull import layer_rows, outer_layers
+from tallyspace.operators.pairs import distance_sums, farthest_partners, farthest_two, vector_matrix
 
 
 def greedy_matching(points: DataFrame, k: int = 8, order_col: str = "id") -> DataFrame:
@@ -35,175 +33,65 @@ def greedy_matching(points: DataFrame, k: int = 8, order_col: str = "id") -> Dat
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    spark = points.sparkSession
-    keyed = points.select(F.col(order_col).alias("_o"), F.col("id").alias("_id"), "vec")
-    n = keyed.count()
+    named = points.select(F.col(order_col).alias("_o"), F.col("id").alias("_id"), "vec")
+    n, plane = named.agg(F.count("*"), F.count_if(F.size("vec") == 2)).first()
     if k >= n:
         w = Window.orderBy("_o")  # at most k rows
-        return keyed.select(F.row_number().over(w).cast("int").alias("step"), F.col("_id").alias("id"))
-
-    # At most k points are taken in all, so of equal points only the first k can be among them.
-    copies = Window.partitionBy("vec").orderBy("_o")
-    distinct = keyed.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k).drop("_copy")
-    everything, keyed = keyed, cut_lineage(distinct)
-    n = keyed.count()
-    chosen: list[int] = []
-    pool_done = False
-    if k >= 2 and n > POOL_MIN_POINTS:
-        chosen, pool_done = _match_from_pool(keyed.select(F.col("_o").alias("id"), "vec"), k, n)
-    if k >= 2 and not pool_done:
-        chosen = []
-        partners = farthest_partners(keyed.select(F.col("_o").alias("id"), "vec"), k - 1)
-        pairs = (
-            partners.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b"), "sqdist")
-            .dropDuplicates(["a", "b"])
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        for _ in range(k // 2):
-            best = _best_free(pairs, chosen)
-            if best is None:
-                break
-            chosen += [best["a"], best["b"]]
-        pairs.unpersist()
+        return named.select(F.row_number().over(w).cast("int").alias("step"), F.col("_id").alias("id"))
+    keyed = named.select(F.col("_o").alias("id"), "vec")
+    chosen = [] if k == 1 else _match_layers(keyed, k) if plane == n else _match_partners(keyed, k)
     if k % 2 == 1:
-        rest = everything.filter(~F.col("_o").isin(chosen)) if chosen else everything
-        extra = rest.agg(F.min("_o")).first()[0]
-        if extra is not None:
-            chosen.append(extra)
-    picks = spark.createDataFrame([(i + 1, o) for i, o in enumerate(chosen)], "step int, _o long")
-    return picks.join(everything.select("_o", "_id"), "_o").select("step", F.col("_id").alias("id"))
+        chosen.append(named.where(~F.col("_o").isin(chosen)).agg(F.min("_o")).first()[0])
+    picks = points.sparkSession.createDataFrame([(i + 1, o) for i, o in enumerate(chosen)], "step int, _o long")
+    return named.join(F.broadcast(picks), "_o").select("step", F.col("_id").alias("id"))
 
 
-def _best_free(pairs: DataFrame, chosen: list[int]):
-    free = pairs
-    if chosen:
-        free = pairs.filter(~F.col("a").isin(chosen) & ~F.col("b").isin(chosen))
-    return free.agg(
-        F.min_by(F.struct("a", "b"), F.struct(-F.col("sqdist"), F.col("a"), F.col("b"))).alias("_p")
-    ).first()["_p"]
+def _match_layers(points: DataFrame, k: int) -> list[int]:
+    """The pairs of the plane in the order they are taken; one task peels the outer layers."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [(b.column("id").to_numpy(), vector_matrix(b.column("vec"))) for b in batches if len(b)]
+        if not held:
+            return
+        (ids, places), taken = (np.concatenate(x) for x in zip(*held)), []
+        for _ in range(k // 2):
+            rim = layer_rows(ids, places)
+            taken += farthest_two(ids[rim], places[rim])
+            free = ~np.isin(ids, taken)
+            ids, places = ids[free], places[free]
+        yield pa.record_batch([pa.array(range(len(taken)), pa.int32()), pa.array(taken, pa.int64())], ["at", "id"])
 
-def _seed_threshold(points: DataFrame, k: int, extremes=(), sample: int = 200) -> float:
-    """A guess for the squared distance of the last matched pair.
+    layers = outer_layers(points, depth=k - 1, copies=k)
+    return [r.id for r in sorted(layers.mapInArrow(run, "at int, id long").collect())]  # at most k rows
 
-    Greedy matching on a seeded sample plus the points extreme along the axes (far points are
-    the ones greedy matching takes); a guess that is too high only costs a second pool.
-    """
-    import numpy as np
-
-    from tallyspace.functions.vectors import seeded_rank
-
-    rows = points.orderBy(seeded_rank(7, F.col("id")), "id").limit(sample).select("vec").collect()
-    seen = {tuple(r["vec"]) for r in rows} | {tuple(v) for v in extremes}
-    if len(seen) < 2:
-        return 0.0
-    vecs = np.array(sorted(seen), dtype=float)
-    m = len(vecs)
-    d = np.zeros((m, m))
-    for j in range(vecs.shape[1]):
-        diff = vecs[:, j, None] - vecs[None, :, j]
-        d += diff * diff
-    used = np.zeros(m, dtype=bool)
-    last = 0.0
-    for _ in range(min(k // 2, m // 2)):
-        masked = np.where(used[:, None] | used[None, :] | np.eye(m, dtype=bool), -1.0, d)
-        i, j = np.unravel_index(np.argmax(masked), masked.shape)
-        last = float(masked[i, j])
-        used[i] = used[j] = True
-    return last
-
-
-def _match_from_pool(points: DataFrame, k: int, n: int, max_pool_factor: int = 4):
-    """Greedy rounds over the pool of all pairs at or above a threshold, when that certifies.
-
-    Every pair outside the pool is closer than the threshold, so a round whose best free pool
-    pair reaches the threshold picks the true greedy pair. When a round finds no free pool pair
-    the threshold is lowered and the pool rebuilt; the rounds already certified stay. Returns
-    (picked, True) on success and ([], False) when the pool would not be small, in which case
-    the farthest-partners route is used instead.
-    """
-    from tallyspace.operators.pairs import PrunePlan, PruningIneffective, pairs_at_least
 
-    plan = PrunePlan(points)
-    threshold = _seed_threshold(points, k, plan.extremes)
-    if threshold <= 0.0:
-        return [], False
+def _match_partners(points: DataFrame, k: int) -> list[int]:
+    """The pairs of any space in the order they are taken, from each point's farthest partners."""
+    # At most k points are taken in all, so of equal points only the first k can be among them.
+    copies = Window.partitionBy("vec").orderBy("id")
+    few = points.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k).drop("_copy")
+    partners = farthest_partners(few, k - 1)
+    pairs = partners.select(
+        F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b"), "sqdist"
+    ).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     chosen: list[int] = []
-    limit = max(1_000_000, max_pool_factor * n * max(1, k - 1))
-    for _ in range(MAX_POOLS):
-        try:
-            pool = pairs_at_least(plan, threshold)
-        except PruningIneffective:
-            return [], False
-        if pool is None:
-            threshold /= 4.0
-            continue
-        pool = pool.persist(StorageLevel.MEMORY_AND_DISK)
-        if pool.count() > limit:
-            pool.unpersist()
-            return [], False
-        while len(chosen) < 2 * (k // 2):
-            best = _best_free(pool, chosen)
-            if best is None:
-                break
-            chosen += [best["a"], best["b"]]
-        pool.unpersist()
-        if len(chosen) >= 2 * (k // 2):
-            return chosen, True
-        threshold /= 4.0
-    return [], False
-
-
-def _small_matching(k: int):
-    """Greedy matching of one small group (rows sorted by position) in a single task."""
-    import numpy as np
-    import pyarrow as pa
-
-    def kernel(table: pa.Table) -> pa.Table:
-        order = np.argsort(table.column("_pos").to_numpy(), kind="stable")
-        ids = table.column("id").to_numpy()[order]
-        vecs = np.array(table.column("vec").to_pylist(), dtype=float)[order]
-        m = len(ids)
-        if k >= m:
-            chosen = list(range(m))
-        else:
-            d = np.zeros((m, m))
-            for j in range(vecs.shape[1]):
-                diff = vecs[:, j, None] - vecs[None, :, j]
-                d += diff * diff
-            free = np.ones(m, dtype=bool)
-            upper = np.triu(np.ones((m, m), dtype=bool), 1)
-            chosen = []
-            for _ in range(k // 2):
-                masked = np.where(upper & free[:, None] & free[None, :], d, -1.0)
-                i, j = np.unravel_index(int(np.argmax(masked)), masked.shape)  # first maximum: smallest (i, j)
-                chosen += [int(i), int(j)]
-                free[i] = free[j] = False
-            if k % 2:
-                chosen.append(int(np.flatnonzero(free)[0]))
-        return pa.table({"step": pa.array(range(1, len(chosen) + 1), pa.int32()),
-                         "id": pa.array(ids[chosen], pa.int64())})
-
-    return kernel
+    for _ in range(k // 2):
+        free = pairs.where(~F.col("a").isin(chosen) & ~F.col("b").isin(chosen)) if chosen else pairs
+        chosen += free.agg(F.min_by(F.struct("a", "b"), F.struct(-F.col("sqdist"), "a", "b"))).first()[0]
+    pairs.unpersist()
+    return chosen
 
 
 def maximize_diversity(points: DataFrame, k: int = 8, n_buckets: int = 4, seed: int = 42) -> DataFrame:
     """``(step, id)``: k diverse points from a per-bucket coreset followed by greedy matching.
 
-    Round 1 picks k farthest-first centers in each bucket ``id mod n_buckets``; round 2 runs
-    greedy matching on those at most k*L points, breaking ties in coreset order (bucket, step).
-    The coreset's size is bounded by the parameters, not the data, so round 2 runs as one Arrow
-    task on an executor instead of floor(k/2) tiny jobs.
+    Round 1 picks k farthest-first centers in each bucket ``id mod n_buckets``; round 2 runs greedy
+    matching on those at most k*L points, breaking ties in coreset order (bucket, step). Both rounds are
+    distributed, so ``n_buckets`` can be large.
     """
-    from tallyspace.session import ship_package
-
     core = coreset(points, k, n_buckets, seed)
-    ordered = core.select(
-        F.lit(0).alias("_g"),
-        F.row_number().over(Window.orderBy("bucket", "step")).cast("long").alias("_pos"), "id", "vec",
-    )
-    ship_package(points.sparkSession)
-    return ordered.groupBy("_g").applyInArrow(_small_matching(k), "step int, id long")
+    position = F.row_number().over(Window.orderBy("bucket", "step")).cast("long")  # k*L rows, set by the parameters
+    return greedy_matching(core.select("id", "vec", position.alias("_position")), k, "_position")
 
 
 def selection_diversity(points: DataFrame, ids) -> DataFrame:

@@ -13,9 +13,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspace.functions.vectors import valid_vector
 from tallyspace.session import cut_lineage
-from tallyspace.operators.hull import outermost
 from tallyspace.operators import areas, clusters, diversity, farthest_first, pairs, points as pts
+from tallyspace.operators.diameter import farthest_pairs
 from tallyspace.sources.tables import point_lines, point_sets
 
 DEFAULT_SET = "pickups"
@@ -115,8 +116,7 @@ def pairwise_distances(spark: SparkSession, data_dir: str, set_name: str = DEFAU
 def diameter_of(points: DataFrame) -> DataFrame:
     """``(n_points, diameter)``: the exact diameter, 0 below two points."""
     n = points.count()
-    far = pairs.farthest_pair_pruned(cut_lineage(outermost(points)))
-    return far.select(F.sqrt("sqdist").alias("d")).agg(
+    return farthest_pairs(points).select(F.sqrt("sqdist").alias("d")).agg(
         F.lit(n).cast("long").alias("n_points"), F.coalesce(F.max("d"), F.lit(0.0)).alias("diameter")
     )
 
@@ -128,8 +128,7 @@ def diameter_exact(spark: SparkSession, data_dir: str, set_name: str = DEFAULT_S
 
 def farthest_pair(spark: SparkSession, data_dir: str, set_name: str = DEFAULT_SET) -> DataFrame:
     """``(id_a, id_b, dist)``: the pair realizing the diameter, ties to the smallest ids."""
-    far = pairs.farthest_pair_pruned(cut_lineage(outermost(set_points(spark, data_dir, set_name))))
-    return far.select("id_a", "id_b", F.sqrt("sqdist").alias("dist"))
+    return farthest_pairs(set_points(spark, data_dir, set_name)).select("id_a", "id_b", F.sqrt("sqdist").alias("dist"))
 
 
 def mean_pairwise_distance(spark: SparkSession, data_dir: str, set_name: str = DEFAULT_SET) -> DataFrame:
@@ -143,35 +142,19 @@ def mean_pairwise_distance(spark: SparkSession, data_dir: str, set_name: str = D
     )
 
 
-PER_SET_LOOP_LIMIT = 16
-
-
 def diameter_per_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(set_name, n_points, diameter)`` for every stored set.
+    """``(set_name, n_points, diameter)`` for every stored set, all in one job."""
+    rows = point_sets(spark, data_dir)
+    valid = valid_vector(F.col("vec"), F.col("dim"))
+    sets = rows.groupBy("set_name").agg(F.count_if(valid).alias("n_points"))
+    return _with_diameters(sets, rows.where(valid).select("set_name", F.col("vec_id").alias("id"), "vec"), "set_name")
 
-    With a handful of sets each set gets its own pruned exact diameter; with many sets one
-    grouped job over hashed blocks computes them all.
-    """
-    from tallyspace.functions.vectors import valid_vector
 
-    rows = point_sets(spark, data_dir)
-    valid = rows.filter(valid_vector(F.col("vec"), F.col("dim"))).select(
-        "set_name", F.col("vec_id").alias("id"), "vec"
-    )
-    sets = rows.groupBy("set_name").agg(F.count_if(valid_vector(F.col("vec"), F.col("dim"))).cast("long").alias("n_points"))
-    names = [r["set_name"] for r in sets.select("set_name").limit(PER_SET_LOOP_LIMIT + 1).collect()]
-    if len(names) <= PER_SET_LOOP_LIMIT and None not in names:
-        found = []
-        for name in names:
-            one = valid.filter(F.col("set_name") == F.lit(name)).select("id", "vec")
-            best = pairs.farthest_pair_pruned(one).select(F.sqrt("sqdist").alias("d")).collect()
-            if best:
-                found.append((name, best[0]["d"]))
-        far = spark.createDataFrame(found, "set_name string, d double")
-    else:
-        far = pairs.farthest_pairs(valid, group_cols=["set_name"]).select("set_name", F.sqrt("sqdist").alias("d"))
-    return sets.join(far, "set_name", "left").select(
-        "set_name", "n_points", F.coalesce(F.col("d"), F.lit(0.0)).alias("diameter")
+def _with_diameters(groups: DataFrame, points: DataFrame, key: str) -> DataFrame:
+    """``groups`` with the diameter of each group's points, 0 below two."""
+    far = farthest_pairs(points, [key]).select(F.col(key).alias("_key"), F.sqrt("sqdist").alias("_d"))
+    return groups.join(far, F.equal_null(key, "_key"), "left").select(
+        *groups.columns, F.coalesce("_d", F.lit(0.0)).alias("diameter")
     )
 
 
@@ -187,10 +170,7 @@ def diameter_per_hour(spark: SparkSession, data_dir: str, set_name: str = DEFAUL
         "id", "vec", utc_hour(F.col("captured_at")).alias("hour")
     )
     sizes = points.groupBy("hour").agg(F.count(F.lit(1)).alias("n_points"))
-    far = pairs.farthest_pairs(points, group_cols=["hour"]).select("hour", F.sqrt("sqdist").alias("d"))
-    return sizes.join(far, "hour", "left").select(
-        "hour", "n_points", F.coalesce(F.col("d"), F.lit(0.0)).alias("diameter")
-    )
+    return _with_diameters(sizes, points, "hour")
 
 
 # ---- estimates ------------------------------------------------------------------------------
@@ -305,7 +285,7 @@ def coreset_diameter(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, n_b
     """
     points = set_points(spark, data_dir, set_name)
     core, radius = farthest_first.coreset(points, k, n_buckets, seed, with_radius=True)
-    far = pairs.farthest_pairs(core.select("id", "vec"))
+    far = farthest_pairs(core.select("id", "vec"))
     max_radius = radius.agg(F.coalesce(F.max("radius"), F.lit(0.0))).scalar()
     return far.agg(
         F.coalesce(F.sqrt(F.max("sqdist")), F.lit(0.0)).alias("diameter_estimate"),

@@ -60,31 +60,31 @@ def test_selection_diversity(spark):
     assert one["n_points"] == 1 and one["avg_distance"] is None and one["min_distance"] is None
 
 
+@pytest.mark.parametrize("dim", [1, 2, 3])
 @pytest.mark.parametrize("k", [2, 4, 7])
-def test_pooled_rounds_match_brute_force(spark, k):
+def test_clustered_points_match_brute_force(spark, k, dim):
     rng = random.Random(10 + k)
-    vecs = {i: [rng.choice([0, 0, 5]) + rng.random(), rng.random() * 3] for i in range(90)}
-    df = frame(spark, vecs)
-    picked, done = diversity._match_from_pool(df, k, len(vecs))
-    expected = greedy_matching(vecs, k)
-    if done:
-        assert picked == expected[: 2 * (k // 2)]
-    full = [r["id"] for r in diversity.greedy_matching(df, k).orderBy("step").collect()]
-    assert full == expected
+    vecs = {i: [rng.choice([0, 0, 5]) + round(rng.random(), 1) for _ in range(dim)] for i in range(90)}
+    df = frame(spark, vecs).repartition(5)
+    assert [r["id"] for r in diversity.greedy_matching(df, k).orderBy("step").collect()] == greedy_matching(vecs, k)
 
 
 @pytest.mark.parametrize("k", [1, 2, 5, 8, 40])
-def test_one_task_matching_equals_distributed_matching(spark, k):
+def test_another_order_decides_ties(spark, k):
     from pyspark.sql import functions as F
 
-    from tallyspace.operators.diversity import _small_matching
-
     rng = random.Random(k)
-    vecs = {i * 3: [rng.randint(0, 4), rng.randint(0, 4)] for i in range(30)}
-    df = frame(spark, vecs).withColumn("_pos", (F.col("id") / 3).cast("long"))
-    one = df.withColumn("_g", F.lit(0)).groupBy("_g").applyInArrow(_small_matching(k), "step int, id long")
-    got = [r["id"] for r in one.orderBy("step").collect()]
-    assert got == [r["id"] for r in diversity.greedy_matching(df, k, order_col="_pos").orderBy("step").collect()]
+    vecs = {i: [rng.randint(0, 4), rng.randint(0, 4)] for i in range(30)}
+    df = frame(spark, vecs).withColumn("place", 100 - F.col("id"))
+    got = [r["id"] for r in diversity.greedy_matching(df, k, order_col="place").orderBy("step").collect()]
+    assert got == [100 - i for i in greedy_matching({100 - i: v for i, v in vecs.items()}, k)]
+
+
+def test_many_buckets(spark):
+    rng = random.Random(5)
+    df = frame(spark, {i: [rng.random(), rng.random(), rng.random()] for i in range(3000)})
+    found = diversity.maximize_diversity(df, 6, 1000, 42).collect()  # nearly every point is in the coreset
+    assert len({r["id"] for r in found}) == 6
 
 
 @pytest.mark.parametrize("k", [3, 4])

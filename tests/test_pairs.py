@@ -1,4 +1,4 @@
-"""The tiled pair kernels against brute force, across several tiles and with duplicates."""
+"""Work over all pairs and farthest pairs against brute force, across several blocks and with copies."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 
 from tallyspace.operators import pairs
+from tallyspace.operators.diameter import farthest_pairs
 from tests.geometry_helpers import sqdist
 
 
@@ -27,24 +29,31 @@ def frame(spark, vecs):
     return spark.createDataFrame([(i, v) for i, v in vecs.items()], "id long, vec array<double>")
 
 
-@pytest.mark.parametrize("n, dim, block", [(1, 2, 4), (2, 2, 4), (37, 2, 8), (60, 3, 16), (25, 16, 64)])
-def test_kernels_match_brute_force(spark, n, dim, block):
+def farthest(vecs):
+    """The first of the farthest pairs as (id_a, id_b, squared distance), or None."""
+    found = [(min(a, b), max(a, b), sqdist(vecs[a], vecs[b])) for a, b in itertools.combinations(vecs, 2)]
+    return min(found, key=lambda p: (-p[2], p[0], p[1]), default=None)
+
+
+@pytest.mark.parametrize("n, dim, block", [(1, 2, 8), (2, 2, 8), (37, 2, 16), (60, 3, 30), (25, 16, 4000), (50, 2, 9)])
+def test_kernels_match_brute_force(spark, monkeypatch, n, dim, block):
+    monkeypatch.setattr(pairs, "STRIP_PAIRS", 64)  # several strips per block
     vecs = random_points(n, dim, seed=n, dup_every=5)
     df = frame(spark, vecs)
     all_pairs = [(min(a, b), max(a, b), sqdist(vecs[a], vecs[b])) for a, b in itertools.combinations(vecs, 2)]
 
-    far = pairs.farthest_pairs(df, block_rows=block).collect()
+    far = pairs.farthest_of_all(df, block_cells=block).collect()
     if all_pairs:
         best = min(all_pairs, key=lambda p: (-p[2], p[0], p[1]))
         assert (far[0]["id_a"], far[0]["id_b"], far[0]["sqdist"]) == best
     else:
         assert far == []
 
-    sums = pairs.distance_sums(df, block_rows=block).first()
+    sums = pairs.distance_sums(df, block_cells=block).first()
     assert sums["n_pairs"] == len(all_pairs)
     assert math.isclose(sums["sum_dist"], sum(math.sqrt(p[2]) for p in all_pairs), rel_tol=1e-12, abs_tol=1e-12)
 
-    got = sorted((r["id_a"], r["id_b"], r["dist"]) for r in pairs.all_pairs(df, block_rows=block).collect())
+    got = sorted((r["id_a"], r["id_b"], r["dist"]) for r in pairs.all_pairs(df, block_cells=block).collect())
     assert got == sorted((a, b, math.sqrt(d)) for a, b, d in all_pairs)
 
 
@@ -53,21 +62,26 @@ def test_farthest_partners_match_brute_force(spark, m):
     vecs = random_points(40, 2, seed=3, dup_every=4)
     df = frame(spark, vecs)
     got = {}
-    for r in pairs.farthest_partners(df, m, block_rows=8).collect():
+    for r in pairs.farthest_partners(df, m, block_cells=16).collect():
         got.setdefault(r["id"], []).append((r["partner"], r["sqdist"]))
     for i, v in vecs.items():
         ranked = sorted(((j, sqdist(v, w)) for j, w in vecs.items() if j != i), key=lambda t: (-t[1], t[0]))[:m]
         assert sorted(got[i], key=lambda t: (-t[1], t[0])) == ranked
 
 
-def test_grouped_maximum(spark):
-    vecs = random_points(30, 2, seed=9)
-    rows = [(i, v, "g%d" % (pos % 3)) for pos, (i, v) in enumerate(vecs.items())]
-    df = spark.createDataFrame(rows, "id long, vec array<double>, g string")
-    got = {r["g"]: r["sqdist"] for r in pairs.farthest_pairs(df, ["g"], block_rows=4).collect()}
-    for g in ("g0", "g1", "g2"):
-        members = [v for i, v, gg in rows if gg == g]
-        assert got[g] == max(sqdist(a, b) for a, b in itertools.combinations(members, 2))
+def test_groups_are_worked_through_together(spark):
+    """Groups of one, of equal points, of several dimensions and without a name."""
+    rows = [(i, v, f"g{i % 3}") for i, v in random_points(200, 2, seed=9, dup_every=6).items()]
+    rows += [(1000 + i, v, "solid") for i, v in random_points(60, 3, seed=2).items()]
+    rows += [(2000 + i, v, None) for i, v in random_points(30, 5, seed=2).items()]
+    rows += [(3000, [1.0, 2.0], "alone")] + [(3100 - i, [1.0, 2.0], "equal") for i in range(5)]
+    df = spark.createDataFrame(rows, "id long, vec array<double>, g string").repartition(3)
+    expected = {g: farthest({i: v for i, v, other in rows if other == g}) for g in {g for _, _, g in rows}}
+    expected = {g: best for g, best in expected.items() if best}
+    for found in (farthest_pairs(df, ["g"]), pairs.farthest_of_all(df, ["g"], block_cells=20)):
+        assert {r.g: (r.id_a, r.id_b, r.sqdist) for r in found.collect()} == expected
+    sums = {r.g: (r.n_pairs, r.min_dist) for r in pairs.distance_sums(df, ["g"], block_cells=20).collect()}
+    assert sums["equal"] == (10, 0.0) and sums["solid"][0] == 60 * 59 // 2 and sums["alone"] == (0, None)
 
 
 def clustered_points(n, dim, seed):
@@ -84,54 +98,34 @@ def clustered_points(n, dim, seed):
     return vecs
 
 
-@pytest.mark.parametrize("n, dim, block", [(2, 1, 4), (50, 1, 4), (120, 2, 8), (90, 3, 5), (40, 16, 4)])
-def test_pruned_farthest_pair_matches_brute_force(spark, n, dim, block):
+@pytest.mark.parametrize("n, dim", [(2, 1), (50, 1), (120, 2), (90, 3), (40, 16)])
+def test_farthest_pair_matches_brute_force(spark, n, dim):
     vecs = clustered_points(n, dim, seed=n + dim)
-    df = frame(spark, vecs)
-    best = min(((min(a, b), max(a, b), sqdist(vecs[a], vecs[b])) for a, b in itertools.combinations(vecs, 2)),
-               key=lambda p: (-p[2], p[0], p[1]))
-    got = pairs.farthest_pair_pruned(df, block_rows=block).collect()
-    assert (got[0]["id_a"], got[0]["id_b"], got[0]["sqdist"]) == best
-
-
-def test_pruned_farthest_pair_of_one_point_and_copies(spark):
-    assert pairs.farthest_pair_pruned(frame(spark, {5: [1.0, 2.0]})).collect() == []
-    got = pairs.farthest_pair_pruned(frame(spark, {3: [1.0, 1.0], 1: [1.0, 1.0], 2: [1.0, 1.0]})).collect()
-    assert (got[0]["id_a"], got[0]["id_b"], got[0]["sqdist"]) == (1, 2, 0.0)
-
-
-@pytest.mark.parametrize("quantile", [0.5, 0.9, 0.99])
-def test_pairs_at_least_match_brute_force(spark, quantile):
-    vecs = clustered_points(80, 2, seed=4)
-    all_sq = sorted(sqdist(vecs[a], vecs[b]) for a, b in itertools.combinations(vecs, 2))
-    threshold = all_sq[int(quantile * (len(all_sq) - 1))]
-    plan = pairs.PrunePlan(frame(spark, vecs), block_rows=6)
-    try:
-        found = pairs.pairs_at_least(plan, threshold, max_work=1.0)
-    except pairs.PruningIneffective:
-        pytest.fail("max_work=1.0 never gives up")
-    got = sorted((r["a"], r["b"], r["sqdist"]) for r in found.collect())
-    expected = sorted((min(a, b), max(a, b), sqdist(vecs[a], vecs[b]))
-                      for a, b in itertools.combinations(vecs, 2) if sqdist(vecs[a], vecs[b]) >= threshold)
-    assert got == expected
-
-
-def test_restriction_keeps_every_far_pair(spark, monkeypatch):
-    monkeypatch.setattr(pairs, "RESTRICT_ABOVE_BLOCKS", 0)
-    vecs = clustered_points(150, 2, seed=12)
-    df = frame(spark, vecs)
-    plan = pairs.PrunePlan(df, block_rows=5)
-    small = plan.restrict(plan.lower_sq)
-    assert small.n < plan.n
-    best = min(((min(a, b), max(a, b), sqdist(vecs[a], vecs[b])) for a, b in itertools.combinations(vecs, 2)),
-               key=lambda p: (-p[2], p[0], p[1]))
-    got = pairs.farthest_pair_pruned(df, block_rows=5).collect()
-    assert (got[0]["id_a"], got[0]["id_b"], got[0]["sqdist"]) == best
-    threshold = sorted(sqdist(vecs[a], vecs[b]) for a, b in itertools.combinations(vecs, 2))[-40]
-    found = sorted((r["a"], r["b"]) for r in pairs.pairs_at_least(plan, threshold, max_work=1.0).collect())
-    expected = sorted((min(a, b), max(a, b)) for a, b in itertools.combinations(vecs, 2)
-                      if sqdist(vecs[a], vecs[b]) >= threshold)
-    assert found == expected
+    assert [tuple(r) for r in farthest_pairs(frame(spark, vecs)).collect()] == [farthest(vecs)]
+
+
+def test_only_points_far_from_the_center_are_compared(spark):
+    from tallyspace.operators.diameter import _far_out
+
+    rng = np.random.default_rng(3)
+    vecs = {i: v.tolist() for i, v in enumerate(rng.normal(size=(2000, 3)))}
+    kept = _far_out(frame(spark, vecs), ())
+    assert kept.count() < 200 and {*farthest(vecs)[:2]} <= {r.id for r in kept.collect()}
+
+
+def test_farthest_pair_of_one_point_and_copies(spark):
+    assert farthest_pairs(frame(spark, {5: [1.0, 2.0]})).collect() == []
+    assert farthest_pairs(frame(spark, {}), []).collect() == []
+    for dim in (2, 3):
+        got = farthest_pairs(frame(spark, {3: [1.0] * dim, 1: [1.0] * dim, 2: [1.0] * dim})).collect()
+        assert [tuple(r) for r in got] == [(1, 2, 0.0)]
+
+
+@pytest.mark.parametrize("blocks", range(1, 8))
+def test_every_two_blocks_meet_once_in_tasks_of_equal_size(spark, blocks):
+    df = frame(spark, random_points(8 * blocks, 1, seed=blocks))
+    found = [(r.id_a, r.id_b) for r in pairs.all_pairs(df, block_cells=8).collect()]
+    assert len(found) == len(set(found)) == 8 * blocks * (8 * blocks - 1) // 2
 
 
 def test_set_with_short_vectors_does_not_fail(spark):
@@ -140,5 +134,5 @@ def test_set_with_short_vectors_does_not_fail(spark):
     from tallyspace.operators.points import set_points
 
     points = set_points(df, "s")
-    got = pairs.farthest_pair_pruned(points, block_rows=4).collect()
+    got = farthest_pairs(points).collect()
     assert got[0]["sqdist"] == max(sqdist(a[3], b[3]) for a, b in itertools.combinations(rows[:30], 2))

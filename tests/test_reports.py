@@ -64,13 +64,24 @@ def test_hull_keeps_the_farthest_pair(spark, seed):
     rng = np.random.default_rng(seed)
     places = rng.integers(-6, 7, (400, 2)) * 0.1 if seed else rng.normal(size=(400, 2))
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(places)], "id long, vec array<double>").repartition(3)
-    outer = hull.outermost(df)
+    outer = hull.outer_layers(df)
     assert outer.count() < 200
-    assert pairs.farthest_pairs(outer).collect() == pairs.farthest_pairs(df).collect()
+    assert pairs.farthest_of_all(outer).collect() == pairs.farthest_of_all(df).collect()
 
 
-def test_hull_of_equal_points_and_other_dimensions(spark):
-    df = spark.createDataFrame([(i, [1.0, 1.0]) for i in range(5)], "id long, vec array<double>").coalesce(1)
-    assert sorted(r.id for r in hull.outermost(df).collect()) == [0, 1]
-    df = spark.createDataFrame([(i, [1.0, 1.0, float(i)]) for i in range(5)], "id long, vec array<double>")
-    assert hull.outermost(df).count() == 5
+def test_layers_hold_every_corner_left_after_removals(spark, monkeypatch):
+    monkeypatch.setattr(hull, "HELD_ROWS", 50)  # outlines are reduced again and again
+    rng = np.random.default_rng(7)
+    places = {i: v.tolist() for i, v in enumerate(rng.integers(0, 12, (500, 2)).astype(float) + 1e6)}
+    df = spark.createDataFrame(list(places.items()), "id long, vec array<double>").repartition(4)
+    kept = {r.id for r in hull.outer_layers(df, depth=5, copies=9).collect()}
+    ids = np.array(list(places))
+    for _ in range(4):  # the corners of what is left, taken away one by one
+        corners = ids[hull.layer_rows(ids, np.array([places[i] for i in ids]), copies=1)]
+        assert set(corners.tolist()) <= kept
+        ids = ids[ids != rng.choice(corners)]
+
+
+def test_hull_of_equal_points(spark):
+    df = spark.createDataFrame([(i, [1.0, 1.0]) for i in range(5)], "id long, vec array<double>")
+    assert sorted(r.id for r in hull.outer_layers(df).collect()) == [0, 1]
