@@ -1,10 +1,17 @@
-"""Documents: one per distinct doc_id of the landed lines."""
+"""Documents: one per distinct doc_id of the landed lines.
+
+Lines can be delivered several times. Jobs that need each document's row drop the extra lines; jobs that
+only count leave the texts where they are and let the lines of a document count once together.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyspace.session import store
 
 
 def distinct_documents(
@@ -31,3 +38,16 @@ def distinct_documents(
     else:
         df = df.repartition(id_col)
     return df.distinct()
+
+
+def with_copies(doc_lines: DataFrame, columns: Sequence[str], id_col: str = "doc_id") -> DataFrame:
+    """``columns`` of every line, and ``copies``: how many lines have its doc_id.
+
+    Only ids are shuffled. The few ids that occur more than once are written to a table, whose size tells
+    Spark whether to send it to all tasks or to join it by a shuffle.
+    """
+    repeated = doc_lines.groupBy(id_col).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
+    lines = doc_lines.select(*dict.fromkeys([id_col, *columns]))
+    return lines.join(store(repeated, "repeated-documents"), id_col, "left").withColumn(
+        "copies", F.coalesce("_copies", F.lit(1))
+    ).drop("_copies")

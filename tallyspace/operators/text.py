@@ -58,9 +58,13 @@ def word_count(
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "body",
+    copies_col: str | None = None,
 ) -> DataFrame:
     """``(word, n)``: occurrences of every distinct token.
 
+    With ``copies_col`` the rows may hold a document several times, that column telling how often; its
+    words still count once.
+
     ``strategy`` picks the route; all give the same table:
 
     * ``hash``: one aggregation by word.
@@ -73,21 +77,34 @@ def word_count(
         raise ValueError(f"strategy must be one of {WORD_COUNT_STRATEGIES}")
     if k < 1:
         raise ValueError("k must be at least 1")
-    one = F.count(F.lit(1)).alias("n")
+    keep = () if copies_col is None else (copies_col,)
     if strategy == "hash":
-        return words(docs, text_col).groupBy("word").agg(one)
+        return _tally(words(docs, text_col, keep), ["word"], copies_col)
     if strategy == "salted":
         tokens = docs.select(
-            F.col(id_col).alias("_doc"), F.explode(space_tokens(F.col(text_col))).alias("word")
+            F.col(id_col).alias("_doc"), *keep, F.explode(space_tokens(F.col(text_col))).alias("word")
         )
         salt = F.pmod(F.xxhash64(F.col("_doc"), F.col("word"), F.lit(seed)), F.lit(k))
-        partial = tokens.groupBy(salt.cast("int").alias("salt"), "word").agg(one)
+        partial = _tally(tokens.withColumn("salt", salt.cast("int")), ["salt", "word"], copies_col)
     else:
-        tokens = docs.select(share_of(id_col, k).alias("part"), F.explode(space_tokens(F.col(text_col))).alias("word"))
-        partial = tokens.groupBy("part", "word").agg(one)
+        tokens = docs.select(
+            share_of(id_col, k).alias("part"), *keep, F.explode(space_tokens(F.col(text_col))).alias("word")
+        )
+        partial = _tally(tokens, ["part", "word"], copies_col)
     return partial.groupBy("word").agg(F.sum("n").cast("long").alias("n"))
 
 
+def _tally(tokens: DataFrame, keys: list[str], copies_col: str | None) -> DataFrame:
+    """``(keys..., n)``: token occurrences; those of a document that is there m times count once.
+
+    Occurrences are summed per number of copies, so each sum is a multiple of it.
+    """
+    if copies_col is None:
+        return tokens.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    sums = tokens.groupBy(*keys, copies_col).agg(F.count(F.lit(1)).alias("_all"))
+    return sums.groupBy(*keys).agg(F.sum(F.expr(f"_all div `{copies_col}`")).cast("long").alias("n"))
+
+
 def vocabulary_size(counts: DataFrame) -> DataFrame:
     """``(n_words)`` from a word-count table: the number of distinct tokens."""
     return counts.agg(F.count(F.lit(1)).alias("n_words"))
@@ -149,9 +166,10 @@ def document_token_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
 
 
-def word_count_by(docs: DataFrame, key: str, text_col: str = "body") -> DataFrame:
+def word_count_by(docs: DataFrame, key: str, text_col: str = "body", copies_col: str | None = None) -> DataFrame:
     """``(key, word, n)``: word counts within each value of ``key`` (a file, a day, ...)."""
-    return words(docs, text_col, keep=(key,)).groupBy(key, "word").agg(F.count(F.lit(1)).alias("n"))
+    keep = (key,) if copies_col is None else (key, copies_col)
+    return _tally(words(docs, text_col, keep), [key, "word"], copies_col)
 
 
 def document_count(docs: DataFrame, text_col: str = "body") -> DataFrame:

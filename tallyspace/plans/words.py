@@ -1,7 +1,8 @@
 """Word-statistics jobs over ``doc_lines``.
 
-A document is a distinct ``doc_id``; lines delivered twice are dropped by one shuffle on
-``doc_id`` that carries only the columns a job needs. Tokens are the space-separated pieces of
+A document is a distinct ``doc_id``. Jobs that count words over many documents leave lines delivered
+twice in place and count them once together; the others drop them by one shuffle on ``doc_id``
+that carries only the columns a job needs. Tokens are the space-separated pieces of
 the body (see :func:`tallyspace.functions.space_tokens`).
 """
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspace.operators import sketches, text
-from tallyspace.operators.documents import distinct_documents
+from tallyspace.operators.documents import distinct_documents, with_copies
 from tallyspace.sources.tables import doc_lines
 
 DEFAULT_K = 4
@@ -28,6 +29,11 @@ def documents(spark: SparkSession, data_dir: str, columns=("doc_id", "body"), n_
     return distinct_documents(doc_lines(spark, data_dir), columns, n_partitions)
 
 
+def counted_lines(spark: SparkSession, data_dir: str, columns=("doc_id", "body")) -> DataFrame:
+    """All landed lines with the given columns and the number of ``copies`` of their document."""
+    return with_copies(doc_lines(spark, data_dir), columns)
+
+
 def document_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(n_documents)``: documents with a non-null body.
 
@@ -49,17 +55,17 @@ def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(word, n)``: occurrences of every token over all documents."""
-    return text.word_count(documents(spark, data_dir))
+    return text.word_count(counted_lines(spark, data_dir), copies_col="copies")
 
 
 def word_count_salted(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``(word, n)`` in two rounds: per (salt in [0, k), word), then per word."""
-    return text.word_count(documents(spark, data_dir), strategy="salted", k=k)
+    return text.word_count(counted_lines(spark, data_dir), "salted", k, copies_col="copies")
 
 
 def word_count_partitioned(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``(word, n)`` in two rounds: per (one of k partitions, word), then per word."""
-    return text.word_count(documents(spark, data_dir), strategy="partition", k=k)
+    return text.word_count(counted_lines(spark, data_dir), "partition", k, copies_col="copies")
 
 
 def vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,15 +110,15 @@ def word_associations(spark: SparkSession, data_dir: str, share: float = 0.02) -
 
 def word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(file_name, word, n)``: word counts within each source file."""
-    docs = documents(spark, data_dir, columns=("doc_id", "body", "file_name"))
-    return text.word_count_by(docs, "file_name").select("file_name", "word", "n")
+    lines = counted_lines(spark, data_dir, ("doc_id", "body", "file_name"))
+    return text.word_count_by(lines, "file_name", copies_col="copies").select("file_name", "word", "n")
 
 
 def word_count_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(day, word, n)``: word counts per UTC day on which the documents were written."""
-    docs = documents(spark, data_dir, columns=("doc_id", "body", "written_at"))
-    docs = docs.withColumn("day", utc_day(F.col("written_at")))
-    return text.word_count_by(docs, "day").select("day", "word", "n")
+    lines = counted_lines(spark, data_dir, ("doc_id", "body", "written_at"))
+    lines = lines.withColumn("day", utc_day(F.col("written_at")))
+    return text.word_count_by(lines, "day", copies_col="copies").select("day", "word", "n")
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:

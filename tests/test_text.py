@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyspace.functions.text import space_tokens
 from tallyspace.operators import text
-from tallyspace.operators.documents import distinct_documents
+from tallyspace.operators.documents import distinct_documents, with_copies
+from tallyspace.plans import words
 
 
 def docs_of(spark, bodies):
@@ -117,3 +118,17 @@ def test_results_do_not_depend_on_layout(spark, sf0001):
     one = sorted(classes.class_count(classes.valid_records(records, keep=())).collect())
     spread = classes.valid_records(records.repartition(6), keep=())
     assert sorted(classes.class_count(spread, "partition").collect()) == one
+
+
+@pytest.mark.parametrize("strategy", ["hash", "salted", "partition"])
+def test_lines_of_a_document_count_once_together(spark, strategy):
+    rows = [(i, f"a b{i % 3} a") for i in range(9) for _ in range(i % 4 + 1)] + [(99, None)] * 2
+    lines = spark.createDataFrame(rows, "doc_id long, body string").repartition(3)
+    counted = text.word_count(with_copies(lines, ["body"]), strategy, copies_col="copies")
+    assert sorted(counted.collect()) == sorted(text.word_count(distinct_documents(lines)).collect())
+
+
+def test_counting_words_shuffles_no_texts(spark, sf0001):
+    plan = words.word_count(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and all("word#" in line for line in exchanges)
