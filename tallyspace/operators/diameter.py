@@ -7,14 +7,16 @@ at least L - R from the center. All groups of a set are worked through in the sa
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspace.functions.vectors import distance
 from tallyspace.operators.hull import outer_layers
-from tallyspace.operators.pairs import beside_group, farthest_of_all
+from tallyspace.operators.pairs import beside_group, farthest_of_all, farthest_two, squared_distances, vector_matrix
 from tallyspace.session import store
 
 _SLACK = 1e-9
@@ -38,6 +40,24 @@ def farthest_pairs(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return farthest_of_all(store(ends[0] if len(ends) == 1 else ends[0].union(ends[1]), "outermost-points"), keys)
 
 
+def plane_outline(points: DataFrame) -> DataFrame:
+    """``(id, vec, sqdist)``: corners of the hull of points in the plane, each with the squared diameter.
+
+    The outline stands for its points: that of some outlines together is that of all their points.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if len(b)]
+        if held:
+            ids, places = (np.concatenate(x) for x in zip(*((np.asarray(b["id"]), vector_matrix(b["vec"])) for b in held)))
+            a, b = farthest_two(ids, places) if len(ids) > 1 else (ids[0], ids[0])
+            square = squared_distances(places[ids == a][:1], places[ids == b][:1])[0, 0]
+            for batch in held:
+                yield pa.record_batch([*batch.columns, pa.array(np.full(len(batch), square))], ["id", "vec", "sqdist"])
+
+    return outer_layers(points).mapInArrow(run, "id long, vec array<double>, sqdist double")
+
+
 def _far_out(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The points that are far enough from a center to be an end of the longest distance.
 

@@ -51,3 +51,10 @@ def with_copies(doc_lines: DataFrame, columns: Sequence[str], id_col: str = "doc
     return lines.join(store(repeated, "repeated-documents"), id_col, "left").withColumn(
         "copies", F.coalesce("_copies", F.lit(1))
     ).drop("_copies")
+
+
+def single_lines(doc_lines: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Each document's line once, with all columns; only lines that were repeated are shuffled."""
+    lines = with_copies(doc_lines, doc_lines.columns, id_col)
+    repeated = lines.where("copies > 1").distinct()
+    return lines.where("copies = 1").unionByName(repeated).select(*doc_lines.columns)

@@ -69,7 +69,8 @@ def farthest_first(
                 raise ValueError(f"start id {sid} is not a valid point of group {g}")
             picked[g] = [(1, sid, found[sid][1], None)]
 
-    dim = len(next(iter(picked.values()))[0][2]) if picked else None
+    dims = {len(first[0][2]) for first in picked.values()}
+    dim = dims.pop() if len(dims) == 1 else None
     state = base.withColumn("_sq", F.lit(float("inf")))
     active = set(picked)
     persisted: list[DataFrame] = []
@@ -129,6 +130,8 @@ def farthest_first(
             break
     for df in persisted:
         df.unpersist()
+    if with_radius and radius is None:  # no points
+        radius = spark.createDataFrame([], "_g long, radius double")
 
     rows = [(g, s, i, v, d) for g, entries in picked.items() for (s, i, v, d) in entries]
     schema = "_g long, step int, id long, vec array<double>, pick_distance double"

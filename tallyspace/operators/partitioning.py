@@ -3,18 +3,43 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspace.session import store
 
-def rebalance(df: DataFrame, n: int, cache: bool = False) -> DataFrame:
-    """Spread rows evenly (round robin) over exactly ``n`` partitions, optionally persisted."""
-    if n < 1:
+_MAX_PARTITIONS = 10_000
+
+
+def rebalance(df: DataFrame, n: int | None = None, cache: bool = False) -> DataFrame:
+    """Spread rows evenly (round robin) over exactly ``n`` partitions, optionally persisted.
+
+    Without ``n`` Spark measures the rows on their way and makes partitions of about the size set in
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, joining small ones and splitting large ones.
+    """
+    if n is not None and n < 1:
         raise ValueError("n must be at least 1")
-    out = df.repartition(n)
+    out = df.hint("rebalance") if n is None else df.repartition(n)
     return out.persist(StorageLevel.MEMORY_AND_DISK) if cache else out
 
 
+def even_shares(df: DataFrame, key: str, id_col: str, k: int) -> DataFrame:
+    """``df`` spread so that each ``key`` lies in at most ``k`` partitions, with even numbers of rows.
+
+    Rows of a key are cut at the quantiles of a hash of ``id_col``, which must be unique. The cuts
+    are estimated in one pass over ids, to 1 row in 100,000. The same rows always get the same cuts.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    cuts = F.percentile_approx(F.xxhash64(id_col), [i / k for i in range(1, k)] or [1.0], 100_000)
+    number = F.row_number().over(Window.orderBy(key)) - 1  # one row per key
+    keys = store(df.groupBy(key).agg(cuts.alias("_cuts")).select(F.col(key).alias("_key"), "_cuts", number.alias("_no")), "cuts")
+    parts = k * max(1, min(keys.count(), _MAX_PARTITIONS // k))
+    share = F.when(F.lit(k) > 1, F.size(F.filter("_cuts", lambda c: c < F.xxhash64(id_col)))).otherwise(0)
+    placed = df.join(keys, F.equal_null(key, "_key")).withColumn("_part", F.pmod(F.col("_no") * k + share, F.lit(parts)).cast("int"))
+    return placed.repartitionById(parts, "_part").select(*df.columns)
+
+
 def share_of(id_col: str, k: int):
     """Which of ``k`` equal shares a row belongs to, by a hash of its id.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyspace.operators.classes import parse_records
 from tallyspace.operators.documents import distinct_documents
+from tallyspace.operators.partitioning import rebalance
 from tallyspace.operators.points import parse_points
 from tallyspace.plans.settings import output_dir
 from tallyspace.sources import sinks
@@ -22,10 +23,11 @@ OK = "ok"
 QUARANTINE = "quarantine"
 
 
-def _write(df: DataFrame, table_path: str) -> str:
+def _write(df: DataFrame, table_path: str) -> DataFrame:
+    """Write a new snapshot, in files of even size, and return its valid rows."""
     path = f"{table_path.rstrip('/')}/v={sinks.new_version()}"
     df.write.mode("errorifexists").partitionBy("status").parquet(path)
-    return path
+    return df.sparkSession.read.schema(df.schema).parquet(path).where(F.col("status") == OK)
 
 
 def read_loaded(spark: SparkSession, table_path: str, status: str = OK) -> DataFrame:
@@ -36,8 +38,8 @@ def read_loaded(spark: SparkSession, table_path: str, status: str = OK) -> DataF
     return spark.read.parquet(path).filter(F.col("status") == F.lit(status)).drop("status")
 
 
-def load_documents_to(spark: SparkSession, lines: DataFrame, table_path: str) -> str:
-    """Write distinct documents (null bodies quarantined) as a new snapshot; returns its folder."""
+def load_documents_to(lines: DataFrame, table_path: str) -> DataFrame:
+    """Write distinct documents (null bodies quarantined) as a new snapshot; returns its valid rows."""
     docs = distinct_documents(lines, ("doc_id", "body", "file_name", "line_no", "written_at"))
     rows = docs.select(
         "doc_id", F.col("body").alias("text"), "file_name", "line_no", "written_at",
@@ -49,8 +51,7 @@ def load_documents_to(spark: SparkSession, lines: DataFrame, table_path: str) ->
 def load_documents(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """``(doc_id, text, file_name, line_no, written_at)``: the clean documents table."""
     table_path = table_path or f"{output_dir(spark)}/documents"
-    load_documents_to(spark, doc_lines(spark, data_dir), table_path)
-    return read_loaded(spark, table_path).select("doc_id", "text", "file_name", "line_no", "written_at")
+    return load_documents_to(doc_lines(spark, data_dir), table_path).select("doc_id", "text", "file_name", "line_no", "written_at")
 
 
 def load_labeled_records(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
@@ -65,8 +66,7 @@ def load_labeled_records(spark: SparkSession, data_dir: str, table_path: str | N
         "line_id", "record_id", "label", "file_name", "arrived_at", "line", "reason",
         F.when(F.col("reason").isNull(), F.lit(OK)).otherwise(F.lit(QUARANTINE)).alias("status"),
     )
-    _write(rows, table_path)
-    return read_loaded(spark, table_path).select("line_id", "record_id", "label", "file_name", "arrived_at")
+    return _write(rebalance(rows), table_path).select("line_id", "record_id", "label", "file_name", "arrived_at")
 
 
 def load_points(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
@@ -81,8 +81,7 @@ def load_points(spark: SparkSession, data_dir: str, table_path: str | None = Non
         "line_id", "vec", "file_name", "arrived_at", "line", "reason",
         F.when(F.col("reason").isNull(), F.lit(OK)).otherwise(F.lit(QUARANTINE)).alias("status"),
     )
-    _write(rows, table_path)
-    return read_loaded(spark, table_path).select("line_id", "vec", "file_name", "arrived_at")
+    return _write(rebalance(rows), table_path).select("line_id", "vec", "file_name", "arrived_at")
 
 
 def _landing(spark: SparkSession, data_dir: str, name: str) -> str:

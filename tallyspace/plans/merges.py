@@ -1,4 +1,4 @@
-"""Daily merge jobs: fold each day's landed lines into a persisted count table.
+"""Daily merge jobs: fold each day's landed lines into a persisted table of counts, or of the diameter.
 
 State lives in one append-only log, ``batches``, with one entry per applied day. An entry is
 written by a single job and holds, partitioned by ``kind``, the whole count table after that
@@ -21,12 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspace.operators.classes import valid_records
+from tallyspace.operators.diameter import plane_outline
 from tallyspace.operators.documents import distinct_documents
+from tallyspace.operators.points import valid_parsed_points
 from tallyspace.operators.text import word_count
 from tallyspace.plans.settings import output_dir
 from tallyspace.plans.words import utc_day
 from tallyspace.sources import sinks
-from tallyspace.sources.tables import doc_lines, record_lines
+from tallyspace.sources.tables import doc_lines, point_lines, record_lines
+
+_OUTLINE = "id long, vec array<double>, n_points long, diameter double"
 
 
 def _committed(spark: SparkSession, state: str) -> dict[str, str]:
@@ -109,6 +113,30 @@ def apply_class_batch(spark: SparkSession, lines: DataFrame, state: str, day: st
     return True
 
 
+def apply_point_batch(spark: SparkSession, lines: DataFrame, state: str, day: str) -> bool:
+    """Extend the outline of all points so far by one day's lines; False when the day was applied.
+
+    The day's entry holds the outline's corners, the number of points and the diameter (``kind=corner``), or
+    one row without a point (``kind=none``) as long as there is none.
+    """
+    committed = _committed(spark, state)
+    if _is_applied(committed, day):
+        return False
+    points = valid_parsed_points(lines).persist()
+    n, known = points.count(), points
+    if committed:
+        before = _rows(spark, state, [committed[max(committed)]], _OUTLINE)
+        n += before.first()["n_points"]
+        known = points.union(before.where("kind = 'corner'").select("id", "vec"))
+    if n:
+        rows = plane_outline(known).select("id", "vec", F.lit(n).alias("n_points"), F.sqrt("sqdist").alias("diameter"), F.lit("corner").alias("kind"))
+    else:
+        rows = spark.createDataFrame([(None, None, 0, 0.0, "none")], f"{_OUTLINE}, kind string")
+    sinks.append_entry(rows, f"{state}/batches", day, partition_by="kind")
+    points.unpersist()
+    return True
+
+
 def _days(lines: DataFrame) -> list[str]:
     days = lines.select("_day").distinct().collect()
     return sorted(d["_day"].isoformat() for d in days if d["_day"] is not None)
@@ -138,3 +166,19 @@ def class_count_merge(spark: SparkSession, data_dir: str, state: str | None = No
         apply_class_batch(spark, lines.filter(_on(day)), state, day)
     lines.unpersist()
     return current_counts(spark, state, "label")
+
+
+def diameter_merge(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """``(day, n_points, diameter)`` of all coordinates that arrived on a day or before it."""
+    state = state or _state_of(spark, "diameter_merge", data_dir)
+    lines = point_lines(spark, data_dir).select("line_id", "line", utc_day(F.col("arrived_at")).alias("_day"))
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    for day in _days(lines):
+        apply_point_batch(spark, lines.filter(_on(day)), state, day)
+    lines.unpersist()
+    entries = _committed(spark, state)
+    if not entries:
+        return spark.createDataFrame([], "day date, n_points long, diameter double")
+    rows = _rows(spark, state, list(entries.values()), _OUTLINE)
+    day = F.regexp_extract("_metadata.file_path", r"/key=(\d{4}-\d{2}-\d{2})-", 1).cast("date")
+    return rows.select(day.alias("day"), "n_points", "diameter").distinct()

@@ -91,18 +91,25 @@ def probe_distances(spark: SparkSession, data_dir: str, probe_ids=None, set_name
 
 def nearest_center_distance(spark: SparkSession, data_dir: str, center_ids=None,
                             set_name: str = DEFAULT_SET) -> DataFrame:
-    """``(id, center_id, dist)``: each point's nearest center (default: k-center for k 8)."""
+    """``(id, center_id, dist)``: each point's nearest center (default: k-center for k 8).
+
+    A set without points has no rows.
+    """
     points = set_points(spark, data_dir, set_name)
     if center_ids is None:
         center_ids = _center_ids(points, DEFAULT_K, DEFAULT_SEED)
+        if not center_ids:
+            return spark.createDataFrame([], "id long, center_id long, dist double")
     return pts.nearest_center(points, center_ids)
 
 
 def covering_radius(spark: SparkSession, data_dir: str, center_ids=None, set_name: str = DEFAULT_SET) -> DataFrame:
-    """``(n_centers, radius)``: farthest any point is from its nearest center."""
+    """``(n_centers, radius)``: farthest any point is from its nearest center; zeros without points."""
     points = set_points(spark, data_dir, set_name)
     if center_ids is None:
         center_ids = _center_ids(points, DEFAULT_K, DEFAULT_SEED)
+        if not center_ids:
+            return spark.createDataFrame([(0, 0.0)], "n_centers long, radius double")
     return pts.covering_radius(points, center_ids)
 
 
@@ -227,6 +234,8 @@ def k_center_assignment(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
     centers, _ = farthest_first.farthest_first(points, k, seed, start_ids=start_id)
     rows = centers.select("step", "id", "vec").orderBy("step").collect()
     fixed = [(r["step"], list(r["vec"])) for r in rows]
+    if not fixed:
+        return spark.createDataFrame([], "step int, center_id long, n_points long, radius double")
     step_to_id = {r["step"]: r["id"] for r in rows}
     near = points.select(F.array_min(pts._sq_to_each(F.col("vec"), fixed)).alias("_b")).select(
         F.col("_b.fid").cast("int").alias("step"), F.sqrt("_b.sqdist").alias("dist")

@@ -31,6 +31,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in found)
 
 
+def holds_files(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds data: a finished write of no rows leaves only its marker."""
+    fs, jpath, _ = _fs(spark, path)
+    return any(not status.getPath().getName().startswith(("_", ".")) for status in fs.listStatus(jpath))
+
+
 def new_version() -> str:
     """A sortable, unique snapshot name."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

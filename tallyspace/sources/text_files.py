@@ -14,12 +14,16 @@ from tallyspace.functions.coords import parse_coordinates
 from tallyspace.functions.records import parse_record_lines
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, folders: str = "") -> DataFrame:
     """``(file_name, line_no, line)`` for every line of the text files under ``path``.
 
-    Blank lines are records. ``line_no`` is 1-based within its file.
+    Blank lines are records. ``line_no`` is 1-based within its file. ``folders`` names the columns held in
+    folder names, with their types (``day date, kind string``); they come first.
     """
-    raw = spark.read.text(path).select(
+    keep = [field.split()[0] for field in folders.split(",") if field]
+    reader = spark.read.schema(f"value string, {folders}") if folders else spark.read
+    raw = reader.text(path).select(
+        *keep,
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_blk"),
         F.monotonically_increasing_id().alias("_mid"),
@@ -33,6 +37,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "file_name", "_blk", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
     return raw.join(offsets, ["file_name", "_blk"]).select(
+        *keep,
         "file_name",
         (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long").alias("line_no"),
         "line",

@@ -150,7 +150,8 @@ def start_point_load(
 
 def read_point_load(spark: SparkSession, output: str, status: str = "ok") -> DataFrame:
     """Rows of the streamed points table (``ok``) or of its quarantine."""
-    rows = spark.read.parquet(output).filter(F.col("status") == F.lit(status))
+    columns = "line_id long, arrived_at timestamp, line string, vec array<double>, reason string, status string"
+    rows = spark.read.schema(columns).parquet(output).filter(F.col("status") == F.lit(status))
     if status == "ok":
         return rows.select("line_id", "vec", "arrived_at")
     return rows.select("line_id", "line", "reason", "arrived_at")

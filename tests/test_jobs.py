@@ -93,3 +93,14 @@ def test_streaming_class_count_and_point_load_restart(spark):
         (1, [1.0, 2.0]), (3, [3.0, 4.0])]
     assert [r["line_id"] for r in jobs.read_point_load(spark, work + "/o2", "quarantine").collect()] == [2]
     assert loaded.count() == 2
+
+
+def test_diameter_of_all_days_so_far(spark, tmp_path):
+    """The first day has no valid line, and the farthest points arrive on different days."""
+    days = {1: ["lat,lon", None], 2: ["1,1"], 3: ["1,1", "4,5"], 5: ["2,2"], 6: ["4,5.5", "x", "1,0"]}
+    rows = [(10 * d + i, line, dt.datetime(2026, 3, d, 12)) for d, lines in days.items() for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "line_id long, line string, arrived_at timestamp").write.parquet(str(tmp_path / "in/point_lines.parquet"))
+    expected = [(1, 0, 0.0), (2, 1, 0.0), (3, 3, 5.0), (5, 4, 5.0), (6, 6, (9 + 5.5**2) ** 0.5)]
+    for _ in range(2):  # applying all days again changes nothing
+        found = merges.diameter_merge(spark, str(tmp_path / "in"), str(tmp_path / "state")).orderBy("day").collect()
+        assert [(r.day.day, r.n_points, r.diameter) for r in found] == expected
