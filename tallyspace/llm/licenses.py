@@ -72,18 +72,27 @@ def _windows(words: str, places: dict[str, set[tuple[int, int]]]) -> Column:
 
 
 def _can_match(
-    passage: Column, known: list[str], places: dict[str, set[tuple[int, int]]], min_similarity: float
+    words: Column, rarity: dict[str, float], other: float, places: dict[str, set[tuple[int, int]]], min_similarity: float
 ) -> Column:
-    """Whether a passage can reach ``min_similarity``, by its number of words that notices have.
+    """Whether a passage of these words can reach ``min_similarity``.
 
-    No word weighs more than one that no notice has, which bounds the cosine. A passage of more than
-    twice the words of the longest notice could only repeat it, and its runs of words show that.
+    Its cosine to any notice is at most the length of its part in words that notices have, relative to the
+    whole. A first test takes all words as rare as those of no notice; the second weighs the notices'
+    words. A passage of more than twice the words of the longest notice could only repeat it, and its runs
+    of words show that.
     """
-    words = F.regexp_extract_all(F.lower(passage), F.lit(_TERM), 0)
     longest = max(length for found in places.values() for _, length in found)
-    shared = F.size(F.filter(words, lambda w: w.isin(known))).cast("double")
-    room = shared * shared * (1 - min_similarity**2) + 1e-6
-    return (F.size(words) <= 2 * longest) & ((F.size(words) - shared) * min_similarity**2 <= room)
+    known = F.filter(words, lambda w: w.isin(list(rarity)))
+    others, room = F.size(words) - F.size(known), 1 - min_similarity**2
+    weight = F.expr(f"map({', '.join(f'{t!r}, {r!r}D' for t, r in rarity.items())})")
+
+    def part(total: Column, term: Column) -> Column:
+        size = F.element_at(weight, term) * F.size(F.filter(known, lambda w: w == term))
+        return total + size * size
+
+    length = F.aggregate(F.array_distinct(known), F.lit(0.0), part)
+    rough = others * min_similarity**2 <= F.size(known) * F.size(known) * room + 1e-6
+    return (F.size(words) <= 2 * longest) & rough & (others * other**2 * min_similarity**2 <= length * room + 1e-6)
 
 
 def find_notices(files: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -102,8 +111,8 @@ def find_notices(files: DataFrame, min_similarity: float = MIN_SIMILARITY) -> Da
     found = F.concat(F.filter(pieces, lambda p: p.rlike(marked)), _windows("words", places))
     passages = texts.select("path", F.explode(F.array_distinct(found)).alias("passage"))
     rows, rarity, other = _template_terms()
-    passages = passages.where(_can_match(F.col("passage"), list(rarity), places, min_similarity))
-    passages = passages.select("path", F.sha2("passage", 256).alias("digest"), "passage")
+    passages = passages.withColumn("terms", F.regexp_extract_all(F.lower("passage"), F.lit(_TERM), F.lit(0)))
+    passages = passages.where(_can_match(F.col("terms"), rarity, other, places, min_similarity)).select("path", F.sha2("passage", 256).alias("digest"), "passage")
     passages = materialize(passages, "licence-passages")
 
     known = spark.createDataFrame(rows, "template int, license string, term string, weight double")
