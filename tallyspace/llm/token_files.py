@@ -50,15 +50,14 @@ class Encoder:
 
     A byte-level tokenizer never joins a character with white space after it, nor a letter with
     punctuation after it, so the ids of a text are those of its chunks in a row. New chunks are
-    encoded as the lines of one text. Any other tokenizer gets whole texts. Strings of special tokens
-    count as ordinary text.
+    encoded as the lines of one text. Any other tokenizer gets whole texts, and so does every text that
+    holds a token added to the vocabulary, such as an end-of-text mark: it becomes that token's id.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer, models
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         spec = json.loads(self.tokenizer.to_str())
         splits = spec.get("pre_tokenizer") or {}
@@ -66,6 +65,9 @@ class Encoder:
             splits.get("type") == "ByteLevel" and splits.get("use_regex", True)
             and not splits.get("add_prefix_space") and not spec.get("normalizer")
         )
+        added = [token["content"] for token in spec.get("added_tokens", [])]
+        self.added = re.compile("|".join(map(re.escape, added))) if added else None
+        self.chunked = self.chunked and not any("\n" in token for token in added)
         if self.chunked and spec["model"].pop("type") == "BPE":  # its own cache only costs time here
             merges = [tuple(pair) for pair in spec["model"].pop("merges")]
             options = {k: v for k, v in spec["model"].items() if v is not None}
@@ -80,6 +82,12 @@ class Encoder:
         """The ids of each text."""
         if not self.chunked:
             return self._whole(texts)
+        marked = [i for i, text in enumerate(texts) if self.added and self.added.search(text)]
+        if marked:
+            found = dict(zip(marked, self._whole([texts[i] for i in marked])))
+            rest = [text for i, text in enumerate(texts) if i not in found]
+            plain = iter(self.encode(rest) if rest else [])
+            return [found[i] if i in found else next(plain) for i in range(len(texts))]
         if self.held > _CACHE_CHARS:
             self._forget()
         known, split = len(self.numbers), []

@@ -57,12 +57,22 @@ def test_pieces_restore_every_text(spark):
     assert pieces.encode_texts(docs(spark).limit(0), path).collect() == []
 
 
+def test_added_tokens_in_a_text_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["plain words", "one<|endoftext|>two\n <|endoftext|>", "<|endoftext|>", "<|endoftext", "", "more words"]
+    plain = Tokenizer.from_file(path)
+    expected = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in token_files.Encoder(path).encode(texts)] == expected
+    assert len(expected[2]) == 1
+
+
 def test_token_files_hold_the_tokenizer_ids(spark):
     from tokenizers import Tokenizer
 
     path = tokenizer("byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     files = token_files.write_token_files(docs(spark).repartition(3), tempfile.mkdtemp(prefix="tallyspace-tokens-"), path, length=64)
     found, start = {r.doc_id: r for r in token_files.document_spans(files).collect()}, 0
     assert len(found) == len(TEXTS)
