@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from math import hypot
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspace.session import cut_lineage
@@ -63,11 +63,19 @@ def dense_areas(points: DataFrame, radius: float, share: float) -> DataFrame:
         for di, dj in _INNER:
             if (i + di, j + dj) in areas.above:
                 areas.join((i, j), (i + di, j + dj))
-    schema = "cell struct<i: long, j: long>, area struct<i: long, j: long>"
-    placed = crowded.join(spark.createDataFrame([(c, areas.top(c)) for c in cells], schema), "cell")
-    touching = _within(placed, placed, radius).where("l.area < r.area").select("l.area", F.col("r.area").alias("other"))
+    # Only points of cells on each other's rim that aren't yet in one area can still link two areas.
+    apart = [
+        ((i, j), (i + di, j + dj), areas.top((i, j)), areas.top((i + di, j + dj)))
+        for i, j in cells for di, dj in _RIM
+        if (i, j) < (i + di, j + dj) and (i + di, j + dj) in areas.above and areas.top((i, j)) != areas.top((i + di, j + dj))
+    ]
+    place = "struct<i: long, j: long>"
+    rims = spark.createDataFrame(apart, f"cell {place}, near {place}, area {place}, other {place}")
+    l, r = crowded.join(rims, "cell").alias("l"), crowded.alias("r")
+    touching = l.join(r, (F.col("l.near") == F.col("r.cell")) & _close(radius)).select("l.area", "l.other")
     for row in touching.distinct().collect():
         areas.join(tuple(row.area), tuple(row.other))
+    schema = f"cell {place}, area {place}"
     placed = crowded.join(spark.createDataFrame([(c, areas.top(c)) for c in cells], schema), "cell")
     mean = {c: (F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(c) for c in "xy"}
     return placed.groupBy("area").agg(F.min("id").alias("area_id"), F.sum("n").alias("n_points"), mean["x"], mean["y"]).drop("area")
@@ -97,8 +105,13 @@ def _moved(steps: list[tuple[int, int]]):
 def _within(left: DataFrame, right: DataFrame, radius: float) -> DataFrame:
     """Pairs ``l``, ``r`` at most ``radius`` apart whose cells lie on each other's rim."""
     l, r = left.select("*", _moved(_RIM)).alias("l"), right.alias("r")
+    return l.join(r, (F.col("l.near") == F.col("r.cell")) & _close(radius))
+
+
+def _close(radius: float) -> Column:
+    """Whether the points of ``l`` and ``r`` are at most ``radius`` apart."""
     dx, dy = F.col("l.x") - F.col("r.x"), F.col("l.y") - F.col("r.y")
-    return l.join(r, (F.col("l.near") == F.col("r.cell")) & (F.sqrt(dx * dx + dy * dy) <= radius))
+    return F.sqrt(dx * dx + dy * dy) <= radius
 
 
 class _Areas:

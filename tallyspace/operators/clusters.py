@@ -32,15 +32,20 @@ def k_means(points: DataFrame, k: int = 8, seed: int = 42, tolerance: float = 0.
     of itself. No points give no rows.
     """
     schema = "cluster int, center array<double>, n_points long, cost double"
-    held = cut_lineage(points.select("id", "vec"))
-    first = held.agg(F.min("id")).first()[0]
-    if first is None:
+    origin = points.agg(F.min_by("vec", "id")).first()[0]
+    if origin is None:
         return points.sparkSession.createDataFrame([], schema)
+    # Clusters far from zero would lose the digits that tell their points apart.
+    nearby = F.array(*[F.get("vec", F.lit(i)) - x for i, x in enumerate(origin)])
+    held = cut_lineage(points.select("id", nearby.alias("vec")))
+    first = held.agg(F.min("id")).first()[0]
     far = [list(r.vec) for r in farthest_first(held, k, seed, start_ids=first)[0].orderBy("step").collect()]
     distinct = held.groupBy("vec").agg(F.min("id").alias("id"))
     drawn = distinct.orderBy(seeded_rank(seed, F.col("id")), "id").limit(len(far)).collect()
     settled = [_settle(held, start, tolerance) for start in (far, [list(r.vec) for r in drawn])]
-    return points.sparkSession.createDataFrame(min(settled, key=lambda c: c.cost).rows, schema)
+    best = min(settled, key=lambda c: c.cost).rows
+    rows = [(c, [x + o for x, o in zip(center, origin)], n, cost) for c, center, n, cost in best]
+    return points.sparkSession.createDataFrame(rows, schema)
 
 
 def _settle(points: DataFrame, centers: list[list[float]], tolerance: float) -> _Clusters:

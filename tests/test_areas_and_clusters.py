@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import random
+
 import numpy as np
 import pytest
 
@@ -88,3 +91,17 @@ def test_clusters_of_stored_points(spark, sf0001):
 def test_fewer_vectors_than_clusters(spark):
     points = spark.createDataFrame([(i, [float(i % 3), 1.0, 2.0]) for i in range(20)], SCHEMA)
     check_settled(points, k_means(points, 5), 5)
+
+
+def test_clusters_far_from_zero(spark):
+    """Points around 1.7e12 that spread over 5: one more round must not lower the cost noticeably."""
+    rng = random.Random(8)
+    vecs = [[1.7e12 + rng.uniform(0, 5), rng.uniform(0, 5)] for _ in range(60)]
+    df = spark.createDataFrame(list(enumerate(vecs)), "id long, vec array<double>")
+    found = k_means(df, 4).collect()
+    centers = [r.center for r in found]
+    near = [min(range(4), key=lambda c: math.dist(v, centers[c])) for v in vecs]
+    means = [[sum(x) / len(x) for x in zip(*(v for v, c in zip(vecs, near) if c == k))] for k in range(4)]
+    again = sum(min(math.dist(v, m) for m in means) ** 2 for v in vecs)
+    cost = sum(r.cost for r in found)
+    assert cost - again <= 0.002 * cost
