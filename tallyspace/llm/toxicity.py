@@ -20,10 +20,13 @@ from tallyspace.llm.storage import materialize
 from tallyspace.session import ship_package
 from tallyspace.sources.tables import read_table
 
-GRAM_SIZES = (4, 5)
+# Chosen by three folds within the rows that teach: longer n-grams, fewer features and heavier toxic texts find
+# more toxic texts in languages with few labelled ones.
+GRAM_SIZES = (4, 6, 8)
+KEPT_FEATURES = 2048
+TOXIC_WEIGHT = 8.0
 BUCKET_BITS = 18
 FIT_ROWS = 10_000
-KEPT_FEATURES = 8192
 REJECT_SCORE = 0.7
 _PIECE = 1 << 20
 
@@ -71,14 +74,21 @@ def log_count_ratios(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
     return np.log(toxic / toxic.sum()) - np.log(clean / clean.sum())
 
 
-def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Classifier:
+def fit(
+    labelled: DataFrame, fit_rows: int = FIT_ROWS, kept_features: int = KEPT_FEATURES, toxic_weight: float = TOXIC_WEIGHT
+) -> Classifier:
     """Learn from ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1).
 
-    At most ``fit_rows`` rows are used, picked by a hash of ``doc_id``. Without labels of both kinds
-    every text gets the share of toxic ones as its score (0 without any label).
+    At most ``fit_rows`` documents are used, picked by a hash of ``doc_id``; of rows that repeat an id one
+    counts. The ``kept_features`` n-grams that tell the classes apart best get a weight (at most 65,536), and
+    a toxic text counts as much as ``toxic_weight`` clean ones. Without labels of both kinds every text gets the
+    share of toxic ones as its score (0 without any label).
     """
     spark = labelled.sparkSession
     ship_package(spark)
+    rank = F.xxhash64("doc_id")
+    last = labelled.select(rank.alias("r")).distinct().orderBy("r").limit(fit_rows).agg(F.max("r")).first()[0]
+    labelled = labelled.where(rank <= F.lit(last)).dropDuplicates(["doc_id"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,7 +109,7 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Classifier:
         counts += np.frombuffer(row.totals, np.int32).reshape(2, -1)
     ratios = log_count_ratios(counts[1], counts[0])
     strength = np.abs(ratios) * np.sqrt(counts.sum(axis=0))
-    kept = np.sort(np.argsort(-strength, kind="stable")[:KEPT_FEATURES])
+    kept = np.sort(np.argsort(-strength, kind="stable")[:kept_features])
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.full(1 << BUCKET_BITS, -1, np.int32)
@@ -115,14 +125,17 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Classifier:
         share = labels.mean() if len(rows) else 0.0
         return Classifier(np.zeros(1 << BUCKET_BITS), 500.0 * (2 * share - 1))
     found = [np.frombuffer(r.kept, np.uint16).astype(np.int64) for r in rows]
-    learned, bias = _logistic(found, ratios[kept], labels)
+    learned, bias = _logistic(found, ratios[kept], labels, toxic_weight)
     weights = np.zeros(1 << BUCKET_BITS)
     weights[kept] = learned * ratios[kept]
     return Classifier(weights, bias)
 
 
-def _logistic(rows: list[np.ndarray], scale: np.ndarray, labels: np.ndarray, penalty: float = 1.0, steps: int = 300):
+def _logistic(
+    rows: list[np.ndarray], scale: np.ndarray, labels: np.ndarray, toxic_weight: float = 1.0, penalty: float = 1.0, steps: int = 300
+) -> tuple[np.ndarray, float]:
     """Logistic regression on scaled binary features by accelerated gradient descent."""
+    weight = np.where(labels > 0, toxic_weight, 1.0)
     owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     column = np.concatenate(rows)
     value = scale[column]
@@ -130,11 +143,11 @@ def _logistic(rows: list[np.ndarray], scale: np.ndarray, labels: np.ndarray, pen
     back = lambda e: np.bincount(column, value * e[owner], len(scale))
     probe = np.ones(len(scale))
     for _ in range(20):  # largest curvature, by power iteration
-        probe = back(times(probe / np.linalg.norm(probe)))
-    rate = 1 / (0.3 * np.linalg.norm(probe) + 0.25 * len(rows) + penalty)
+        probe = back(weight * times(probe / np.linalg.norm(probe)))
+    rate = 1 / (0.3 * np.linalg.norm(probe) + 0.25 * weight.sum() + penalty)
     point = ahead = np.zeros(len(scale) + 1)
     for step in range(steps):
-        error = 1 / (1 + np.exp(-(times(ahead[:-1]) + ahead[-1]))) - labels
+        error = weight * (1 / (1 + np.exp(-(times(ahead[:-1]) + ahead[-1]))) - labels)
         slope = np.append(back(error) + penalty * ahead[:-1], error.sum())
         new = ahead - rate * slope
         ahead = new + step / (step + 3) * (new - point)

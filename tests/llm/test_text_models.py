@@ -151,3 +151,30 @@ def test_blocks_of_passages_cut_the_same_words(spark, monkeypatch):
     assert sorted(several.collect(), key=lambda r: r.doc_id) == whole
     clean = table.where("text = 'keep this'")
     assert decontamination.cut_passages(clean, bench).collect() == clean.collect()
+
+
+def test_learned_weights_are_where_the_loss_is_least():
+    """The slope of the weighted, penalised loss, worked out row by row, is next to zero."""
+    rng = np.random.default_rng(4)
+    scale, labels = rng.normal(size=12), (rng.random(80) < 0.3).astype(float)
+    rows = [np.flatnonzero(rng.random(12) < 0.2 + 0.3 * y) for y in labels]
+    weights, bias = toxicity._logistic(rows, scale, labels, toxic_weight=8.0, steps=5000)
+    slope, level = weights.copy(), 0.0
+    for row, label in zip(rows, labels):
+        error = (8 if label else 1) * (1 / (1 + np.exp(-(scale[row] @ weights[row] + bias))) - label)
+        slope[row] += error * scale[row]
+        level += error
+    assert np.abs(slope).max() < 1e-3 and abs(level) < 1e-3
+
+
+def test_repeated_rows_teach_once_and_the_row_limit_holds(spark, monkeypatch):
+    """The texts are made up for the test."""
+    rows = [(i, "vile insult here" if i % 2 else "a calm sentence", i % 2) for i in range(40)]
+    table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    once, often = toxicity.fit(table(rows)), toxicity.fit(table(rows + rows[1:2] * 500))
+    assert np.allclose(once.weights, often.weights) and np.isclose(once.bias, often.bias)
+    sizes = []
+    learn = toxicity._logistic
+    monkeypatch.setattr(toxicity, "_logistic", lambda found, *rest: sizes.append(len(found)) or learn(found, *rest))
+    toxicity.fit(table(rows), fit_rows=25)
+    assert sizes == [25]
