@@ -132,9 +132,12 @@ def fit(
 
 
 def _logistic(
-    rows: list[np.ndarray], scale: np.ndarray, labels: np.ndarray, toxic_weight: float = 1.0, penalty: float = 1.0, steps: int = 300
+    rows: list[np.ndarray], scale: np.ndarray, labels: np.ndarray, toxic_weight: float = 1.0, penalty: float = 1.0, steps: int = 120
 ) -> tuple[np.ndarray, float]:
-    """Logistic regression on scaled binary features by accelerated gradient descent."""
+    """Logistic regression on scaled binary features by accelerated gradient descent.
+
+    More steps fit the teaching texts better, but reject more clean texts that were held out.
+    """
     weight = np.where(labels > 0, toxic_weight, 1.0)
     owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     column = np.concatenate(rows)
