@@ -1,8 +1,9 @@
 """Connected components of a link table, by alternating star contractions.
 
 Every round points each node at the smallest node next to it and re-hangs its neighbours there
-(large-star, then small-star). The number of links never grows, a hub's links are only ever
-aggregated or joined, and the rounds needed grow with the logarithm of a component's size.
+(large-star, then small-star). The number of links never grows, and the rounds needed grow with the
+logarithm of a component's size. A hub's links are only ever aggregated, or joined with a table written
+before, which lets Spark split them over many tasks.
 """
 
 from __future__ import annotations
@@ -24,28 +25,34 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     state = None
     while (now := _digest(stars)) != state:
         state = now
-        stars = materialize(_small_star(_large_star(stars)), "components")
+        stars = materialize(_small_star(materialize(_large_star(stars), "large-stars")), "components")
     return stars.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
 
 
+def with_smallest(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """``rows`` with the column ``name``: the smallest ``value`` among the rows of the same ``group``.
+
+    The smallest values are written first. Spark splits a very large group in a join only if both sides
+    come straight from a shuffle, which an aggregate doesn't.
+    """
+    smallest = rows.groupBy(group).agg(F.min(value).alias(name))
+    return rows.join(materialize(smallest, "smallest-of-groups"), group)
+
+
 def _links(hi, lo, df: DataFrame) -> DataFrame:
     return df.select(hi.alias("hi"), lo.alias("lo")).where("hi > lo").distinct()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the smallest node next to it."""
-    ends = links.select(F.col("lo").alias("x"), F.col("lo").alias("y")).union(
-        links.select(F.col("hi").alias("x"), F.col("lo").alias("y"))
-    )
-    smallest = ends.groupBy("x").agg(F.min("y").alias("root"))
-    return _links(F.col("hi"), F.col("root"), links.join(smallest, links.lo == smallest.x))
+    below = links.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("root"))
+    joined = links.join(materialize(below, "smallest-neighbours"), "lo", "left")
+    return _links(F.col("hi"), F.coalesce("root", "lo"), joined)
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang a node and its smaller neighbours on the smallest of them."""
-    smallest = links.groupBy(F.col("hi").alias("x")).agg(F.min("lo").alias("root"))
-    joined = links.join(smallest, links.hi == smallest.x)
-    moved = joined.select(F.explode(F.array("lo", "hi")).alias("node"), "root")
+    moved = with_smallest(links, "hi", "lo", "root").select(F.explode(F.array("lo", "hi")).alias("node"), "root")
     return _links(F.col("node"), F.col("root"), moved)
 
 

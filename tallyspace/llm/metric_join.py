@@ -4,7 +4,7 @@ Sampled pivots split the vectors into cells. By the triangle inequality a vector
 partner in a cell if its angle to that pivot is at most the cell's radius plus the linking angle
 (and at most twice the linking angle more than to its own pivot); it is copied to those cells alone,
 and each cell is then compared on its own. Large cells are cut into chunks that stay in memory while
-the vectors to compare stream past.
+the vectors to compare stream past, in several lanes where a cell has very many visitors.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspace.llm.components import connected_components
+from tallyspace.llm.components import connected_components, with_smallest
 from tallyspace.llm.storage import materialize
 from tallyspace.session import ship_package
 from tallyspace.sources.tables import read_table
@@ -47,19 +47,22 @@ def _angles(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(vectors @ pivots.T, -1, 1))
 
 
-def range_join(vectors: DataFrame, min_cosine: float, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def range_join(
+    vectors: DataFrame, min_cosine: float, chunk_rows: int = CHUNK_ROWS, max_pivots: int = MAX_PIVOTS
+) -> DataFrame:
     """``(node, root, others)``: what each compared block of vectors tells of a node with links.
 
     ``others`` sums the ``copies`` of the nodes it is linked with; ``root`` is the smallest node it
     reaches within the block. Over all blocks every link counts once for each of its ends, and the
     roots connect what the links connect, in a row per node and block instead of one per link.
     ``vectors`` holds usable vectors of one length: a unique ``node``, its ``copies`` and the array
-    ``vector``.
+    ``vector``. There is a pivot for every ``chunk_rows`` vectors, up to ``max_pivots``, which every task
+    holds in memory; beyond that cells get more chunks.
     """
     spark, reach = vectors.sparkSession, float(np.arccos(min_cosine))
     ship_package(spark)
     total = vectors.count()
-    sample = vectors.orderBy(F.xxhash64("node")).limit(min(MAX_PIVOTS, total // chunk_rows + 1)).collect()
+    sample = vectors.orderBy(F.xxhash64("node")).limit(min(max_pivots, total // chunk_rows + 1)).collect()
     if not sample:
         return spark.createDataFrame([], _FOUND)
     pivots = spark.sparkContext.broadcast(_unit(pa.array([r.vector for r in sample], pa.list_(pa.float64()))))
@@ -75,25 +78,43 @@ def range_join(vectors: DataFrame, min_cosine: float, chunk_rows: int = CHUNK_RO
     count = len(sample)
     radius = np.array([known[c].radius if c in known else -np.inf for c in range(count)])
     chunks = np.array([-(-known[c].n // chunk_rows) if c in known else 0 for c in range(count)])
-    lanes = total // STREAM_ROWS + 1
+
+    def homes_and_visits(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The cell of each vector, and which cells it can have links in (of two cells, the later one)."""
+        angles = _angles(_unit(batch.column("vector")), pivots.value)
+        home, each = angles.argmin(axis=1), np.arange(len(angles))
+        own = angles[each, home]
+        visits = (angles <= np.minimum(radius, own[:, None] + reach) + reach + 1e-9) & (np.arange(count) > home[:, None])
+        visits[each, home] = True
+        return home, visits
+
+    def count_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        visitors = np.zeros(count, np.int64)
+        for batch in filter(len, batches):
+            visitors += homes_and_visits(batch)[1].sum(axis=0)
+        seen = np.flatnonzero(visitors)
+        yield pa.record_batch([pa.array(seen.astype(np.int32)), pa.array(visitors[seen])], ["cell", "visitors"])
+
+    lanes = np.ones(count, np.int64)
+    visitors = vectors.select("vector").mapInArrow(count_visits, "cell int, visitors long").groupBy("cell").agg(F.sum("visitors").alias("n"))
+    for cell, n in visitors.collect():
+        lanes[cell] += n // STREAM_ROWS
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Copies of each vector: to its own chunk as a resident, and to all it may have links in."""
         for batch in filter(len, batches):
-            angles = _angles(_unit(batch.column("vector")), pivots.value)
-            home, nodes = angles.argmin(axis=1), batch.column("node").to_numpy()
+            home, visits = homes_and_visits(batch)
+            nodes = batch.column("node").to_numpy()
             mixed = (nodes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
-            chunk, lane = mixed % chunks[home], mixed // 97 % lanes
-            own = angles[np.arange(len(home)), home]
-            visits = (angles <= np.minimum(radius, own[:, None] + reach) + reach + 1e-9) & (np.arange(count) > home[:, None])
-            visits[np.arange(len(home)), home] = True
+            chunk = mixed % chunks[home]
             rows, cells = np.nonzero(visits)
             for part in range(int(chunks.max())):
                 # A vector visits the chunks of other cells, and those from its own chunk on at home.
                 go = (part < chunks[cells]) & ((cells != home[rows]) | (part >= chunk[rows]))
-                yield _copies(batch, rows[go], cells[go], part, lane[rows[go]], True)
-            for stream in range(lanes):
-                yield _copies(batch, np.arange(len(home)), home, chunk, np.full(len(home), stream), False)
+                yield _copies(batch, rows[go], cells[go], part, mixed[rows[go]] // 97 % lanes[cells[go]], True)
+            for lane in range(int(lanes[home].max())):
+                stay = np.flatnonzero(lane < lanes[home])
+                yield _copies(batch, stay, home[stay], chunk[stay], lane, False)
 
     schema = "cell int, chunk int, lane int, visits boolean, node long, copies long, vector array<double>"
     routed = vectors.select("node", "copies", F.col("vector").cast("array<double>")).mapInArrow(route, schema)
@@ -200,7 +221,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
             F.coalesce("component", "node").alias("root"),
         )
     )
-    known = known.join(known.groupBy("root").agg(F.min("first").alias("component_id")), "root").drop("root", "first")
+    known = with_smallest(known, "root", "first", "component_id").drop("root", "first")
     return rows.join(known, ["h1", "h2"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     )

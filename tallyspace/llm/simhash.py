@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspace.llm.components import connected_components
+from tallyspace.llm.components import connected_components, with_smallest
 from tallyspace.llm.storage import free_name, materialize
 from tallyspace.session import ship_package
 from tallyspace.sources.tables import read_table
@@ -76,7 +76,10 @@ def close_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         children = [(m, c) for m in masks for c in _masks(m, max_bits)]
         crowded = None
         if children:
-            counts = blocks.groupBy("mask", "value").count().where(F.col("count") > CROWDED)
+            finer = spark.createDataFrame(children, "mask long, child long")
+            # Masks without finer ones leave few bits free; their blocks are compared at any size.
+            divisible = blocks.join(F.broadcast(finer), "mask", "left_semi")
+            counts = divisible.groupBy("mask", "value").count().where(F.col("count") > CROWDED)
             crowded = materialize(counts.drop("count"), "crowded-blocks")
             if crowded.isEmpty():
                 crowded = None
@@ -85,7 +88,6 @@ def close_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         links = found if links is None else links.union(found)
         if crowded is None:
             return links
-        finer = spark.createDataFrame(children, "mask long, child long")
         blocks = materialize(
             blocks.join(crowded, ["mask", "value"], "left_semi")
             .join(F.broadcast(finer), "mask")
@@ -133,7 +135,7 @@ def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataF
     rooted = nodes.join(found.withColumnRenamed("node", "bits"), "bits", "left").select(
         "bits", "first", F.coalesce("component", "bits").alias("root")
     )
-    groups = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").drop("root", "first")
+    groups = with_smallest(rooted, "root", "first", "component_id").drop("root", "first")
     return prints.join(groups, "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
     )

@@ -30,6 +30,34 @@ def test_components_of_chains_hubs_and_repeated_links(spark):
     assert {r.node: r.component for r in found} | {0: 0, 100: 100, 200: 200} == expected
 
 
+def test_links_of_a_hub_are_split_over_tasks(spark, monkeypatch):
+    """A node in the middle of all others has as many smaller as larger neighbours."""
+    small = {
+        "autoBroadcastJoinThreshold": "-1", "adaptive.advisoryPartitionSizeInBytes": "4k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k", "adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    plans = []
+
+    def watch(df, name, write=components.materialize):
+        df.collect()
+        plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+        return write(df.repartition(8), name)
+
+    monkeypatch.setattr(components, "materialize", watch)
+    for key, value in small.items():
+        spark.conf.set(f"spark.sql.{key}", value)
+    try:
+        links = spark.range(0, 20_001, 1, 8).selectExpr("10000L as a", "id as b")
+        found = components.connected_components(links)
+        assert found.count() == 20_000 and found.where("component != 0").isEmpty()
+    finally:
+        for key in small:
+            spark.conf.unset(f"spark.sql.{key}")
+    first = dict(plans[:5])
+    assert "skew=true" in first["large-stars"]
+    assert "skew=true" in first["components"]
+
+
 def test_fingerprint_is_a_majority_of_shingle_bits():
     text = "The  cat\tsat on THE mat the cat sat"
     words = text.lower().split()
@@ -45,9 +73,12 @@ def test_shingle_hash_equals_the_engine_function(spark):
     assert spark.sql(f"select xxhash64('{text}')").first()[0] % (1 << 64) == xxhash.xxh64_intdigest(text, 42)
 
 
-@pytest.mark.parametrize("crowded", [2, 256])
-def test_pairs_within_two_bits(spark, monkeypatch, crowded):
+@pytest.mark.parametrize(("crowded", "uneven"), [(2, False), (256, False), (2, True)])
+def test_pairs_within_two_bits(spark, monkeypatch, crowded, uneven):
     monkeypatch.setattr(simhash, "CROWDED", crowded)  # 2: every shared block is divided again
+    if uneven:  # blocks that fix the lowest bit can't be divided, the others can
+        masks = simhash._masks
+        monkeypatch.setattr(simhash, "_masks", lambda fixed, bits: [] if fixed & 1 else masks(fixed, bits))
     rng = np.random.default_rng(5)
     base = [int(x) for x in rng.integers(0, 1 << 62, 6)]
     prints = list(dict.fromkeys(b ^ sum(1 << int(i) for i in rng.integers(0, 63, rng.integers(0, 3))) for b in base for _ in range(25)))
@@ -76,9 +107,10 @@ def vectors(seed: int) -> list[list[float] | None]:
     return rows
 
 
-@pytest.mark.parametrize("chunk_rows", [16, 8192])
-def test_linked_vectors_equal_brute_force(spark, monkeypatch, chunk_rows):
-    monkeypatch.setattr(metric_join.range_join, "__defaults__", (chunk_rows,))
+@pytest.mark.parametrize(("chunk_rows", "max_pivots", "stream_rows"), [(16, 4096, 1 << 20), (16, 3, 30), (8192, 4096, 1 << 20)])
+def test_linked_vectors_equal_brute_force(spark, monkeypatch, chunk_rows, max_pivots, stream_rows):
+    monkeypatch.setattr(metric_join.range_join, "__defaults__", (chunk_rows, max_pivots))
+    monkeypatch.setattr(metric_join, "STREAM_ROWS", stream_rows)
     rows = vectors(1)
     df = spark.createDataFrame([(i, v, 1) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, n int")
     fine = {i: np.array(v) / np.linalg.norm(v) for i, v in enumerate(rows)
