@@ -2,8 +2,8 @@
 
 Every round points each node at the smallest node next to it and re-hangs its neighbours there
 (large-star, then small-star). The number of links never grows, and the rounds needed grow with the
-logarithm of a component's size. A hub's links are only ever aggregated, or joined with a table written
-before, which lets Spark split them over many tasks.
+logarithm of a component's size. A hub's links are only ever aggregated, or joined in a way that lets
+Spark split them over many tasks.
 """
 
 from __future__ import annotations
@@ -25,18 +25,22 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     state = None
     while (now := _digest(stars)) != state:
         state = now
-        stars = materialize(_small_star(materialize(_large_star(stars), "large-stars")), "components")
+        stars = materialize(_small_star(_large_star(stars)), "components")
     return stars.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
 
 
 def with_smallest(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """``rows`` with the column ``name``: the smallest ``value`` among the rows of the same ``group``.
+    """``rows`` with the column ``name``: the smallest ``value`` among the rows of the same ``group``."""
+    return rows.join(_dealt(rows.groupBy(group).agg(F.min(value).alias(name)), group), group)
 
-    The smallest values are written first. Spark splits a very large group in a join only if both sides
-    come straight from a shuffle, which an aggregate doesn't.
+
+def _dealt(groups: DataFrame, key: str) -> DataFrame:
+    """``groups``, one row per ``key``, dealt so that a join on ``key`` has to shuffle them again.
+
+    Spark splits a very large group in a join only if both sides come straight from a shuffle, and would
+    otherwise join an aggregate where it is.
     """
-    smallest = rows.groupBy(group).agg(F.min(value).alias(name))
-    return rows.join(materialize(smallest, "smallest-of-groups"), group)
+    return groups.repartition(F.xxhash64(key))
 
 
 def _links(hi, lo, df: DataFrame) -> DataFrame:
@@ -46,7 +50,7 @@ def _links(hi, lo, df: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the smallest node next to it."""
     below = links.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("root"))
-    joined = links.join(materialize(below, "smallest-neighbours"), "lo", "left")
+    joined = links.join(_dealt(below, "lo"), "lo", "left")
     return _links(F.col("hi"), F.coalesce("root", "lo"), joined)
 
 

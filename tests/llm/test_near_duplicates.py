@@ -40,7 +40,7 @@ def test_links_of_a_hub_are_split_over_tasks(spark, monkeypatch):
 
     def watch(df, name, write=components.materialize):
         df.collect()
-        plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
         return write(df.repartition(8), name)
 
     monkeypatch.setattr(components, "materialize", watch)
@@ -53,9 +53,8 @@ def test_links_of_a_hub_are_split_over_tasks(spark, monkeypatch):
     finally:
         for key in small:
             spark.conf.unset(f"spark.sql.{key}")
-    first = dict(plans[:5])
-    assert "skew=true" in first["large-stars"]
-    assert "skew=true" in first["components"]
+    final = plans[1].split("Initial Plan")[0]
+    assert final.count("SortMergeJoin(skew=true)") == 2
 
 
 def test_fingerprint_is_a_majority_of_shingle_bits():
