@@ -127,6 +127,22 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert sharding.assign_shards(docs(spark).limit(0)).collect() == []
 
 
+def test_every_group_goes_where_it_fits_best():
+    """Each choice, heaviest group first, against all dot products worked out one by one."""
+    rng = np.random.default_rng(3)
+    loads = rng.integers(1, 50, (80, 3)).astype(float)
+    chosen, left = sharding.pack(loads, 5), [[1.0] * 3 for _ in range(5)]
+    shares = [[5 * x / t for x, t in zip(row, loads.sum(axis=0))] for row in loads]
+    for i in sorted(range(80), key=lambda i: -max(shares[i])):
+        fits = [sum(a * b for a, b in zip(free, shares[i])) for free in left]
+        room = [s for s in range(5) if left[s][0] >= shares[i][0]]
+        if room:
+            assert chosen[i] in room and fits[chosen[i]] >= max(fits[s] for s in room) - 1e-9
+        else:
+            assert left[chosen[i]][0] >= max(free[0] for free in left) - 1e-9
+        left[chosen[i]] = [a - b for a, b in zip(left[chosen[i]], shares[i])]
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [
         ("lib/LICENSE", "Permission is hereby granted, free of charge, to any person\nReleased under the MIT License."),
