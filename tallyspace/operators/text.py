@@ -208,12 +208,14 @@ def document_keywords(docs: DataFrame, k: int = 5, id_col: str = "doc_id", text_
 
     The score is the word's occurrences in the document times ``ln(N / df)``, with N documents that
     have tokens and df of them containing the word, rounded to 9 decimals; ties go to the smaller
-    word. Documents keep only their best k rows on the way into the final shuffle.
+    word. Documents keep only their best k rows on the way into the final shuffle. Document frequencies
+    are dealt anew before the join, as Spark splits a word of very many documents only if both sides come
+    straight from a shuffle.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     terms = term_frequencies(docs, id_col, text_col)
-    spread = terms.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
+    spread = terms.groupBy("word").agg(F.count(F.lit(1)).alias("_df")).repartition(F.xxhash64("word"))
     rarity = F.ln(_documents_with_tokens(docs, text_col) / F.col("_df"))
     scored = terms.join(spread, "word").withColumn("score", F.round(F.col("n") * rarity, 9))
     best = Window.partitionBy("doc_id").orderBy(F.desc("score"), "word")

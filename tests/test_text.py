@@ -132,3 +132,21 @@ def test_counting_words_shuffles_no_texts(spark, sf0001):
     plan = words.word_count(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges and all("word#" in line for line in exchanges)
+
+
+def test_a_word_of_every_document_is_split_over_tasks(spark):
+    small = {
+        "autoBroadcastJoinThreshold": "-1", "adaptive.advisoryPartitionSizeInBytes": "4k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k", "adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    docs = spark.range(0, 20_000, 1, 8).selectExpr("id as doc_id", "concat('the w', id % 50) as body")
+    for key, value in small.items():
+        spark.conf.set(f"spark.sql.{key}", value)
+    try:
+        found = text.document_keywords(docs, k=1)
+        rows = found.collect()
+    finally:
+        for key in small:
+            spark.conf.unset(f"spark.sql.{key}")
+    assert len(rows) == 20_000 and all(r.word == f"w{r.doc_id % 50}" for r in rows)
+    assert "SortMergeJoin(skew=true)" in found._jdf.queryExecution().executedPlan().toString()
