@@ -57,6 +57,16 @@ def test_kernels_match_brute_force(spark, monkeypatch, n, dim, block):
     assert got == sorted((a, b, math.sqrt(d)) for a, b, d in all_pairs)
 
 
+@pytest.mark.parametrize("shift, scale", [(0, 1), (1e6, 1e-3), (-40, 1e150)])
+def test_few_rows_are_left_to_be_compared_exactly(shift, scale):
+    rng = np.random.default_rng(5)
+    a, b = (x / np.linalg.norm(x, axis=1)[:, None] * scale + shift for x in rng.normal(size=(2, 3000, 16)))
+    squares = pairs.squared_distances(a, b)
+    rows = pairs.far_rows(a, b, 0.0)
+    assert squares.max(axis=1).argmax() in rows and len(rows) < 30
+    assert len(pairs.far_rows(a, b, squares.max() * 1.01)) == 0
+
+
 @pytest.mark.parametrize("m", [1, 3, 7])
 def test_farthest_partners_match_brute_force(spark, m):
     vecs = random_points(40, 2, seed=3, dup_every=4)
