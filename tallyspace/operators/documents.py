@@ -6,6 +6,7 @@ only count leave the texts where they are and let the lines of a document count
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyspace.session import store
 
+_PART_BYTES = 8 << 20
+_SMALL_PART_BYTES = 1 << 18  # text for which another task isn't worth it
+
 
 def distinct_documents(
     doc_lines: DataFrame,
@@ -40,6 +44,17 @@ def distinct_documents(
     return df.distinct()
 
 
+def even_parts(doc_lines: DataFrame, text_col: str = "body") -> int:
+    """The number of partitions that hold about 8 MB of text each, or less while there are idle cores; 2 at least.
+
+    Counting words per document takes some twenty times the memory of the text. With partitions made by
+    Spark's own measure, which sees compressed texts, a task's memory would grow with the input.
+    """
+    size = doc_lines.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    cores = doc_lines.sparkSession.sparkContext.defaultParallelism
+    return max(2, math.ceil(size / _PART_BYTES), min(cores, size // _SMALL_PART_BYTES))
+
+
 def with_copies(doc_lines: DataFrame, columns: Sequence[str], id_col: str = "doc_id") -> DataFrame:
     """``columns`` of every line, and ``copies``: how many lines have its doc_id.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspace.operators import sketches, text
-from tallyspace.operators.documents import distinct_documents, with_copies
+from tallyspace.operators.documents import distinct_documents, even_parts, with_copies
 from tallyspace.sources.tables import doc_lines
 
 DEFAULT_K = 4
@@ -25,8 +25,9 @@ def utc_day(ts) -> F.Column:
 
 
 def documents(spark: SparkSession, data_dir: str, columns=("doc_id", "body"), n_partitions=None) -> DataFrame:
-    """Distinct documents of the landed lines with the given columns."""
-    return distinct_documents(doc_lines(spark, data_dir), columns, n_partitions)
+    """Distinct documents of the landed lines with the given columns, by default in parts of bounded size."""
+    lines = doc_lines(spark, data_dir)
+    return distinct_documents(lines, columns, even_parts(lines) if n_partitions is None else n_partitions)
 
 
 def counted_lines(spark: SparkSession, data_dir: str, columns=("doc_id", "body")) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
+from tallyspace.operators import documents
 from tallyspace.plans import classes, points, words
 
 
@@ -32,3 +37,11 @@ def test_sampling_and_top_words_take_top_k(spark, sf0001):
 def test_dedup_shuffle_is_reused_by_per_document_counts(spark, sf0001):
     text = plan(words.term_frequencies(spark, sf0001))
     assert text.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("job", [words.document_keywords])
+def test_more_text_makes_more_tasks(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(documents, "_PART_BYTES", 1000)
+    lines = spark.createDataFrame([(i, "word " * 20) for i in range(400)], "doc_id long, body string")
+    lines.write.parquet(f"{tmp_path}/doc_lines.parquet")
+    assert set(re.findall(r"hashpartitioning\(doc_id#\d+L?, (\d+)\), REP", plan(job(spark, str(tmp_path))))) == {"40"}
