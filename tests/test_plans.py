@@ -39,7 +39,7 @@ def test_dedup_shuffle_is_reused_by_per_document_counts(spark, sf0001):
     assert text.count("Exchange hashpartitioning") == 1
 
 
-@pytest.mark.parametrize("job", [words.document_keywords, words.term_frequencies])
+@pytest.mark.parametrize("job", [words.document_keywords, words.term_frequencies, words.document_frequency])
 def test_more_text_makes_more_tasks(spark, tmp_path, monkeypatch, job):
     monkeypatch.setattr(documents, "_PART_BYTES", 1000)
     lines = spark.createDataFrame([(i, "word " * 20) for i in range(400)], "doc_id long, body string")
