@@ -17,12 +17,14 @@ from tallyspace.functions.vectors import valid_vector
 from tallyspace.session import cut_lineage
 from tallyspace.operators import areas, clusters, diversity, farthest_first, pairs, points as pts
 from tallyspace.operators.diameter import farthest_pairs
+from tallyspace.operators.plane_sums import plane_distance_sum
 from tallyspace.sources.tables import point_lines, point_sets
 
 DEFAULT_SET = "pickups"
 DEFAULT_K = 8
 DEFAULT_L = 4
 DEFAULT_SEED = 42
+MANY_POINTS = 50_000  # from here on, going through all pairs takes longer than the steps over cells
 
 
 def set_points(spark: SparkSession, data_dir: str, set_name: str = DEFAULT_SET, keep=()) -> DataFrame:
@@ -139,9 +141,15 @@ def farthest_pair(spark: SparkSession, data_dir: str, set_name: str = DEFAULT_SE
 
 
 def mean_pairwise_distance(spark: SparkSession, data_dir: str, set_name: str = DEFAULT_SET) -> DataFrame:
-    """``(n_points, avg_distance)`` over all unordered pairs; null below two points."""
+    """``(n_points, avg_distance)`` over all unordered pairs; null below two points.
+
+    Many points of the plane are summed cell by cell, which is as exact but doesn't go through all pairs.
+    """
     points = set_points(spark, data_dir, set_name)
-    n = points.count()
+    n, plane = points.agg(F.count("*"), F.count_if(F.size("vec") == 2)).first()
+    if n == plane and n > MANY_POINTS:
+        row = (n, plane_distance_sum(points) / (n * (n - 1) // 2))
+        return spark.createDataFrame([row], "n_points long, avg_distance double")
     sums = pairs.distance_sums(points)
     return sums.select(
         F.lit(n).cast("long").alias("n_points"),
