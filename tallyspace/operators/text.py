@@ -166,10 +166,16 @@ def document_token_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
 
 
-def word_count_by(docs: DataFrame, key: str, text_col: str = "body", copies_col: str | None = None) -> DataFrame:
-    """``(key, word, n)``: word counts within each value of ``key`` (a file, a day, ...)."""
-    keep = (key,) if copies_col is None else (key, copies_col)
-    return _tally(words(docs, text_col, keep), [key, "word"], copies_col)
+def word_count_by(docs: DataFrame, key: str, parts: int, id_col: str = "doc_id", text_col: str = "body") -> DataFrame:
+    """``(key, word, n)``: word counts within each value of ``key`` (a file, a day, ...).
+
+    Equal rows are one document. Documents are dealt to ``parts`` tasks by their ids, which count their own
+    words, and then the counts to as many tasks by key and word: there can be nearly as many counts as words,
+    so both need tasks in proportion to the text.
+    """
+    placed = docs.select(id_col, key, text_col, share_of(id_col, parts).alias("_share")).repartitionById(parts, F.col("_share"))
+    counts = words(placed.distinct(), text_col, ("_share", key)).groupBy("_share", key, "word").agg(F.count("*").alias("n"))
+    return counts.repartition(parts, key, "word").groupBy(key, "word").agg(F.sum("n").alias("n"))
 
 
 def document_count(docs: DataFrame, text_col: str = "body") -> DataFrame:

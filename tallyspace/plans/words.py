@@ -111,15 +111,14 @@ def word_associations(spark: SparkSession, data_dir: str, share: float = 0.02) -
 
 def word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(file_name, word, n)``: word counts within each source file."""
-    lines = counted_lines(spark, data_dir, ("doc_id", "body", "file_name"))
-    return text.word_count_by(lines, "file_name", copies_col="copies").select("file_name", "word", "n")
+    lines = doc_lines(spark, data_dir)
+    return text.word_count_by(lines, "file_name", even_parts(lines))
 
 
 def word_count_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(day, word, n)``: word counts per UTC day on which the documents were written."""
-    lines = counted_lines(spark, data_dir, ("doc_id", "body", "written_at"))
-    lines = lines.withColumn("day", utc_day(F.col("written_at")))
-    return text.word_count_by(lines, "day", copies_col="copies").select("day", "word", "n")
+    lines = doc_lines(spark, data_dir).withColumn("day", utc_day(F.col("written_at")))
+    return text.word_count_by(lines, "day", even_parts(lines))
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,3 +45,12 @@ def test_more_text_makes_more_tasks(spark, tmp_path, monkeypatch, job):
     lines = spark.createDataFrame([(i, "word " * 20) for i in range(400)], "doc_id long, body string")
     lines.write.parquet(f"{tmp_path}/doc_lines.parquet")
     assert set(re.findall(r"hashpartitioning\(doc_id#\d+L?, (\d+)\), REP", plan(job(spark, str(tmp_path))))) == {"40"}
+
+
+def test_counts_per_file_go_to_as_many_tasks_as_the_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "_PART_BYTES", 1000)
+    lines = spark.createDataFrame([(i, "word " * 20, f"f{i % 3}") for i in range(400)], "doc_id long, body string, file_name string")
+    lines.union(lines.limit(7)).write.parquet(f"{tmp_path}/doc_lines.parquet")
+    counts = words.word_count_per_file(spark, str(tmp_path))
+    assert {r.file_name: r.n for r in counts.collect()} == {"f0": 2680, "f1": 2660, "f2": 2660}
+    assert re.search(r"hashpartitioning\(file_name#\d+, word#\d+, 4\d\)", plan(counts))
