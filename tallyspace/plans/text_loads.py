@@ -60,11 +60,13 @@ def text_file_report(spark: SparkSession, folder: str, table_path: str | None =
     """
     lines = _lines_of(spark, folder, "kind string, file_name string")
     keep = ("kind", "file_name")
-    parsed = lines.where("kind = 'documents'").select(*keep, "line", F.lit(None).cast("string").alias("reason"))
-    for kind, parse in (("records", parse_records), ("points", parse_points)):
-        found = parse(lines.where(F.col("kind") == kind), keep=keep)
-        parsed = parsed.union(found.select(*keep, "line", "reason"))
-    invalid = F.col("reason").isNotNull()
-    sinks.commit_snapshot(parsed.where(invalid), table_path or f"{output_dir(spark)}/invalid_text_lines")
-    counts = parsed.groupBy(*keep).agg(F.count("*").alias("n_lines"), F.count_if(invalid).alias("n_invalid"))
+    rejected = [
+        parse(lines.where(F.col("kind") == kind), keep=keep).where("reason is not null").select(*keep, "line", "reason")
+        for kind, parse in (("records", parse_records), ("points", parse_points))
+    ]
+    written = sinks.commit_snapshot(rejected[0].union(rejected[1]), table_path or f"{output_dir(spark)}/invalid_text_lines")
+    # Lines are parsed once: the second time they are only counted, beside the invalid ones written above.
+    invalid = spark.read.schema(rejected[0].schema).parquet(written).select(*keep, F.lit(0).alias("arrived"), F.lit(1).alias("bad"))
+    both = lines.select(*keep, F.lit(1).alias("arrived"), F.lit(0).alias("bad")).union(invalid)
+    counts = both.groupBy(*keep).agg(F.sum("arrived").alias("n_lines"), F.sum("bad").alias("n_invalid"))
     return counts.select(*keep, "n_lines", (F.col("n_lines") - F.col("n_invalid")).alias("n_valid"), "n_invalid")
