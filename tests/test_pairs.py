@@ -7,6 +7,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tallyspace.operators import pairs
@@ -146,3 +147,15 @@ def test_set_with_short_vectors_does_not_fail(spark):
     points = set_points(df, "s")
     got = farthest_pairs(points).collect()
     assert got[0]["sqdist"] == max(sqdist(a[3], b[3]) for a, b in itertools.combinations(rows[:30], 2))
+
+
+def test_ids_of_all_pairs_take_little_room_in_files(spark, tmp_path):
+    n = 3000
+    points = list(random_points(n, 2, seed=1).items())
+    random.Random(2).shuffle(points)
+    pairs.all_pairs(frame(spark, dict(points))).write.parquet(str(tmp_path / "pairs"))
+    files = [pq.read_metadata(f) for f in (tmp_path / "pairs").glob("*.parquet")]
+    groups = [m.row_group(g) for m in files for g in range(m.num_row_groups)]
+    assert sum(g.num_rows for g in groups) == n * (n - 1) // 2
+    for column in range(2):
+        assert sum(g.column(column).total_compressed_size for g in groups) < 0.5 * n * (n - 1) // 2
